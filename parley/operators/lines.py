@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from parley.functions.terms import contains_any
+from parley.operators.ordering import global_positions
 from parley.functions.text import (
     csv_fields,
     decode_line,
@@ -30,8 +31,6 @@ def decoded(lines: DataFrame) -> DataFrame:
 
 def scan_chat_lines(lines: DataFrame) -> DataFrame:
     """seq (0-based corpus position), line (repaired text)."""
-    from parley.operators.ordering import global_positions
-
     text = lines.select("line_id", decode_line("line").alias("line"))
     stats = lines.agg(
         F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n")
@@ -76,12 +75,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return text.withColumn("reason", line_reject_reason("line"))
 
 
-def parse_csv_messages(checked: DataFrame) -> DataFrame:
-    """Typed messages from valid quarantined lines: seq = line_id, six CSV fields."""
-    valid = checked.where(F.col("reason").isNull())
+def message_columns() -> list[F.Column]:
+    """The six typed message columns (and seq) of a quote-aware parse of ``line``."""
     f = csv_fields("line")
     values = [unquote(F.get(f, i)) for i in range(MIN_FIELDS)]
-    return valid.select(
+    return [
         F.col("line_id").alias("seq"),
         values[0].try_cast("int").alias("target"),
         values[1].try_cast("bigint").alias("msg_id"),
@@ -89,7 +87,12 @@ def parse_csv_messages(checked: DataFrame) -> DataFrame:
         values[3].alias("flag"),
         values[4].alias("user_name"),
         values[5].alias("text"),
-    )
+    ]
+
+
+def parse_csv_messages(checked: DataFrame) -> DataFrame:
+    """Typed messages from valid quarantined lines: seq = line_id, six CSV fields."""
+    return checked.where(F.col("reason").isNull()).select(*message_columns())
 
 
 def scan_chat_csv(lines: DataFrame) -> DataFrame:
