@@ -1,0 +1,72 @@
+"""Ban state carried across micro-batches.
+
+Analytic windows are not available on streams, so the stream form of
+ban-on-first-offence keeps one boolean of state per author (or per author and
+term-list version) with ``applyInPandasWithState``. Only banned authors ever
+get state, and bans never expire, so no timeout is set.
+
+Within a micro-batch, an author's rows may arrive unsorted and in several
+Arrow chunks; the function gathers them, sorts by the arrival order and finds
+the first hit before emitting anything. Every row of a later micro-batch
+arrives after every row of earlier ones, so a stored ban covers the whole
+batch. Only the narrow columns needed for the verdict and the output reach
+Python; texts are matched before the shuffle, on the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from parley.schema import VERDICT_BANNED_WORD, VERDICT_OK, VERDICT_USER_BANNED
+
+BAN_STATE_SCHEMA = T.StructType([T.StructField("banned", T.BooleanType(), False)])
+
+
+def _judge_group_fn(order_cols: list[str], out_cols: list[str]):
+    def judge_group(key, chunks, state):
+        import numpy as np
+        import pandas as pd
+
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values(order_cols, kind="stable").reset_index(drop=True)
+        verdict = np.full(len(rows), VERDICT_OK, dtype=object)
+        if state.exists:
+            verdict[:] = VERDICT_USER_BANNED
+        else:
+            first = np.flatnonzero(rows["hit"].fillna(False).to_numpy(dtype=bool))
+            if len(first):
+                i = int(first[0])
+                verdict[i] = VERDICT_BANNED_WORD
+                verdict[i + 1 :] = VERDICT_USER_BANNED
+                state.update((True,))
+        rows["verdict"] = verdict
+        yield rows[out_cols]
+
+    return judge_group
+
+
+def judge_stream(
+    flagged: DataFrame,
+    keys: Sequence[str] = ("user_name",),
+    order_cols: Sequence[str] = ("seq",),
+    hit: str = "hit",
+) -> DataFrame:
+    """Add ``verdict`` to a streaming DataFrame of rows carrying ``hit``.
+
+    Works on batch DataFrames too (one pass, no state carried over), which is
+    how tests compare it with the batch operator.
+    """
+    if hit != "hit":
+        flagged = flagged.withColumnRenamed(hit, "hit")
+    out_fields = list(flagged.schema.fields) + [T.StructField("verdict", T.StringType(), False)]
+    out_schema = T.StructType(out_fields)
+    fn = _judge_group_fn(list(order_cols), [f.name for f in out_fields])
+    return flagged.groupBy(*keys).applyInPandasWithState(
+        fn, out_schema, BAN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
