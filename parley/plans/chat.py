@@ -14,6 +14,7 @@ from parley.functions.text import fold_latin1
 from parley.operators import bans, matching, ordering, payloads, reports, versions
 from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, with_ctes
 from parley.session import new_run_dir
+from parley.sinks import ban_table
 from parley.sinks.files import write_ndjson, write_ordered_text, write_topic_files
 from parley.sources.tables import load_terms, read_chat, read_term_versions
 
@@ -370,3 +371,14 @@ def approx_author_activity_quantiles(spark: SparkSession, tables_dir: str) -> Da
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """seq, sent_at, lag_seconds for messages that arrived after later-sent ones."""
     return reports.late_message_report(read_chat(spark, tables_dir))
+
+
+def merge_slice_into_ban_table(spark: SparkSession, table: str, messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Merge the bans found in a slice of chat into a stored ban table.
+
+    The table keeps each author's earliest first hit; the result is written as
+    a new version and returned. Merging the same slice again changes nothing.
+    """
+    new = bans.banned_users(messages.select("seq", "user_name", "text"), terms)
+    version = ban_table.upsert(spark, table, new)
+    return ban_table.read_version(spark, table, version)

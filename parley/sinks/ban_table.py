@@ -1,0 +1,62 @@
+"""A stored ban table (user_name, first_hit_seq) kept as numbered versions.
+
+Each merge writes a new version folder ``version=<n>`` instead of rewriting
+the folder being read, so a failed merge leaves the previous version intact
+and readers always see a complete table. Merging keeps each author's earliest
+first hit, so repeating a merge changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from parley.operators.bans import FIRST_HIT, merge_bans
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None while nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def latest_version_number(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    stored = read_if_present(spark, table)
+    if stored is None:
+        return None
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    return stored.agg(F.max("version").alias("v")).first()["v"]
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/version={version}").select("user_name", FIRST_HIT)
+
+
+def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest version (optionally the newest older than ``before``)."""
+    top = latest_version_number(spark, table, before)
+    return None if top is None else read_version(spark, table, top)
+
+
+def write_version(bans: DataFrame, table: str, version: int) -> None:
+    bans.select("user_name", FIRST_HIT).write.mode("overwrite").parquet(f"{table}/version={version}")
+
+
+def upsert(spark: SparkSession, table: str, new_bans: DataFrame, version: int | None = None) -> int:
+    """Merge new bans into the table as a new version; returns the version written.
+
+    With ``version`` given (a stream's batch id), the merge starts from the
+    newest version older than it and rewrites that version on a replay.
+    """
+    if version is None:
+        top = latest_version_number(spark, table)
+        version = 0 if top is None else top + 1
+    prior = read_latest(spark, table, before=version)
+    merged = new_bans.select("user_name", FIRST_HIT) if prior is None else merge_bans(prior, new_bans)
+    write_version(merged, table, version)
+    return version

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,11 +22,11 @@ from parley.functions.payload import parse_payload, payload_text, reject_reason
 from parley.functions.render import transcript_line
 from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, field, naive_fields
-from parley.operators.bans import merge_bans
 from parley.operators.lines import MIN_FIELDS
 from parley.operators.matching import route_of
 from parley.operators.versions import collect_versions, version_of, versioned_hit
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
+from parley.sinks import ban_table
 from parley.sources.topic import ARRIVAL_ORDER
 from parley.streaming.state import judge_stream
 
@@ -160,36 +159,15 @@ def run_ban_table_upsert(
     hits = chat.where(contains_any("text", terms)).select("seq", "user_name")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = batch.groupBy("user_name").agg(F.min("seq").alias("first_hit_seq"))
-        prior = latest_ban_version(spark, table, before=batch_id)
-        merged = new if prior is None else merge_bans(prior, new)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        ban_table.upsert(batch.sparkSession, table, new, version=batch_id)
 
     return _foreach_batch(hits, merge, checkpoint, trigger)
 
 
-def _read_if_present(spark, path: str) -> DataFrame | None:
-    """A Parquet table, or None while nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def latest_ban_version(spark, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored version of a ban table (optionally older than ``before``)."""
-    stored = _read_if_present(spark, table)
-    if stored is None:
-        return None
-    if before is not None:
-        stored = stored.where(F.col("version") < before)
-    top = stored.agg(F.max("version").alias("v")).first()["v"]
-    if top is None:
-        return None
-    return stored.where(F.col("version") == top).select("user_name", "first_hit_seq")
+def latest_ban_version(spark, table: str) -> DataFrame | None:
+    """The newest stored version of a ban table kept by ``run_ban_table_upsert``."""
+    return ban_table.read_latest(spark, table)
 
 
 def run_verdict_counts(
@@ -309,7 +287,7 @@ def run_replay_numbering(records: DataFrame, out: str, checkpoint: str, trigger:
         decoded = batch.select(*ARRIVAL_ORDER, payload_text("value").alias("value"))
         ranked = global_positions(decoded, ARRIVAL_ORDER, "pos").persist()
         size = ranked.count()
-        sizes = _read_if_present(spark, f"{out}/sizes")
+        sizes = ban_table.read_if_present(spark, f"{out}/sizes")
         base = 0
         if sizes is not None:
             base = sizes.where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
