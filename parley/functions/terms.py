@@ -10,9 +10,11 @@ grows with text length rather than with the number of terms.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import or_
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Up to this many terms the OR chain of ``contains`` is compiled into the plan.
@@ -81,21 +83,21 @@ def terms_frame(spark, terms: list[str]) -> DataFrame:
 
 # --- large term lists ---------------------------------------------------------
 
-_AUTOMATA: dict[int, object] = {}
+# Automata built on this worker, by term list; each is built once per Python worker.
+_AUTOMATA: dict[str, object] = {}
 
 
 def _automaton_hit(terms: list[str]):
     """A pandas UDF testing texts against a broadcast Aho-Corasick automaton."""
     import ahocorasick
-    import pandas as pd
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
     shipped = spark.sparkContext.broadcast(terms)
+    key = uuid.uuid4().hex
     has_empty = "" in terms
 
     def automaton():
-        key = shipped.id
         auto = _AUTOMATA.get(key)
         if auto is None:
             auto = ahocorasick.Automaton()
