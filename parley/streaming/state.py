@@ -57,11 +57,7 @@ def judge_stream(
     order_cols: Sequence[str] = ("seq",),
     hit: str = "hit",
 ) -> DataFrame:
-    """Add ``verdict`` to a streaming DataFrame of rows carrying ``hit``.
-
-    Works on batch DataFrames too (one pass, no state carried over), which is
-    how tests compare it with the batch operator.
-    """
+    """Add ``verdict`` to a streaming DataFrame of rows carrying ``hit``."""
     if hit != "hit":
         flagged = flagged.withColumnRenamed(hit, "hit")
     out_fields = list(flagged.schema.fields) + [T.StructField("verdict", T.StringType(), False)]
