@@ -2,8 +2,7 @@
 
 A term list is configuration, a few dozen lines in practice. It is loaded once,
 its size is checked, and it is compiled into the plan as literals, so matching
-is an OR of ``contains`` calls that runs under whole-stage codegen with no
-shuffle and no join. Lists beyond ``MAX_INLINE_TERMS`` switch to an
+is an OR of ``contains`` calls on the JVM with no shuffle and no join. Lists beyond ``MAX_INLINE_TERMS`` switch to an
 Aho-Corasick automaton evaluated in an Arrow-batched pandas UDF, whose cost
 grows with text length rather than with the number of terms.
 """
@@ -17,7 +16,7 @@ from operator import or_
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-# Up to this many terms the OR chain of ``contains`` is compiled into the plan.
+# Up to this many terms the OR chain of ``contains`` is written into the plan.
 MAX_CHAIN_TERMS = 256
 # Up to this many terms the list is inlined as an array literal.
 MAX_INLINE_TERMS = 4096
@@ -50,16 +49,21 @@ def contains_any(text, terms: list[str]) -> Column:
     """True when ``text`` contains at least one term; null text gives false.
 
     An empty term matches every non-null text; an empty list matches nothing.
+    The text is bound once as a lambda variable and every term tests that
+    variable. When the text is itself an expression (a field split out of a
+    raw line, a key parsed from JSON) and the optimizer pushes a filter on the
+    hit down into the scan, the expression is therefore still evaluated once
+    per row, not once per term.
     """
     col = F.col(text) if isinstance(text, str) else text
     uniq = _distinct(terms)
     if not uniq:
         return F.lit(False)
     if len(uniq) <= MAX_CHAIN_TERMS:
-        hit = reduce(or_, [col.contains(F.lit(t)) for t in uniq])
+        hit = F.exists(F.array(col), lambda t: reduce(or_, [t.contains(F.lit(x)) for x in uniq]))
     elif len(uniq) <= MAX_INLINE_TERMS:
-        arr = F.array(*[F.lit(t) for t in uniq])
-        hit = F.exists(arr, lambda t: F.contains(col, t))
+        arr = F.array(*[F.lit(x) for x in uniq])
+        hit = F.exists(F.array(col), lambda t: F.exists(arr, lambda x: F.contains(t, x)))
     else:
         hit = _automaton_hit(uniq)(col)
     return F.coalesce(hit, F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions.dates import sent_at
-from parley.functions.payload import parse_payload, payload_text, reject_reason
+from parley.functions.payload import checked_payload, payload_text
 from parley.functions.render import transcript_line
 from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, field, naive_fields
@@ -230,8 +230,8 @@ def run_file_moderation(
 
 
 def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
-    p = records.withColumn("p", parse_payload(payload_text("value")))
-    valid = p.where(reject_reason("value", "p").isNull())
+    p = records.withColumn("p", checked_payload("value"))
+    valid = p.where(F.col("p.reason").isNull())
     return valid.select(
         *ARRIVAL_ORDER,
         F.col("p.date").alias("date_text"),
@@ -257,9 +257,9 @@ def run_topic_moderation(
 
 def run_quarantine(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Split a topic stream into valid records and rejects with reasons, in one query."""
-    p = records.withColumn("p", parse_payload(payload_text("value")))
+    p = records.withColumn("p", checked_payload("value"))
     checked = p.select(
-        "partition", "offset", "timestamp", "value", reject_reason("value", "p").alias("reason"),
+        "partition", "offset", "timestamp", "value", F.col("p.reason").alias("reason"),
         F.col("p.user").alias("user_name"), F.col("p.text").alias("text"),
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
     return _to_parquet(checked, out, checkpoint, trigger, partition_by=["status"])

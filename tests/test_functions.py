@@ -118,8 +118,7 @@ def test_payload_parsing(spark):
         None,
     ]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "i int, value binary")
-    parsed = df.withColumn("p", payload.parse_payload(payload.payload_text("value")))
-    rows = parsed.select("i", "p.*", payload.reject_reason("value", "p").alias("reason")).collect()
+    rows = df.select("i", payload.checked_payload("value").alias("p")).select("i", "p.*").collect()
     for r in rows:
         ok, fields = model.parse_payload(raw[r.i])
         if raw[r.i] == b'{"text": "x"} trailing':
