@@ -20,25 +20,28 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 MAX_CHAIN_TERMS = 256
 # Up to this many terms the list is inlined as an array literal.
 MAX_INLINE_TERMS = 4096
-# Beyond that, the list is shipped to executors as a broadcast variable; this is
-# its upper bound in total characters.
+# Beyond that, the list is shipped to executors as a broadcast variable. These
+# bound the term table that may be brought to the driver.
+MAX_TERM_LINES = 1_000_000
 MAX_BROADCAST_TERM_CHARS = 256 * 1024 * 1024
 
 
 def collect_terms(terms: DataFrame, column: str = "term") -> list[str]:
-    """Bring a term table to the driver after checking that it is small.
+    """Bring a term table to the driver, in one job, after checking that it is small.
 
-    Row order is preserved and duplicates are kept, as given.
+    At most ``MAX_TERM_LINES + 1`` rows are fetched, so an oversized table is
+    refused without being pulled whole. Row order is kept and duplicates stay.
     """
-    size = terms.select(
-        F.count(F.lit(1)).alias("n"), F.sum(F.length(column)).alias("chars")
-    ).first()
-    if size["n"] and (size["chars"] or 0) > MAX_BROADCAST_TERM_CHARS:
+    rows = terms.select(column).limit(MAX_TERM_LINES + 1).collect()
+    if len(rows) > MAX_TERM_LINES:
+        raise ValueError(f"term list has more than {MAX_TERM_LINES} lines")
+    values = [r[0] for r in rows]
+    chars = sum(len(v) for v in values if v is not None)
+    if chars > MAX_BROADCAST_TERM_CHARS:
         raise ValueError(
-            f"term list of {size['chars']} characters exceeds the broadcast bound "
-            f"of {MAX_BROADCAST_TERM_CHARS}"
+            f"term list of {chars} characters exceeds the broadcast bound of {MAX_BROADCAST_TERM_CHARS}"
         )
-    return [r[0] for r in terms.select(column).collect()]
+    return values
 
 
 def _distinct(terms: list[str]) -> list[str]:

@@ -17,13 +17,13 @@ MAX_INLINE_VERSION_TERMS = 20000
 
 
 def collect_versions(versions: DataFrame) -> list[tuple[int, int, list[str]]] | None:
-    """(version, from_seq, terms) sorted by from_seq, or None when too large to inline."""
-    size = versions.select(
-        F.count(F.lit(1)).alias("n"), F.sum(F.size("terms")).alias("t")
-    ).first()
-    if size["n"] > MAX_INLINE_VERSIONS or (size["t"] or 0) > MAX_INLINE_VERSION_TERMS:
+    """(version, from_seq, terms) sorted by from_seq, or None when too large to inline.
+
+    One small job fetches at most ``MAX_INLINE_VERSIONS + 1`` rows.
+    """
+    rows = versions.select("version", "from_seq", "terms").limit(MAX_INLINE_VERSIONS + 1).collect()
+    if len(rows) > MAX_INLINE_VERSIONS or sum(len(r[2] or []) for r in rows) > MAX_INLINE_VERSION_TERMS:
         return None
-    rows = versions.select("version", "from_seq", "terms").collect()
     return sorted(((r[0], r[1], list(r[2] or [])) for r in rows), key=lambda r: r[1])
 
 

@@ -63,10 +63,12 @@ def scan_terms_normalized(terms_table: DataFrame) -> DataFrame:
 
 
 def load_terms(spark: SparkSession, tables_dir: str, normalized: bool = True) -> list[str]:
-    """The term list of ``ban_terms`` as Python strings, size checked."""
-    table = read_table(spark, tables_dir, "ban_terms")
-    terms = scan_terms_normalized(table) if normalized else scan_terms(table)
-    return collect_terms(terms)
+    """The term list of ``ban_terms`` as Python strings, size checked.
+
+    Normalised lists are trimmed on the executors and deduplicated here, in
+    file order, so loading is a single small job with no shuffle.
+    """
+    return _load(read_table(spark, tables_dir, "ban_terms"), normalized)
 
 
 def load_terms_file(spark: SparkSession, path: str, normalized: bool = True) -> list[str]:
@@ -74,8 +76,14 @@ def load_terms_file(spark: SparkSession, path: str, normalized: bool = True) ->
     table = spark.read.option("lineSep", "\n").text(path).select(
         decode_line(F.col("value").cast("binary")).alias("term")
     )
-    terms = scan_terms_normalized(table) if normalized else scan_terms(table)
-    return collect_terms(terms)
+    return _load(table, normalized)
+
+
+def _load(table: DataFrame, normalized: bool) -> list[str]:
+    if not normalized:
+        return collect_terms(scan_terms(table))
+    trimmed = collect_terms(table.select(trim_edge_controls("term").alias("term")))
+    return list(dict.fromkeys(trimmed))
 
 
 def read_term_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
