@@ -22,12 +22,17 @@ def arrival_key(df: DataFrame) -> F.Column:
     return F.struct(*[df[c] for c in ARRIVAL_ORDER])
 
 
+# Records taken per micro-batch from a broker; bounds the ban-state groups.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
+DEFAULT_MAX_FILES_PER_TRIGGER = 64
+
+
 def subscribe(
     spark: SparkSession,
     servers: str,
     topic: str,
     starting: str = "latest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
 ) -> DataFrame:
     """A streaming subscription to a broker topic.
 
@@ -39,21 +44,16 @@ def subscribe(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+    return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
 
 
 def read_topic_files_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Topic-shaped Parquet files in a folder, read as a stream in arrival order of files."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
 
 
 def from_latest(records: DataFrame, start_at) -> DataFrame:

@@ -31,22 +31,21 @@ from parley.sources.topic import ARRIVAL_ORDER
 from parley.streaming.state import judge_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
+# Files taken per micro-batch. Bounding the batch bounds what one author's
+# group holds in the ban-state function, however far behind the stream is.
+DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
 
-def read_chat_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_chat_stream(spark, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Chat-table files (Parquet) landing in a folder, as a stream."""
     reader = spark.readStream.schema(CHAT_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
 
 
-def read_line_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_line_stream(spark, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Raw-line files (Parquet of line_id, file_name, line) landing in a folder, as a stream."""
     reader = spark.readStream.schema(LINES_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
 
 
 def _start(writer, trigger: dict | None):
@@ -319,19 +318,21 @@ def _dedupe_group_fn():
 def run_dedupe(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Drop retried records: a non-empty payload seen before, in this or an earlier batch.
 
-    State holds one flag per distinct payload; null and empty payloads pass.
+    Records are grouped by the SHA-256 digest of their payload, so the state
+    holds one 32-byte key and a flag per distinct payload however long the
+    payloads are; null and empty payloads pass.
     """
     from pyspark.sql import types as T
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from parley.streaming.state import BAN_STATE_SCHEMA
 
-    real = records.where(F.length("value") > 0).select("value", *ARRIVAL_ORDER)
+    real = records.where(F.length("value") > 0).select(F.sha2("value", 256).alias("digest"), *ARRIVAL_ORDER)
     blank = records.where(F.col("value").isNull() | (F.length("value") == 0)).select("partition", "offset")
     out_schema = T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
     )
-    firsts = real.groupBy("value").applyInPandasWithState(
+    firsts = real.groupBy("digest").applyInPandasWithState(
         _dedupe_group_fn(), out_schema, BAN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return _to_parquet(firsts.unionByName(blank), out, checkpoint, trigger)
