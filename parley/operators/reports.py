@@ -87,3 +87,31 @@ def late_message_report(messages: DataFrame) -> DataFrame:
     late = ran.where(F.col("sent_at") < F.col("_latest"))
     lag = F.col("_latest").cast("long") - F.col("sent_at").cast("long")
     return late.select("seq", "sent_at", lag.cast("bigint").alias("lag_seconds"))
+
+
+def ban_latency_report(judged: DataFrame) -> DataFrame:
+    """Per banned author: how long and how many messages it took to catch them.
+
+    user_name, first_seq (their first message), first_hit_seq,
+    messages_before_ban, first_sent_at, ban_sent_at and seconds_to_ban (by send
+    dates, so a late first message can make it negative). Every message before
+    an author's first hit is ``ok``, so the count of ``ok`` rows is the number
+    of messages before the ban. One map-side-combined aggregation.
+    """
+    timed = judged.withColumn("sent_at", sent_at("date_text"))
+    per_author = timed.groupBy("user_name").agg(
+        F.min(F.struct("seq", "sent_at")).alias("first"),
+        F.min(F.when(F.col("hit"), F.struct("seq", "sent_at"))).alias("ban"),
+        F.count(F.when(F.col("verdict") == VERDICT_OK, 1)).alias("messages_before_ban"),
+    )
+    banned = per_author.where(F.col("ban").isNotNull())
+    gap = F.col("ban.sent_at").cast("long") - F.col("first.sent_at").cast("long")
+    return banned.select(
+        "user_name",
+        F.col("first.seq").alias("first_seq"),
+        F.col("ban.seq").alias("first_hit_seq"),
+        "messages_before_ban",
+        F.col("first.sent_at").alias("first_sent_at"),
+        F.col("ban.sent_at").alias("ban_sent_at"),
+        gap.cast("bigint").alias("seconds_to_ban"),
+    )

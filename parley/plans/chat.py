@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from parley.functions.render import message_payload, transcript_line
 from parley.functions.text import fold_latin1
 from parley.operators import bans, matching, ordering, payloads, reports, versions
-from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, with_ctes
+from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, SENT_AT_EXPR, with_ctes
 from parley.session import new_run_dir
 from parley.sinks import ban_table
 from parley.sinks.files import write_ndjson, write_ordered_text, write_topic_files
@@ -368,6 +368,36 @@ def approx_author_activity_quantiles(spark: SparkSession, tables_dir: str) -> Da
     return reports.approx_author_activity_quantiles(read_chat(spark, tables_dir))
 
 
+def ban_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per banned author: first message, first hit, messages and seconds until the ban."""
+    return reports.ban_latency_report(_judged(spark, tables_dir, "date_text"))
+
+
+BAN_LATENCY_REPORT_SQL = with_ctes(
+    NORMALIZED_TERMS_CTE,
+    FLAGGED_CTE,
+    JUDGED_CTE,
+    f"""
+timed AS (
+  SELECT *, {SENT_AT_EXPR} AS sent_at FROM judged
+),
+firsts AS (
+  SELECT user_name, seq AS first_seq, sent_at AS first_sent_at FROM timed
+  QUALIFY row_number() OVER (PARTITION BY user_name ORDER BY seq) = 1
+),
+bans AS (
+  SELECT user_name, seq AS first_hit_seq, sent_at AS ban_sent_at FROM timed WHERE hit
+  QUALIFY row_number() OVER (PARTITION BY user_name ORDER BY seq) = 1
+)""",
+    body="""SELECT b.user_name, f.first_seq, b.first_hit_seq,
+       (SELECT count(*) FROM timed t WHERE t.user_name IS NOT DISTINCT FROM b.user_name AND t.seq < b.first_hit_seq)
+         AS messages_before_ban,
+       f.first_sent_at, b.ban_sent_at,
+       CAST(epoch(b.ban_sent_at) - epoch(f.first_sent_at) AS BIGINT) AS seconds_to_ban
+FROM bans b JOIN firsts f ON f.user_name IS NOT DISTINCT FROM b.user_name""",
+)
+
+
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """seq, sent_at, lag_seconds for messages that arrived after later-sent ones."""
     return reports.late_message_report(read_chat(spark, tables_dir))

@@ -48,6 +48,15 @@ DAY_EXPR = (
     "regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 3), '%Y %b %d')::DATE"
 )
 
+SENT_AT_EXPR = (
+    "try_strptime(regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 6) || ' ' || "
+    "regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 2) || ' ' || "
+    "regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 3) || ' ' || "
+    "regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 4), '%Y %b %d %H:%M:%S') + "
+    "CASE regexp_extract(date_text, '" + DATE_PARTS_PATTERN + "', 5) "
+    "WHEN 'PST' THEN INTERVAL 8 HOUR ELSE INTERVAL 7 HOUR END"
+)
+
 
 def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body

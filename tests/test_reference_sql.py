@@ -13,7 +13,7 @@ CASES = [
     (chat, "term_hit_counts"), (chat, "banned_users"), (chat, "banned_user_lookup"), (chat, "moderate_batch"),
     (chat, "first_hit_terms"), (chat, "replace_term_list"), (chat, "route_messages"), (chat, "render_transcript"),
     (chat, "head_messages"), (chat, "sink_ndjson"), (chat, "sanitize_latin1"), (chat, "verdict_counts"),
-    (chat, "user_moderation_report"), (chat, "daily_moderation_counts"),
+    (chat, "user_moderation_report"), (chat, "daily_moderation_counts"), (chat, "ban_latency_report"),
     (topic, "scan_terms"), (topic, "scan_terms_normalized"), (topic, "dedupe_retried_records"),
     (runs, "parse_producer_perf_log"), (runs, "parse_consumer_perf_log"), (runs, "mean_runtime_by_size"),
     (runs, "job_throughput_by_size"), (runs, "mean_fetch_rate_by_size"), (runs, "mean_latency_by_percentile"),
