@@ -14,8 +14,9 @@ from parley.functions.text import decode_line, naive_fields
 from parley.operators import bans, lines as line_ops
 from parley.operators.matching import route_of
 from parley.session import new_run_dir
-from parley.sinks.files import write_ordered_text, write_routes
-from parley.sources.tables import load_terms, read_lines
+from parley.sinks.files import guard_not_input, write_ordered_text, write_routes
+from parley.sources.files import read_lines_numbered
+from parley.sources.tables import load_terms, load_terms_file, read_lines
 
 
 def scan_chat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,15 +85,25 @@ def judge_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def file_moderation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The file job: split naively, judge, route raw lines, print a transcript.
+    """The file job over the ``chat_lines`` table: split naively, judge, route, print.
 
     The judged lines are written once as a table; the accepted and banned line
     files (one partitioned write) and the transcript (in line_id order) are
     produced from that table, so the input is read and judged a single time.
     """
     out = out_dir or new_run_dir(spark, "file_moderation_job")
-    judged = judge_lines(read_lines(spark, tables_dir), load_terms(spark, tables_dir))
-    judged.write.mode("overwrite").parquet(f"{out}/judged")
+    return _file_job(spark, read_lines(spark, tables_dir), load_terms(spark, tables_dir), out)
+
+
+def file_moderation_files(spark: SparkSession, chat_path: str, terms_path: str, out_dir: str) -> DataFrame:
+    """The file job over CSV files and a term file with one term per line."""
+    guard_not_input(out_dir, chat_path, terms_path)
+    lines = read_lines_numbered(spark, chat_path)
+    return _file_job(spark, lines, load_terms_file(spark, terms_path), out_dir)
+
+
+def _file_job(spark: SparkSession, lines: DataFrame, terms: list[str], out: str) -> DataFrame:
+    judge_lines(lines, terms).write.mode("overwrite").parquet(f"{out}/judged")
     table = spark.read.parquet(f"{out}/judged")
     write_routes(table, f"{out}/routes")
     write_ordered_text(table, "line_id", "transcript", f"{out}/transcript")
@@ -124,3 +135,15 @@ def repair_utf8(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     table = spark.read.parquet(f"{out}/table")
     write_ordered_text(table, "line_id", "line_text", f"{out}/corpus")
     return table
+
+
+def repair_utf8_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Rewrite text files as valid UTF-8 with one trailing CR per line removed, into ``dst``."""
+    guard_not_input(dst, src)
+    repaired = read_lines_numbered(spark, src).select(
+        "line_id", "file_name", decode_line("line").alias("line_text")
+    )
+    repaired.write.mode("overwrite").parquet(f"{dst}/table")
+    table = spark.read.parquet(f"{dst}/table")
+    write_ordered_text(table, "line_id", "line_text", f"{dst}/corpus")
+    return table

@@ -32,19 +32,6 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chat_topic")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files, split at LF only so a CR stays for ``decode_line``.
-
-    Returns (file_name, line) with ``line`` as bytes; a CR before the LF and
-    invalid UTF-8 are kept for the repair step.
-    """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").cast("binary").alias("line"),
-    )
-
-
 # --- term lists ---------------------------------------------------------------
 
 
