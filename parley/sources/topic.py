@@ -22,9 +22,22 @@ def arrival_key(df: DataFrame) -> F.Column:
     return F.struct(*[df[c] for c in ARRIVAL_ORDER])
 
 
-# Records taken per micro-batch from a broker; bounds the ban-state groups.
+# Input taken per micro-batch. Bounding the batch bounds what one author's
+# group holds in the ban-state function, however far behind the stream is.
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
-DEFAULT_MAX_FILES_PER_TRIGGER = 64
+DEFAULT_MAX_BYTES_PER_TRIGGER = str(1 << 30)  # 1 GiB
+
+
+def bounded_reader(spark: SparkSession, schema, max_files_per_trigger: int | None = None):
+    """A Parquet stream reader taking at most ``DEFAULT_MAX_BYTES_PER_TRIGGER`` per batch.
+
+    With ``max_files_per_trigger`` the batch is bounded by file count instead
+    (the two bounds cannot be combined).
+    """
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", DEFAULT_MAX_BYTES_PER_TRIGGER)
 
 
 def subscribe(
@@ -48,12 +61,9 @@ def subscribe(
     return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
 
 
-def read_topic_files_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER
-) -> DataFrame:
+def read_topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic-shaped Parquet files in a folder, read as a stream in arrival order of files."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
+    return bounded_reader(spark, TOPIC_SCHEMA, max_files_per_trigger).load(path)
 
 
 def from_latest(records: DataFrame, start_at) -> DataFrame:

@@ -27,25 +27,20 @@ from parley.operators.matching import route_of
 from parley.operators.versions import collect_versions, version_of, versioned_hit
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
 from parley.sinks import ban_table
-from parley.sources.topic import ARRIVAL_ORDER
+from parley.sources.topic import ARRIVAL_ORDER, bounded_reader
 from parley.streaming.state import judge_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
-# Files taken per micro-batch. Bounding the batch bounds what one author's
-# group holds in the ban-state function, however far behind the stream is.
-DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
 
-def read_chat_stream(spark, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Chat-table files (Parquet) landing in a folder, as a stream."""
-    reader = spark.readStream.schema(CHAT_SCHEMA).format("parquet")
-    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
+def read_chat_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Chat-table files (Parquet) landing in a folder, as a stream (see ``bounded_reader``)."""
+    return bounded_reader(spark, CHAT_SCHEMA, max_files_per_trigger).load(path)
 
 
-def read_line_stream(spark, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+def read_line_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw-line files (Parquet of line_id, file_name, line) landing in a folder, as a stream."""
-    reader = spark.readStream.schema(LINES_SCHEMA).format("parquet")
-    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
+    return bounded_reader(spark, LINES_SCHEMA, max_files_per_trigger).load(path)
 
 
 def _start(writer, trigger: dict | None):
@@ -72,7 +67,7 @@ def _foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, trigger: dict |
 def moderate_stream(chat: DataFrame, terms: list[str], *extra: str) -> DataFrame:
     """seq, user_name, hit, verdict, route (+ extra columns) of a streaming chat."""
     flagged = chat.select("seq", "user_name", contains_any("text", terms).alias("hit"), *extra)
-    return judge_stream(flagged).withColumn("route", route_of("hit"))
+    return judge_stream(flagged, carry=extra).withColumn("route", route_of("hit"))
 
 
 def run_moderation(
@@ -110,7 +105,7 @@ def run_transcript(
     flagged = chat.select(
         "seq", "user_name", "date_text", "text", contains_any("text", terms).alias("hit")
     )
-    judged = judge_stream(flagged)
+    judged = judge_stream(flagged, carry=("date_text", "text"))
     lines = judged.select("seq", transcript_line("verdict", "date_text", "user_name", "text").alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -221,7 +216,7 @@ def run_file_moderation(
         field(parts, 5).alias("user_name"),
         contains_any(field(parts, 6), terms).alias("hit"),
     )
-    judged = judge_stream(kept, order_cols=("line_id",)).withColumn("route", route_of("hit"))
+    judged = judge_stream(kept, order_cols=("line_id",), carry=("line",)).withColumn("route", route_of("hit"))
     return _to_parquet(judged, out, checkpoint, trigger, partition_by=["route"])
 
 
@@ -243,7 +238,7 @@ def run_topic_moderation(
     records: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode topic records, judge valid ones with bans kept across batches, print transcript lines."""
-    judged = judge_stream(_valid_topic_rows(records, terms), order_cols=ARRIVAL_ORDER)
+    judged = judge_stream(_valid_topic_rows(records, terms), order_cols=ARRIVAL_ORDER, carry=("date_text", "text"))
     out_df = judged.select(
         "partition",
         "offset",

@@ -25,7 +25,7 @@ from parley.schema import VERDICT_BANNED_WORD, VERDICT_OK, VERDICT_USER_BANNED
 BAN_STATE_SCHEMA = T.StructType([T.StructField("banned", T.BooleanType(), False)])
 
 
-def _judge_group_fn(order_cols: list[str], out_cols: list[str]):
+def _judge_group_fn(keys: list[str], order_cols: list[str], carry: list[str], out_cols: list[str]):
     def judge_group(key, chunks, state):
         import numpy as np
         import pandas as pd
@@ -34,19 +34,26 @@ def _judge_group_fn(order_cols: list[str], out_cols: list[str]):
         if not frames:
             return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(order_cols, kind="stable").reset_index(drop=True)
+        # arrival order: the last sort key is the primary one for lexsort
+        order = np.lexsort([rows[c].to_numpy() for c in reversed(order_cols)])
+        rows = rows.iloc[order].reset_index(drop=True)
+        hits = rows["hit"].to_numpy(dtype=bool, na_value=False)
         verdict = np.full(len(rows), VERDICT_OK, dtype=object)
         if state.exists:
             verdict[:] = VERDICT_USER_BANNED
         else:
-            first = np.flatnonzero(rows["hit"].fillna(False).to_numpy(dtype=bool))
+            first = np.flatnonzero(hits)
             if len(first):
                 i = int(first[0])
                 verdict[i] = VERDICT_BANNED_WORD
                 verdict[i + 1 :] = VERDICT_USER_BANNED
                 state.update((True,))
-        rows["verdict"] = verdict
-        yield rows[out_cols]
+        out = pd.DataFrame({c: rows[c] for c in order_cols + carry})
+        out["hit"] = hits
+        for name, value in zip(keys, key):
+            out[name] = value
+        out["verdict"] = verdict
+        yield out[out_cols]
 
     return judge_group
 
@@ -55,14 +62,22 @@ def judge_stream(
     flagged: DataFrame,
     keys: Sequence[str] = ("user_name",),
     order_cols: Sequence[str] = ("seq",),
-    hit: str = "hit",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``verdict`` to a streaming DataFrame of rows carrying ``hit``."""
-    if hit != "hit":
-        flagged = flagged.withColumnRenamed(hit, "hit")
-    out_fields = list(flagged.schema.fields) + [T.StructField("verdict", T.StringType(), False)]
-    out_schema = T.StructType(out_fields)
-    fn = _judge_group_fn(list(order_cols), [f.name for f in out_fields])
-    return flagged.groupBy(*keys).applyInPandasWithState(
+    """Add ``verdict`` to a streaming DataFrame of rows carrying ``hit``.
+
+    Only the order columns, ``hit`` and the ``carry`` columns travel to Python;
+    the key columns are rebuilt from the group key. Output columns: keys,
+    order columns, carry columns, hit, verdict.
+    """
+    keys, order_cols, carry = list(keys), list(order_cols), list(carry)
+    fields = {f.name: f for f in flagged.schema.fields}
+    out_names = keys + order_cols + carry + ["hit"]
+    out_schema = T.StructType(
+        [fields[n] for n in out_names] + [T.StructField("verdict", T.StringType(), False)]
+    )
+    fn = _judge_group_fn(keys, order_cols, carry, out_names + ["verdict"])
+    narrow = flagged.select(*keys, *order_cols, *carry, "hit")
+    return narrow.groupBy(*keys).applyInPandasWithState(
         fn, out_schema, BAN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
