@@ -24,11 +24,6 @@ from parley.functions.text import (
 MIN_FIELDS = 6
 
 
-def decoded(lines: DataFrame) -> DataFrame:
-    """Replace the raw ``line`` bytes with repaired text (U+FFFD, one CR removed)."""
-    return lines.withColumn("line", decode_line("line"))
-
-
 def scan_chat_lines(lines: DataFrame) -> DataFrame:
     """seq (0-based corpus position), line (repaired text)."""
     text = lines.select("line_id", decode_line("line").alias("line"))

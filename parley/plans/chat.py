@@ -15,7 +15,7 @@ from parley.operators import bans, matching, ordering, payloads, reports, versio
 from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, SENT_AT_EXPR, with_ctes
 from parley.session import new_run_dir
 from parley.sinks import ban_table
-from parley.sinks.files import write_ndjson, write_ordered_text, write_topic_files
+from parley.sinks.files import read_topic_files, write_ndjson, write_ordered_text, write_topic_files
 from parley.sources.tables import load_terms, read_chat, read_term_versions
 
 
@@ -293,7 +293,7 @@ def publish_chat_to_topic(
     )
     out = f"{out_dir or new_run_dir(spark, 'publish_chat_to_topic')}/topic"
     write_topic_files(records, out)
-    return spark.read.parquet(out).select("seq", "key", "value", "topic")
+    return read_topic_files(spark, out).select("seq", "key", "value", "topic")
 
 
 def encode_messages_json(spark: SparkSession, tables_dir: str) -> DataFrame:

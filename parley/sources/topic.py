@@ -17,11 +17,6 @@ from parley.schema import TOPIC_SCHEMA
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def arrival_key(df: DataFrame) -> F.Column:
-    """A single orderable value for the arrival order of topic records."""
-    return F.struct(*[df[c] for c in ARRIVAL_ORDER])
-
-
 # Input taken per micro-batch. Bounding the batch bounds what one author's
 # group holds in the ban-state function, however far behind the stream is.
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000

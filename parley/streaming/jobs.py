@@ -27,7 +27,7 @@ from parley.operators.matching import route_of
 from parley.operators.versions import collect_versions, version_of, versioned_hit
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
 from parley.sinks import ban_table
-from parley.sources.topic import ARRIVAL_ORDER, bounded_reader
+from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
 from parley.streaming.state import judge_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -261,11 +261,7 @@ def run_quarantine(records: DataFrame, out: str, checkpoint: str, trigger: dict
 
 def run_subscription(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver records with key and value decoded as UTF-8."""
-    out_df = records.select(
-        "partition", "offset", "timestamp",
-        payload_text("key").alias("key"), payload_text("value").alias("value"),
-    )
-    return _to_parquet(out_df, out, checkpoint, trigger)
+    return _to_parquet(as_strings(records), out, checkpoint, trigger)
 
 
 def run_replay_numbering(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

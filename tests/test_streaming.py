@@ -1,6 +1,5 @@
 """Streams equal batch over several micro-batches and across restarts."""
 
-import pytest
 from pyspark.sql import functions as F
 
 import model
