@@ -23,6 +23,16 @@ def route_of(hit_col: str = "hit") -> F.Column:
     return F.when(F.col(hit_col), F.lit(BANNED)).otherwise(F.lit(ACCEPTED))
 
 
+def filter_accepted(tagged: DataFrame, line_col: str = "line", hit_col: str = "hit") -> DataFrame:
+    """The raw lines of rows whose text holds no term (the accepted output)."""
+    return tagged.where(~F.col(hit_col)).select(line_col)
+
+
+def filter_banned(tagged: DataFrame, line_col: str = "line", hit_col: str = "hit") -> DataFrame:
+    """The raw lines of rows whose text holds a term (the banned output)."""
+    return tagged.where(F.col(hit_col)).select(line_col)
+
+
 def term_semi_join(messages: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
     """Messages whose text holds at least one term, once each."""
     return messages.where(contains_any(text_col, terms))
