@@ -78,3 +78,39 @@ def replace_term_list(messages: DataFrame, versions: DataFrame) -> DataFrame:
     tagged = tag_versions(messages.select("seq", "user_name", "text"), versions)
     judged = judge(tagged, keys=("user_name", "version"))
     return judged.select("seq", "user_name", "version", "hit", "verdict")
+
+
+def term_version_impact(spark, messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per version: what its list catches compared with the list it replaced.
+
+    version, from_seq, n_messages (rows in its range), n_hits (rows its list
+    hits), n_hits_previous (rows the previous list would hit; none for the
+    first version), n_newly_hit and n_released (hit only by the new list, or
+    only by the old one). Every version appears, with zeros when no row falls
+    in its range. One map-side-combined aggregation over the messages.
+    """
+    inline = collect_versions(versions)
+    if inline is None:
+        raise ValueError("term-list versions too large to compile into the plan")
+    previous = {v: (inline[i - 1][2] if i else []) for i, (v, _, _) in enumerate(inline)}
+    prior_lists = [(v, f, previous[v]) for v, f, _ in inline]
+    tagged = messages.select("seq", "text").withColumn("version", version_of(F.col("seq"), inline))
+    flagged = tagged.where(F.col("version").isNotNull()).select(
+        "version",
+        versioned_hit(F.col("version"), F.col("text"), inline).alias("now"),
+        versioned_hit(F.col("version"), F.col("text"), prior_lists).alias("before"),
+    )
+    counts = flagged.groupBy("version").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("now"), 1)).alias("n_hits"),
+        F.count(F.when(F.col("before"), 1)).alias("n_hits_previous"),
+        F.count(F.when(F.col("now") & ~F.col("before"), 1)).alias("n_newly_hit"),
+        F.count(F.when(~F.col("now") & F.col("before"), 1)).alias("n_released"),
+    )
+    every = spark.createDataFrame([(v, f) for v, f, _ in inline], "version int, from_seq bigint")
+    zero = F.lit(0).cast("bigint")
+    return every.join(counts, "version", "left").select(
+        "version",
+        "from_seq",
+        *[F.coalesce(c, zero).alias(c) for c in ("n_messages", "n_hits", "n_hits_previous", "n_newly_hit", "n_released")],
+    )

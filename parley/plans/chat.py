@@ -183,6 +183,42 @@ FROM flagged
 """
 
 
+def term_version_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term-list version: messages caught and released compared with the list it replaced."""
+    chat = read_chat(spark, tables_dir)
+    return versions.term_version_impact(spark, chat, read_term_versions(spark, tables_dir))
+
+
+TERM_VERSION_IMPACT_SQL = r"""
+WITH v AS (
+  SELECT version, from_seq, terms,
+         lag(terms) OVER (ORDER BY from_seq) AS prev_terms
+  FROM term_versions
+),
+tagged AS (
+  SELECT m.seq, m.text,
+         (SELECT v.version FROM v WHERE v.from_seq <= m.seq ORDER BY v.from_seq DESC LIMIT 1) AS version
+  FROM chat_messages m
+),
+flagged AS (
+  SELECT t.version,
+         coalesce((SELECT bool_or(contains(t.text, x.term))
+                   FROM (SELECT unnest(v.terms) AS term FROM v WHERE v.version = t.version) x), false) AS now,
+         coalesce((SELECT bool_or(contains(t.text, x.term))
+                   FROM (SELECT unnest(v.prev_terms) AS term FROM v WHERE v.version = t.version) x), false) AS before
+  FROM tagged t WHERE t.version IS NOT NULL
+)
+SELECT v.version, v.from_seq,
+       count(f.version) AS n_messages,
+       count(*) FILTER (WHERE f.now) AS n_hits,
+       count(*) FILTER (WHERE f.before) AS n_hits_previous,
+       count(*) FILTER (WHERE f.now AND NOT f.before) AS n_newly_hit,
+       count(*) FILTER (WHERE f.before AND NOT f.now) AS n_released
+FROM v LEFT JOIN flagged f ON f.version = v.version
+GROUP BY v.version, v.from_seq
+"""
+
+
 # --- outputs ------------------------------------------------------------------------
 
 

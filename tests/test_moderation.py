@@ -183,3 +183,17 @@ def test_late_message_report(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "seq long, date_text string")
     got = {r.seq: r.lag_seconds for r in reports.late_message_report(df).collect()}
     assert got == {2: 7200, 4: 1800}
+
+
+def test_term_version_impact(spark, golden):
+    versions_df = spark.createDataFrame(
+        [(1, 0, ["boat"]), (2, 4, ["see", "boat"]), (3, 8, ["see"]), (4, 100, ["x"])],
+        "version int, from_seq bigint, terms array<string>",
+    )
+    got = {r.version: tuple(r)[1:] for r in versions.term_version_impact(spark, golden, versions_df).collect()}
+    assert got == {
+        1: (0, 4, 1, 0, 1, 0),
+        2: (4, 4, 2, 1, 1, 0),
+        3: (8, 3, 0, 1, 0, 1),
+        4: (100, 0, 0, 0, 0, 0),
+    }

@@ -11,7 +11,7 @@ from parley.plans import chat, runs, topic
 CASES = [
     (chat, "flag_term_hit"), (chat, "term_semi_join"), (chat, "term_anti_join"), (chat, "term_hit_pairs"),
     (chat, "term_hit_counts"), (chat, "banned_users"), (chat, "banned_user_lookup"), (chat, "moderate_batch"),
-    (chat, "first_hit_terms"), (chat, "replace_term_list"), (chat, "route_messages"), (chat, "render_transcript"),
+    (chat, "first_hit_terms"), (chat, "replace_term_list"), (chat, "term_version_impact"), (chat, "route_messages"), (chat, "render_transcript"),
     (chat, "head_messages"), (chat, "sink_ndjson"), (chat, "sanitize_latin1"), (chat, "verdict_counts"),
     (chat, "user_moderation_report"), (chat, "daily_moderation_counts"), (chat, "ban_latency_report"),
     (topic, "scan_terms"), (topic, "scan_terms_normalized"), (topic, "dedupe_retried_records"),
