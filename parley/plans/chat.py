@@ -440,11 +440,12 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_slice_into_ban_table(spark: SparkSession, table: str, messages: DataFrame, terms: list[str]) -> DataFrame:
-    """Merge the bans found in a slice of chat into a stored ban table.
+    """Merge the bans found in a slice of chat into a stored ban table; returns the table.
 
-    The table keeps each author's earliest first hit; the result is written as
-    a new version and returned. Merging the same slice again changes nothing.
+    The table keeps each author's earliest first hit. Only authors the slice
+    adds or moves earlier are written; merging the same slice again writes
+    nothing and changes nothing.
     """
     new = bans.banned_users(messages.select("seq", "user_name", "text"), terms)
-    version = ban_table.upsert(spark, table, new)
-    return ban_table.read_version(spark, table, version)
+    ban_table.upsert(spark, table, new)
+    return ban_table.read_bans(spark, table)

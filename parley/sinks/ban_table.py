@@ -1,9 +1,11 @@
-"""A stored ban table (user_name, first_hit_seq) kept as numbered versions.
-
-Each merge writes a new version folder ``version=<n>`` instead of rewriting
-the folder being read, so a failed merge leaves the previous version intact
-and readers always see a complete table. Merging keeps each author's earliest
-first hit, so repeating a merge changes nothing.
+"""A stored ban table (user_name, first_hit_seq) kept as an append-only log.
+
+Each merge writes one new folder ``version=<n>`` holding only the authors it
+adds or moves earlier, so a merge writes in proportion to the new bans, never
+a copy of the whole table. The table is the least ``first_hit_seq`` per author
+over all versions. A failed merge leaves earlier versions intact; repeating a
+merge with the same version number rewrites the same rows, and merging bans
+that are already stored adds nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parley.operators.bans import FIRST_HIT, merge_bans
+from parley.operators.bans import FIRST_HIT
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -24,39 +26,41 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_version_number(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+def latest_version_number(spark: SparkSession, table: str) -> int | None:
     stored = read_if_present(spark, table)
     if stored is None:
         return None
-    if before is not None:
-        stored = stored.where(F.col("version") < before)
     return stored.agg(F.max("version").alias("v")).first()["v"]
 
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table}/version={version}").select("user_name", FIRST_HIT)
-
-
-def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest version (optionally the newest older than ``before``)."""
-    top = latest_version_number(spark, table, before)
-    return None if top is None else read_version(spark, table, top)
-
-
-def write_version(bans: DataFrame, table: str, version: int) -> None:
-    bans.select("user_name", FIRST_HIT).write.mode("overwrite").parquet(f"{table}/version={version}")
+def read_bans(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The ban table: each author's least first_hit_seq (over versions older than ``before``)."""
+    stored = read_if_present(spark, table)
+    if stored is None:
+        return None
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    return stored.groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
 
 
 def upsert(spark: SparkSession, table: str, new_bans: DataFrame, version: int | None = None) -> int:
     """Merge new bans into the table as a new version; returns the version written.
 
-    With ``version`` given (a stream's batch id), the merge starts from the
-    newest version older than it and rewrites that version on a replay.
+    With ``version`` given (a stream's batch id), the merge compares against
+    versions older than it, so a replayed batch writes the same rows again.
     """
     if version is None:
         top = latest_version_number(spark, table)
         version = 0 if top is None else top + 1
-    prior = read_latest(spark, table, before=version)
-    merged = new_bans.select("user_name", FIRST_HIT) if prior is None else merge_bans(prior, new_bans)
-    write_version(merged, table, version)
+    new = new_bans.select("user_name", F.col(FIRST_HIT).alias("_new"))
+    prior = read_bans(spark, table, before=version)
+    if prior is None:
+        changed = new
+    else:
+        old = prior.select(F.col("user_name").alias("_author"), F.col(FIRST_HIT).alias("_old"))
+        joined = new.join(old, new["user_name"].eqNullSafe(old["_author"]), "left")
+        changed = joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old")))
+    changed.select("user_name", F.col("_new").alias(FIRST_HIT)).write.mode("overwrite").parquet(
+        f"{table}/version={version}"
+    )
     return version

@@ -146,9 +146,9 @@ def run_ban_table_upsert(
 ) -> StreamingQuery:
     """Keep a ban table (user_name, first_hit_seq) current from a chat stream.
 
-    Batch ``b`` merges its new bans into the newest version older than ``b``
-    and writes version ``b``; a replayed batch rewrites the same version, so
-    the merge is safe to repeat.
+    Batch ``b`` writes version ``b`` of the ban log with the authors it bans
+    that no older version holds; a replayed batch rewrites the same version, so
+    the merge is safe to repeat (see ``sinks.ban_table``).
     """
     hits = chat.where(contains_any("text", terms)).select("seq", "user_name")
 
@@ -159,9 +159,9 @@ def run_ban_table_upsert(
     return _foreach_batch(hits, merge, checkpoint, trigger)
 
 
-def latest_ban_version(spark, table: str) -> DataFrame | None:
-    """The newest stored version of a ban table kept by ``run_ban_table_upsert``."""
-    return ban_table.read_latest(spark, table)
+def read_ban_table(spark, table: str) -> DataFrame | None:
+    """The ban table kept by ``run_ban_table_upsert``."""
+    return ban_table.read_bans(spark, table)
 
 
 def run_verdict_counts(

@@ -197,3 +197,19 @@ def test_term_version_impact(spark, golden):
         3: (8, 3, 0, 1, 0, 1),
         4: (100, 0, 0, 0, 0, 0),
     }
+
+
+def test_ban_log_merges_write_only_changes(spark, golden, scratch):
+    from parley.plans.chat import merge_slice_into_ban_table
+
+    table = scratch + "/bans"
+    late = golden.where("seq >= 5")
+    early = golden.where("seq < 5")
+    first = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, late, TERMS).collect()}
+    assert first == {"cy": 5, "di": 6, "ana": 10}
+    merged = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, early, TERMS).collect()}
+    assert merged == {"bo": 1, "cy": 5, "di": 6, "ana": 10}
+    again = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, golden, TERMS).collect()}
+    assert again == merged
+    # the last merge found nothing new, so its version holds no rows
+    assert spark.read.parquet(table).where("version = 2").count() == 0

@@ -97,7 +97,7 @@ def test_callback_is_idempotent_on_redelivery(spark, scratch):
 
 def test_ban_table_upsert_stream(spark, scratch):
     drain(spark, scratch, lambda s: jobs.run_ban_table_upsert(s, TERMS, f"{scratch}/bans", f"{scratch}/ck", ONCE))
-    got = {r.user_name: r.first_hit_seq for r in jobs.latest_ban_version(spark, f"{scratch}/bans").collect()}
+    got = {r.user_name: r.first_hit_seq for r in jobs.read_ban_table(spark, f"{scratch}/bans").collect()}
     assert got == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
 
 
