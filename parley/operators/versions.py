@@ -52,25 +52,44 @@ def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _tag_versions_by_join(messages: DataFrame, versions: DataFrame) -> DataFrame:
-    """Range join for version tables too large to inline.
-
-    Each version becomes the interval [from_seq, next from_seq); the join on
-    ``from_seq <= seq < to_seq`` finds at most one version per row.
+    """An as-of join for version tables too large to inline, on bucket equality.
+
+    Each version is the span [from_seq, next from_seq); together the spans
+    cover every seq from the first from_seq on, so each later message lies in
+    exactly one span and earlier messages in none. Seq values from the first
+    from_seq are cut into buckets of equal width, each span is listed once per
+    bucket it overlaps (spans are disjoint, so at most one row per version plus
+    one per bucket), and messages join those rows on their bucket before the
+    span test keeps the one version that holds them. No message is compared
+    with a version outside its bucket.
     """
-    w = Window.orderBy("from_seq")
+    stats = versions.agg(F.min("from_seq").alias("lo"), F.count(F.lit(1)).alias("n")).first()
+    top = messages.agg(F.max("seq").alias("hi")).first()["hi"]
+    untagged = F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit")
+    if stats["lo"] is None or top is None or top < stats["lo"]:
+        return messages.select("*", *untagged)
+    lo, hi = stats["lo"], top
+    width = max(1, (hi - lo + 1) // max(1, stats["n"]))
+
+    def bucket(c):
+        return F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
+
     spans = versions.select(
         F.col("version").alias("_v"),
         F.col("from_seq").alias("_from"),
-        F.lead("from_seq").over(w).alias("_to"),
+        F.lead("from_seq").over(Window.orderBy("from_seq")).alias("_to"),
         F.col("terms").alias("_terms"),
     )
-    cond = (messages["seq"] >= spans["_from"]) & (spans["_to"].isNull() | (messages["seq"] < spans["_to"]))
-    joined = messages.join(spans, cond, "left")
-    hit = F.coalesce(
-        F.exists(F.coalesce("_terms", F.array().cast("array<string>")), lambda t: F.contains(F.col("text"), t)),
-        F.lit(False),
-    )
-    return joined.withColumn("version", F.col("_v")).withColumn("hit", hit).drop("_v", "_from", "_to", "_terms")
+    first = bucket(F.col("_from"))
+    last = bucket(F.least(F.coalesce(F.col("_to") - 1, F.lit(hi)), F.lit(hi)))
+    listed = spans.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    later = messages.where(F.col("seq") >= F.lit(lo)).withColumn("_bucket", bucket(F.col("seq")))
+    inside = (F.col("seq") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("seq") < F.col("_to")))
+    joined = later.join(listed, "_bucket").where(inside)
+    hit = F.coalesce(F.exists("_terms", lambda t: F.contains(F.col("text"), t)), F.lit(False))
+    tagged = joined.select(*messages.columns, F.col("_v").alias("version"), hit.alias("hit"))
+    earlier = messages.where(F.col("seq") < F.lit(lo)).select("*", *untagged)
+    return tagged.unionByName(earlier)
 
 
 def replace_term_list(messages: DataFrame, versions: DataFrame) -> DataFrame:

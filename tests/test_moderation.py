@@ -213,3 +213,17 @@ def test_ban_log_merges_write_only_changes(spark, golden, scratch):
     assert again == merged
     # the last merge found nothing new, so its version holds no rows
     assert spark.read.parquet(table).where("version = 2").count() == 0
+
+
+def test_versions_by_bucketed_join_match_inline(spark, golden, monkeypatch):
+    # many small invented versions, some starting before, between and after the rows
+    rows = [(v, f, t) for v, (f, t) in enumerate([(-5, ["boat"]), (2, []), (3, ["LOL", "see"]), (3, ["hi"]),
+                                                  (6, [""]), (7, ["o"]), (9, ["boat"]), (40, ["x"])], start=1)]
+    table = spark.createDataFrame(rows, "version int, from_seq bigint, terms array<string>")
+    inline = sorted(tuple(r) for r in versions.replace_term_list(golden, table).collect())
+    monkeypatch.setattr(versions, "MAX_INLINE_VERSIONS", 2)
+    joined = sorted(tuple(r) for r in versions.replace_term_list(golden, table).collect())
+    assert len(joined) == len(GOLDEN)
+    by_seq = {r[0]: r for r in joined}
+    assert by_seq[0][2] == 1 and by_seq[6][2] == 5 and by_seq[10][2] == 7
+    assert inline == joined
