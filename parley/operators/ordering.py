@@ -18,6 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from parley.session import cut_lineage
+
 # Queries asking for at most this many rows use Spark's top-k operator.
 TOP_K_LIMIT = 100_000
 
@@ -36,7 +38,7 @@ def _bucketed(df: DataFrame, order_cols: Sequence[str], n_buckets: int | None) -
     tagged = ranged.withColumn("_bucket", F.spark_partition_id()).withColumn(
         "_row_id", F.monotonically_increasing_id()
     )
-    return tagged.checkpoint(eager=True)
+    return cut_lineage(tagged)
 
 
 def global_positions(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every moderation job benefits from: adaptive execution re-plans joins
 # and partition counts from measured sizes, and splits skewed join partitions
@@ -74,3 +75,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to ``spark.checkpoint.dir`` and continue from the written copy.
+
+    The rows are persisted first so that computing them and writing the
+    checkpoint share one pass (a reliable checkpoint otherwise computes them a
+    second time); the persisted copy is released once the checkpoint exists.
+    Losing an executor later costs nothing: the checkpoint is on shared storage.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

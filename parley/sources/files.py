@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from parley.schema import CHAT_SCHEMA
+from parley.session import cut_lineage
 
 
 def number_in_file_order(df: DataFrame, name: str = "line_id") -> DataFrame:
@@ -28,7 +29,8 @@ def number_in_file_order(df: DataFrame, name: str = "line_id") -> DataFrame:
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row_id"),
-    ).checkpoint(eager=True)
+    )
+    tagged = cut_lineage(tagged)
     splits = tagged.groupBy("_path", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")
     )
