@@ -5,7 +5,11 @@ adds or moves earlier, so a merge writes in proportion to the new bans, never
 a copy of the whole table. The table is the least ``first_hit_seq`` per author
 over all versions. A failed merge leaves earlier versions intact; repeating a
 merge with the same version number rewrites the same rows, and merging bans
-that are already stored adds nothing.
+that are already stored adds nothing. ``compact`` folds all versions up to
+the newest into a base kept beside the log (``<table>.base/covered=<n>``);
+readers take the newest base and only the versions after it, so old versions
+stop costing reads. Bases live apart from the log, so a writer that numbers
+versions by batch id can never overwrite one; nothing is deleted here.
 """
 
 from __future__ import annotations
@@ -33,6 +37,20 @@ def latest_version_number(spark: SparkSession, table: str) -> int | None:
     return stored.agg(F.max("version").alias("v")).first()["v"]
 
 
+def _bases_path(table: str) -> str:
+    return f"{table.rstrip('/')}.base"
+
+
+def _newest_base(spark: SparkSession, table: str, before: int | None) -> int | None:
+    """The highest version covered by a base usable for reads before ``before``."""
+    bases = read_if_present(spark, _bases_path(table))
+    if bases is None:
+        return None
+    if before is not None:
+        bases = bases.where(F.col("covered") < before)
+    return bases.agg(F.max("covered").alias("c")).first()["c"]
+
+
 def read_bans(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The ban table: each author's least first_hit_seq (over versions older than ``before``)."""
     stored = read_if_present(spark, table)
@@ -40,7 +58,27 @@ def read_bans(spark: SparkSession, table: str, before: int | None = None) -> Dat
         return None
     if before is not None:
         stored = stored.where(F.col("version") < before)
-    return stored.groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
+    covered = _newest_base(spark, table, before)
+    rows = stored.select("user_name", FIRST_HIT)
+    if covered is not None:
+        base = spark.read.parquet(f"{_bases_path(table)}/covered={covered}").select("user_name", FIRST_HIT)
+        rows = stored.where(F.col("version") > covered).select("user_name", FIRST_HIT).unionByName(base)
+    return rows.groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
+
+
+def compact(spark: SparkSession, table: str) -> int | None:
+    """Fold every version up to the newest into a base; returns the version it covers.
+
+    Later reads use the base plus the versions after it. The base folder only
+    becomes visible once its write has committed, so a failed compaction
+    leaves reads as they were.
+    """
+    top = latest_version_number(spark, table)
+    if top is None:
+        return None
+    current = read_bans(spark, table, before=top + 1)
+    current.write.mode("overwrite").parquet(f"{_bases_path(table)}/covered={top}")
+    return top
 
 
 def upsert(spark: SparkSession, table: str, new_bans: DataFrame, version: int | None = None) -> int:

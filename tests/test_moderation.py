@@ -227,3 +227,32 @@ def test_versions_by_bucketed_join_match_inline(spark, golden, monkeypatch):
     by_seq = {r[0]: r for r in joined}
     assert by_seq[0][2] == 1 and by_seq[6][2] == 5 and by_seq[10][2] == 7
     assert inline == joined
+
+
+def test_ban_log_compaction(spark, golden, scratch):
+    from parley.plans.chat import merge_slice_into_ban_table
+    from parley.sinks import ban_table
+
+    table = scratch + "/bans"
+    for lo, hi in [(0, 3), (3, 7), (7, 11)]:
+        merge_slice_into_ban_table(spark, table, golden.where(f"seq >= {lo} AND seq < {hi}"), TERMS)
+    before = sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect())
+    covered = ban_table.compact(spark, table)
+    assert covered == 2
+    assert sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect()) == before
+    merge_slice_into_ban_table(spark, table, golden, TERMS)
+    assert sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect()) == before
+
+
+def test_ban_log_after_compaction_keeps_new_versions(spark, golden, scratch):
+    from parley.plans.chat import merge_slice_into_ban_table
+    from parley.sinks import ban_table
+
+    table = scratch + "/bans"
+    merge_slice_into_ban_table(spark, table, golden.where("seq < 6"), TERMS)
+    ban_table.compact(spark, table)
+    merged = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, golden, TERMS).collect()}
+    assert merged == {"bo": 1, "cy": 5, "di": 6, "ana": 10}
+    # a writer numbering versions by batch id cannot overwrite the base
+    ban_table.upsert(spark, table, spark.createDataFrame([("zed", 99)], "user_name string, first_hit_seq bigint"), version=0)
+    assert {r.user_name for r in ban_table.read_bans(spark, table).collect()} == {"bo", "cy", "di", "ana"}
