@@ -1,0 +1,96 @@
+"""Stream moderation with bans kept in a ban log instead of the state store.
+
+Each micro-batch is a static DataFrame inside ``foreachBatch``. It is judged
+exactly like a batch table (a map-side-combined ``min`` of first hits per
+author joined back to the rows, all on the JVM), then rows of authors already
+in the ban log are marked ``user_banned``. The batch's output is written under
+its batch id and its new bans are appended to the log as version ``batch id``.
+
+A replayed batch reads only log versions older than its id, so it produces the
+same verdicts and rewrites the same output and log version: the effect is
+exactly once. No Python runs per author, and an author who writes a third of a
+batch costs one partial row per partition, not one oversized group. The cost
+per batch includes reading the log, which compaction keeps to one base plus
+recent versions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from parley.functions.terms import contains_any
+from parley.operators.bans import FIRST_HIT, attach_first_hit, first_hits, judge
+from parley.operators.matching import route_of
+from parley.schema import VERDICT_USER_BANNED
+from parley.sinks import ban_table
+
+DEFAULT_TRIGGER = {"processingTime": "1 second"}
+
+
+def judge_with_log(flagged: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Verdicts for one batch of (seq, user_name, hit, ...) given the bans logged before it."""
+    local = judge(flagged)
+    prior = ban_table.read_bans(flagged.sparkSession, table, before=batch_id)
+    if prior is None:
+        return local
+    marked = attach_first_hit(local, prior.withColumnRenamed(FIRST_HIT, "_prior"), name="_prior")
+    verdict = F.when(F.col("_prior").isNotNull(), F.lit(VERDICT_USER_BANNED)).otherwise(F.col("verdict"))
+    return marked.withColumn("verdict", verdict).drop("_prior")
+
+
+def record_bans(flagged: DataFrame, table: str, batch_id: int) -> None:
+    """Append the batch's first hits per author to the log as version ``batch_id``."""
+    ban_table.upsert(flagged.sparkSession, table, first_hits(flagged, name=FIRST_HIT), version=batch_id)
+
+
+def log_path(checkpoint: str) -> str:
+    """The ban log of a query lives in its checkpoint folder, so it moves with the offsets."""
+    return f"{checkpoint.rstrip('/')}/ban_log"
+
+
+def run_logged_moderation(
+    chat: DataFrame,
+    terms: list[str],
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    extra: tuple[str, ...] = (),
+    trigger: dict | None = None,
+    flag: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Moderate a chat stream against its ban log; ``write`` receives each judged batch and its id.
+
+    Judged rows carry seq, user_name, hit, verdict, route and ``extra``
+    columns. ``write`` must overwrite what it wrote for the same batch id.
+    ``flag`` turns a batch into (seq, user_name, hit, extra...) rows; by
+    default ``text`` is matched against ``terms``.
+    """
+    table = log_path(checkpoint)
+
+    def default_flag(batch: DataFrame) -> DataFrame:
+        return batch.select("seq", "user_name", contains_any("text", terms).alias("hit"), *extra)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        flagged = (flag or default_flag)(batch)
+        flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            judged = judge_with_log(flagged, table, batch_id).withColumn("route", route_of("hit"))
+            write(judged, batch_id)
+            record_bans(flagged, table, batch_id)
+        finally:
+            flagged.unpersist()
+
+    writer = chat.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
+def batch_folder_writer(out: str, columns: tuple[str, ...] = ("seq", "user_name", "hit", "verdict", "route")):
+    """A ``write`` for ``run_logged_moderation``: Parquet under ``out/batch_id=<id>``, overwritten on replay."""
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        judged.select(*columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return write

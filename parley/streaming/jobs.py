@@ -2,10 +2,13 @@
 
 Every job takes a streaming DataFrame (from a topic, or from files landing in a
 folder), an output folder and a checkpoint folder, and returns the started
-``StreamingQuery``. Checkpoints hold source offsets and ban state; file sinks
-commit each micro-batch exactly once, and ``foreachBatch`` sinks write each
-batch to a folder named by its id with overwrite, so a replayed batch rewrites
-the same rows. Long-running queries trigger every second, which is also how
+``StreamingQuery``. Checkpoints hold source offsets and ban state. Chat and
+raw-line streams keep bans in a ban log inside the checkpoint folder and judge
+each micro-batch on the JVM (``streaming.ban_log``); topic streams and
+versioned term lists keep one flag per banned key in the state store
+(``streaming.state``). File sinks commit each micro-batch exactly once, and
+``foreachBatch`` sinks write each batch to a folder named by its id with
+overwrite, so a replayed batch rewrites the same rows. Long-running queries trigger every second, which is also how
 often progress and state are checkpointed; tests drain a folder with
 ``availableNow``.
 """
@@ -28,6 +31,7 @@ from parley.operators.versions import collect_versions, version_of, versioned_hi
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
 from parley.sinks import ban_table
 from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
+from parley.streaming.ban_log import batch_folder_writer, run_logged_moderation
 from parley.streaming.state import judge_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -65,7 +69,11 @@ def _foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, trigger: dict |
 
 
 def moderate_stream(chat: DataFrame, terms: list[str], *extra: str) -> DataFrame:
-    """seq, user_name, hit, verdict, route (+ extra columns) of a streaming chat."""
+    """seq, user_name, hit, verdict, route (+ extra columns) with ban state in the state store.
+
+    The ``run_*`` chat jobs below keep bans in a ban log instead (see
+    ``streaming.ban_log``); this form suits sources whose batches are small.
+    """
     flagged = chat.select("seq", "user_name", contains_any("text", terms).alias("hit"), *extra)
     return judge_stream(flagged, carry=extra).withColumn("route", route_of("hit"))
 
@@ -73,17 +81,20 @@ def moderate_stream(chat: DataFrame, terms: list[str], *extra: str) -> DataFrame
 def run_moderation(
     chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Moderate a chat stream into a Parquet table (append, exactly once)."""
-    return _to_parquet(moderate_stream(chat, terms), out, checkpoint, trigger)
+    """Moderate a chat stream into ``out/batch_id=<id>`` (seq, user_name, hit, verdict, route)."""
+    return run_logged_moderation(chat, terms, checkpoint, batch_folder_writer(out), trigger=trigger)
 
 
 def run_late_tolerant(
     chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Judge by arrival only: no watermark, so an old send date never drops a row."""
-    judged = moderate_stream(chat, terms, "date_text")
-    out_df = judged.select("seq", sent_at("date_text").alias("sent_at"), "verdict")
-    return _to_parquet(out_df, out, checkpoint, trigger)
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        rows = judged.select("seq", sent_at("date_text").alias("sent_at"), "verdict")
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_logged_moderation(chat, terms, checkpoint, write, extra=("date_text",), trigger=trigger)
 
 
 def run_route(
@@ -102,19 +113,17 @@ def run_transcript(
     chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Write transcript lines per micro-batch: text files in seq order, plus a keyed table."""
-    flagged = chat.select(
-        "seq", "user_name", "date_text", "text", contains_any("text", terms).alias("hit")
-    )
-    judged = judge_stream(flagged, carry=("date_text", "text"))
-    lines = judged.select("seq", transcript_line("verdict", "date_text", "user_name", "text").alias("line"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.orderBy("seq").select("line").write.mode("overwrite").text(f"{out}/text/batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(f"{out}/keyed/batch_id={batch_id}")
-        batch.unpersist()
+    def write(judged: DataFrame, batch_id: int) -> None:
+        lines = judged.select("seq", transcript_line("verdict", "date_text", "user_name", "text").alias("line"))
+        lines.persist()
+        try:
+            lines.orderBy("seq").select("line").write.mode("overwrite").text(f"{out}/text/batch_id={batch_id}")
+            lines.write.mode("overwrite").parquet(f"{out}/keyed/batch_id={batch_id}")
+        finally:
+            lines.unpersist()
 
-    return _foreach_batch(lines, write, checkpoint, trigger)
+    return run_logged_moderation(chat, terms, checkpoint, write, extra=("date_text", "text"), trigger=trigger)
 
 
 def run_callback(
@@ -129,7 +138,7 @@ def run_callback(
     Delivery is at least once: after a failure a batch can be handed over
     again with the same id, so ``callback`` must be idempotent on it.
     """
-    return _foreach_batch(moderate_stream(chat, terms), callback, checkpoint, trigger)
+    return run_logged_moderation(chat, terms, checkpoint, callback, trigger=trigger)
 
 
 def keyed_store(store: str) -> Callable[[DataFrame, int], None]:
@@ -172,13 +181,12 @@ def run_verdict_counts(
     Each batch's counts are stored under its id (a replay overwrites them);
     the dashboard figure is their sum, see ``verdict_totals``.
     """
-    judged = moderate_stream(chat, terms)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("verdict").agg(F.count(F.lit(1)).alias("n_messages"))
+    def count(judged: DataFrame, batch_id: int) -> None:
+        counts = judged.groupBy("verdict").agg(F.count(F.lit(1)).alias("n_messages"))
         counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _foreach_batch(judged, count, checkpoint, trigger)
+    return run_logged_moderation(chat, terms, checkpoint, count, trigger=trigger)
 
 
 def verdict_totals(spark, out: str) -> DataFrame:
@@ -207,17 +215,28 @@ def run_term_list_updates(
 def run_file_moderation(
     lines: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """The file job as a stream: naive split, judge, route; bans carried across files."""
-    text = lines.select("line_id", decode_line("line").alias("line"))
-    parts = naive_fields("line")
-    kept = text.where(F.size(parts) >= MIN_FIELDS).select(
-        "line_id",
-        "line",
-        field(parts, 5).alias("user_name"),
-        contains_any(field(parts, 6), terms).alias("hit"),
-    )
-    judged = judge_stream(kept, order_cols=("line_id",), carry=("line",)).withColumn("route", route_of("hit"))
-    return _to_parquet(judged, out, checkpoint, trigger, partition_by=["route"])
+    """The file job as a stream: naive split, judge, route; bans carried across files.
+
+    Each batch writes ``out/batch_id=<id>/route=<route>`` with line_id, line and
+    verdict; the author is field 5 and the text field 6 of each kept line.
+    """
+
+    def flag(batch: DataFrame) -> DataFrame:
+        text = batch.select("line_id", decode_line("line").alias("line"))
+        parts = naive_fields("line")
+        kept = text.where(F.size(parts) >= MIN_FIELDS)
+        return kept.select(
+            F.col("line_id").alias("seq"),
+            field(parts, 5).alias("user_name"),
+            contains_any(field(parts, 6), terms).alias("hit"),
+            "line",
+        )
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        rows = judged.select(F.col("seq").alias("line_id"), "line", "verdict", "route")
+        rows.write.mode("overwrite").partitionBy("route").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_logged_moderation(lines, terms, checkpoint, write, extra=("line",), trigger=trigger, flag=flag)
 
 
 # --- topic streams ---------------------------------------------------------------------

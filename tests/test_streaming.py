@@ -157,3 +157,19 @@ def test_file_moderation_stream_carries_bans_across_files(spark, scratch):
         3: ("user_banned", "accepted"),
         4: ("ok", "accepted"),
     }
+
+
+def test_state_store_form_equals_batch(spark, scratch):
+    def start(stream):
+        judged = jobs.moderate_stream(stream, TERMS)
+        return (
+            judged.writeStream.format("parquet")
+            .option("path", f"{scratch}/out")
+            .option("checkpointLocation", f"{scratch}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    drain(spark, scratch, start)
+    got = {r.seq: r.verdict for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == expected_verdicts()
