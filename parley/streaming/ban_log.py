@@ -31,9 +31,9 @@ from parley.sinks import ban_table
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
-def judge_with_log(flagged: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Verdicts for one batch of (seq, user_name, hit, ...) given the bans logged before it."""
-    local = judge(flagged)
+def judge_with_log(flagged: DataFrame, table: str, batch_id: int, order: str = "seq") -> DataFrame:
+    """Verdicts for one batch of (user_name, ``order``, hit, ...) given the bans logged before it."""
+    local = judge(flagged, order=order)
     prior = ban_table.read_bans(flagged.sparkSession, table, before=batch_id)
     if prior is None:
         return local
@@ -42,9 +42,14 @@ def judge_with_log(flagged: DataFrame, table: str, batch_id: int) -> DataFrame:
     return marked.withColumn("verdict", verdict).drop("_prior")
 
 
-def record_bans(flagged: DataFrame, table: str, batch_id: int) -> None:
-    """Append the batch's first hits per author to the log as version ``batch_id``."""
-    ban_table.upsert(flagged.sparkSession, table, first_hits(flagged, name=FIRST_HIT), version=batch_id)
+def record_bans(flagged: DataFrame, table: str, batch_id: int, position: str = "seq") -> None:
+    """Append the batch's first hits per author to the log as version ``batch_id``.
+
+    ``position`` (a bigint column) is what the log records as each author's
+    first hit; later batches only need to know that the author is in the log.
+    """
+    first = first_hits(flagged, order=position, name=FIRST_HIT)
+    ban_table.upsert(flagged.sparkSession, table, first, version=batch_id)
 
 
 def log_path(checkpoint: str) -> str:
@@ -60,13 +65,16 @@ def run_logged_moderation(
     extra: tuple[str, ...] = (),
     trigger: dict | None = None,
     flag: Callable[[DataFrame], DataFrame] | None = None,
+    order: str = "seq",
+    position: str = "seq",
 ) -> StreamingQuery:
     """Moderate a chat stream against its ban log; ``write`` receives each judged batch and its id.
 
     Judged rows carry seq, user_name, hit, verdict, route and ``extra``
     columns. ``write`` must overwrite what it wrote for the same batch id.
-    ``flag`` turns a batch into (seq, user_name, hit, extra...) rows; by
-    default ``text`` is matched against ``terms``.
+    ``flag`` turns a batch into (user_name, ``order``, hit, extra...) rows;
+    by default ``text`` is matched against ``terms``. Rows are ordered by
+    ``order`` within a batch, and ``position`` is recorded in the log.
     """
     table = log_path(checkpoint)
 
@@ -77,9 +85,9 @@ def run_logged_moderation(
         flagged = (flag or default_flag)(batch)
         flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            judged = judge_with_log(flagged, table, batch_id).withColumn("route", route_of("hit"))
+            judged = judge_with_log(flagged, table, batch_id, order).withColumn("route", route_of("hit"))
             write(judged, batch_id)
-            record_bans(flagged, table, batch_id)
+            record_bans(flagged, table, batch_id, position)
         finally:
             flagged.unpersist()
 

@@ -2,11 +2,11 @@
 
 Every job takes a streaming DataFrame (from a topic, or from files landing in a
 folder), an output folder and a checkpoint folder, and returns the started
-``StreamingQuery``. Checkpoints hold source offsets and ban state. Chat and
-raw-line streams keep bans in a ban log inside the checkpoint folder and judge
-each micro-batch on the JVM (``streaming.ban_log``); topic streams and
-versioned term lists keep one flag per banned key in the state store
-(``streaming.state``). File sinks commit each micro-batch exactly once, and
+``StreamingQuery``. Checkpoints hold source offsets and ban state. Chat,
+raw-line and topic streams keep bans in a ban log inside the checkpoint folder
+and judge each micro-batch on the JVM (``streaming.ban_log``); versioned term
+lists, keyed by author and version, keep one flag per banned key in the state
+store (``streaming.state``), as does the ``moderate_stream`` form. File sinks commit each micro-batch exactly once, and
 ``foreachBatch`` sinks write each batch to a folder named by its id with
 overwrite, so a replayed batch rewrites the same rows. Long-running queries trigger every second, which is also how
 often progress and state are checkpointed; tests drain a folder with
@@ -243,10 +243,14 @@ def run_file_moderation(
 
 
 def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
+    """Valid records as (partition, offset, arrival struct, broker time in microseconds, date, user, text, hit)."""
     p = records.withColumn("p", checked_payload("value"))
     valid = p.where(F.col("p.reason").isNull())
     return valid.select(
-        *ARRIVAL_ORDER,
+        "partition",
+        "offset",
+        F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_arrival"),
+        F.unix_micros("timestamp").alias("_position"),
         F.col("p.date").alias("date_text"),
         F.col("p.user").alias("user_name"),
         F.col("p.text").alias("text"),
@@ -256,16 +260,33 @@ def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
 def run_topic_moderation(
     records: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Decode topic records, judge valid ones with bans kept across batches, print transcript lines."""
-    judged = judge_stream(_valid_topic_rows(records, terms), order_cols=ARRIVAL_ORDER, carry=("date_text", "text"))
-    out_df = judged.select(
-        "partition",
-        "offset",
-        "user_name",
-        "verdict",
-        transcript_line("verdict", "date_text", "user_name", "text").alias("line"),
+    """Decode topic records, judge valid ones with bans kept across batches, print transcript lines.
+
+    Each batch writes ``out/batch_id=<id>`` with partition, offset, user_name,
+    verdict and line. Within a batch records are ordered by (timestamp,
+    partition, offset); the ban log records each first hit's broker time.
+    """
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        rows = judged.select(
+            "partition",
+            "offset",
+            "user_name",
+            "verdict",
+            transcript_line("verdict", "date_text", "user_name", "text").alias("line"),
+        )
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_logged_moderation(
+        records,
+        terms,
+        checkpoint,
+        write,
+        trigger=trigger,
+        flag=lambda batch: _valid_topic_rows(batch, terms),
+        order="_arrival",
+        position="_position",
     )
-    return _to_parquet(out_df, out, checkpoint, trigger)
 
 
 def run_quarantine(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
