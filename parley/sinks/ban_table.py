@@ -81,17 +81,29 @@ def compact(spark: SparkSession, table: str) -> int | None:
     return top
 
 
-def upsert(spark: SparkSession, table: str, new_bans: DataFrame, version: int | None = None) -> int:
+_UNREAD = object()
+
+
+def upsert(
+    spark: SparkSession,
+    table: str,
+    new_bans: DataFrame,
+    version: int | None = None,
+    prior: DataFrame | None = _UNREAD,
+) -> int:
     """Merge new bans into the table as a new version; returns the version written.
 
     With ``version`` given (a stream's batch id), the merge compares against
     versions older than it, so a replayed batch writes the same rows again.
+    ``prior`` may pass in ``read_bans(spark, table, before=version)`` when the
+    caller has already read it.
     """
     if version is None:
         top = latest_version_number(spark, table)
         version = 0 if top is None else top + 1
     new = new_bans.select("user_name", F.col(FIRST_HIT).alias("_new"))
-    prior = read_bans(spark, table, before=version)
+    if prior is _UNREAD:
+        prior = read_bans(spark, table, before=version)
     if prior is None:
         changed = new
     else:

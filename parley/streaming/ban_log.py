@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions.terms import contains_any
-from parley.operators.bans import FIRST_HIT, attach_first_hit, first_hits, judge
+from parley.operators.bans import FIRST_HIT, attach_first_hit, first_hits, verdict_of
 from parley.operators.matching import route_of
 from parley.schema import VERDICT_USER_BANNED
 from parley.sinks import ban_table
@@ -31,10 +31,17 @@ from parley.sinks import ban_table
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
-def judge_with_log(flagged: DataFrame, table: str, batch_id: int, order: str = "seq") -> DataFrame:
-    """Verdicts for one batch of (user_name, ``order``, hit, ...) given the bans logged before it."""
-    local = judge(flagged, order=order)
-    prior = ban_table.read_bans(flagged.sparkSession, table, before=batch_id)
+def judge_with_log(
+    flagged: DataFrame, prior: DataFrame | None, firsts: DataFrame, order: str = "seq"
+) -> DataFrame:
+    """Verdicts for one batch of (user_name, ``order``, hit, ...).
+
+    ``firsts`` holds each author's first hit in the batch (``_first``) and
+    ``prior`` the bans logged before the batch; authors in ``prior`` are
+    ``user_banned`` throughout.
+    """
+    local = attach_first_hit(flagged, firsts, name="_first").withColumn("verdict", verdict_of(order, "_first"))
+    local = local.drop("_first")
     if prior is None:
         return local
     marked = attach_first_hit(local, prior.withColumnRenamed(FIRST_HIT, "_prior"), name="_prior")
@@ -42,16 +49,6 @@ def judge_with_log(flagged: DataFrame, table: str, batch_id: int, order: str = "
     return marked.withColumn("verdict", verdict).drop("_prior")
 
 
-def record_bans(flagged: DataFrame, table: str, batch_id: int, position: str = "seq") -> None:
-    """Append the batch's first hits per author to the log as version ``batch_id``.
-
-    ``position`` (a bigint column) is what the log records as each author's
-    first hit; later batches only need to know that the author is in the log.
-    """
-    first = first_hits(flagged, order=position, name=FIRST_HIT)
-    ban_table.upsert(flagged.sparkSession, table, first, version=batch_id)
-
-
 def log_path(checkpoint: str) -> str:
     """The ban log of a query lives in its checkpoint folder, so it moves with the offsets."""
     return f"{checkpoint.rstrip('/')}/ban_log"
@@ -82,13 +79,21 @@ def run_logged_moderation(
         return batch.select("seq", "user_name", contains_any("text", terms).alias("hit"), *extra)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         flagged = (flag or default_flag)(batch)
         flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        firsts = first_hits(flagged, order=order, name="_first").persist()
         try:
-            judged = judge_with_log(flagged, table, batch_id, order).withColumn("route", route_of("hit"))
+            prior = ban_table.read_bans(spark, table, before=batch_id)
+            judged = judge_with_log(flagged, prior, firsts, order).withColumn("route", route_of("hit"))
             write(judged, batch_id)
-            record_bans(flagged, table, batch_id, position)
+            if position == order:
+                new = firsts.withColumnRenamed("_first", FIRST_HIT)
+            else:
+                new = first_hits(flagged, order=position, name=FIRST_HIT)
+            ban_table.upsert(spark, table, new, version=batch_id, prior=prior)
         finally:
+            firsts.unpersist()
             flagged.unpersist()
 
     writer = chat.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
