@@ -52,13 +52,23 @@ def _newest_base(spark: SparkSession, table: str, before: int | None) -> int | N
 
 
 def read_bans(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The ban table: each author's least first_hit_seq (over versions older than ``before``)."""
+    """The ban table: each author's least first_hit_seq (over versions older than ``before``).
+
+    With a base and ``before`` given, only the base and the versions after it
+    are read, by name, so the cost does not grow with the log's history.
+    """
+    covered = _newest_base(spark, table, before)
+    if covered is not None and before is not None:
+        recent = _read_versions(spark, table, covered + 1, before)
+        if recent is not None:
+            base = spark.read.parquet(f"{_bases_path(table)}/covered={covered}").select("user_name", FIRST_HIT)
+            rows = base if recent is True else base.unionByName(recent)
+            return rows.groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
     stored = read_if_present(spark, table)
     if stored is None:
         return None
     if before is not None:
         stored = stored.where(F.col("version") < before)
-    covered = _newest_base(spark, table, before)
     rows = stored.select("user_name", FIRST_HIT)
     if covered is not None:
         base = spark.read.parquet(f"{_bases_path(table)}/covered={covered}").select("user_name", FIRST_HIT)
@@ -66,17 +76,32 @@ def read_bans(spark: SparkSession, table: str, before: int | None = None) -> Dat
     return rows.groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
 
 
-def compact(spark: SparkSession, table: str) -> int | None:
-    """Fold every version up to the newest into a base; returns the version it covers.
+def _read_versions(spark: SparkSession, table: str, first: int, stop: int):
+    """Versions ``first`` to ``stop - 1`` read by name; True when there are none, None when one is missing."""
+    if first >= stop:
+        return True
+    paths = [f"{table}/version={v}" for v in range(first, stop)]
+    try:
+        return spark.read.option("basePath", table).parquet(*paths).select("user_name", FIRST_HIT)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def compact(spark: SparkSession, table: str, through: int | None = None) -> int | None:
+    """Fold every version up to ``through`` (default: the newest) into a base; returns it.
 
     Later reads use the base plus the versions after it. The base folder only
     becomes visible once its write has committed, so a failed compaction
-    leaves reads as they were.
+    leaves reads as they were, and compacting again rewrites the same base.
     """
-    top = latest_version_number(spark, table)
+    top = through if through is not None else latest_version_number(spark, table)
     if top is None:
         return None
     current = read_bans(spark, table, before=top + 1)
+    if current is None:
+        return None
     current.write.mode("overwrite").parquet(f"{_bases_path(table)}/covered={top}")
     return top
 

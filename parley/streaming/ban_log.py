@@ -29,6 +29,9 @@ from parley.schema import VERDICT_USER_BANNED
 from parley.sinks import ban_table
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
+# The log is folded into a base every this many batches, so each batch reads a
+# base and at most this many recent versions.
+COMPACT_EVERY = 100
 
 
 def judge_with_log(
@@ -92,6 +95,8 @@ def run_logged_moderation(
             else:
                 new = first_hits(flagged, order=position, name=FIRST_HIT)
             ban_table.upsert(spark, table, new, version=batch_id, prior=prior)
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                ban_table.compact(spark, table, through=batch_id)
         finally:
             firsts.unpersist()
             flagged.unpersist()

@@ -173,3 +173,17 @@ def test_state_store_form_equals_batch(spark, scratch):
     drain(spark, scratch, start)
     got = {r.seq: r.verdict for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == expected_verdicts()
+
+
+def test_ban_log_compacts_while_streaming(spark, scratch, monkeypatch):
+    from parley.sinks import ban_table
+    from parley.streaming import ban_log
+
+    monkeypatch.setattr(ban_log, "COMPACT_EVERY", 2)
+    drain(spark, scratch, lambda s: jobs.run_moderation(s, TERMS, f"{scratch}/out", f"{scratch}/ck", ONCE))
+    got = {r.seq: r.verdict for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == expected_verdicts()
+    log = ban_log.log_path(f"{scratch}/ck")
+    assert spark.read.parquet(log + ".base").count() > 0
+    bans = {r.user_name: r.first_hit_seq for r in ban_table.read_bans(spark, log, before=3).collect()}
+    assert bans == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
