@@ -35,19 +35,21 @@ COMPACT_EVERY = 100
 
 
 def judge_with_log(
-    flagged: DataFrame, prior: DataFrame | None, firsts: DataFrame, order: str = "seq"
+    flagged: DataFrame, prior: DataFrame | None, firsts: DataFrame, order: str = "seq", key: str = "user_name"
 ) -> DataFrame:
-    """Verdicts for one batch of (user_name, ``order``, hit, ...).
+    """Verdicts for one batch of (``key``, ``order``, hit, ...).
 
-    ``firsts`` holds each author's first hit in the batch (``_first``) and
-    ``prior`` the bans logged before the batch; authors in ``prior`` are
+    ``firsts`` holds each key's first hit in the batch (``_first``) and
+    ``prior`` the bans logged before the batch; keys in ``prior`` are
     ``user_banned`` throughout.
     """
-    local = attach_first_hit(flagged, firsts, name="_first").withColumn("verdict", verdict_of(order, "_first"))
+    keys = (key,)
+    local = attach_first_hit(flagged, firsts, keys, name="_first").withColumn("verdict", verdict_of(order, "_first"))
     local = local.drop("_first")
     if prior is None:
         return local
-    marked = attach_first_hit(local, prior.withColumnRenamed(FIRST_HIT, "_prior"), name="_prior")
+    logged = prior.select(F.col("user_name").alias(key), F.col(FIRST_HIT).alias("_prior"))
+    marked = attach_first_hit(local, logged, keys, name="_prior")
     verdict = F.when(F.col("_prior").isNotNull(), F.lit(VERDICT_USER_BANNED)).otherwise(F.col("verdict"))
     return marked.withColumn("verdict", verdict).drop("_prior")
 
@@ -67,6 +69,7 @@ def run_logged_moderation(
     flag: Callable[[DataFrame], DataFrame] | None = None,
     order: str = "seq",
     position: str = "seq",
+    key: str = "user_name",
 ) -> StreamingQuery:
     """Moderate a chat stream against its ban log; ``write`` receives each judged batch and its id.
 
@@ -74,7 +77,8 @@ def run_logged_moderation(
     columns. ``write`` must overwrite what it wrote for the same batch id.
     ``flag`` turns a batch into (user_name, ``order``, hit, extra...) rows;
     by default ``text`` is matched against ``terms``. Rows are ordered by
-    ``order`` within a batch, and ``position`` is recorded in the log.
+    ``order`` within a batch, and ``position`` is recorded in the log. Bans
+    are kept per ``key`` (a string column; the author by default).
     """
     table = log_path(checkpoint)
 
@@ -85,15 +89,16 @@ def run_logged_moderation(
         spark = batch.sparkSession
         flagged = (flag or default_flag)(batch)
         flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        firsts = first_hits(flagged, order=order, name="_first").persist()
+        firsts = first_hits(flagged, keys=(key,), order=order, name="_first").persist()
         try:
             prior = ban_table.read_bans(spark, table, before=batch_id)
-            judged = judge_with_log(flagged, prior, firsts, order).withColumn("route", route_of("hit"))
+            judged = judge_with_log(flagged, prior, firsts, order, key).withColumn("route", route_of("hit"))
             write(judged, batch_id)
             if position == order:
-                new = firsts.withColumnRenamed("_first", FIRST_HIT)
+                new = firsts.select(F.col(key).alias("user_name"), F.col("_first").alias(FIRST_HIT))
             else:
-                new = first_hits(flagged, order=position, name=FIRST_HIT)
+                new = first_hits(flagged, keys=(key,), order=position, name=FIRST_HIT)
+                new = new.select(F.col(key).alias("user_name"), FIRST_HIT)
             ban_table.upsert(spark, table, new, version=batch_id, prior=prior)
             if (batch_id + 1) % COMPACT_EVERY == 0:
                 ban_table.compact(spark, table, through=batch_id)

@@ -3,10 +3,10 @@
 Every job takes a streaming DataFrame (from a topic, or from files landing in a
 folder), an output folder and a checkpoint folder, and returns the started
 ``StreamingQuery``. Checkpoints hold source offsets and ban state. Chat,
-raw-line and topic streams keep bans in a ban log inside the checkpoint folder
-and judge each micro-batch on the JVM (``streaming.ban_log``); versioned term
-lists, keyed by author and version, keep one flag per banned key in the state
-store (``streaming.state``), as does the ``moderate_stream`` form. File sinks commit each micro-batch exactly once, and
+raw-line, topic and versioned-list streams keep bans in a ban log inside the
+checkpoint folder and judge each micro-batch on the JVM (``streaming.ban_log``);
+the ``moderate_stream`` form keeps one flag per banned author in the state
+store instead (``streaming.state``). File sinks commit each micro-batch exactly once, and
 ``foreachBatch`` sinks write each batch to a folder named by its id with
 overwrite, so a replayed batch rewrites the same rows. Long-running queries trigger every second, which is also how
 often progress and state are checkpointed; tests drain a folder with
@@ -197,19 +197,29 @@ def verdict_totals(spark, out: str) -> DataFrame:
 def run_term_list_updates(
     chat: DataFrame, versions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Moderate under versioned term lists; bans are keyed by (author, version)."""
+    """Moderate under versioned term lists; bans are kept per (author, version).
+
+    The ban log's key is the JSON of author and version, so a ban ends when
+    the version changes. Each batch writes ``out/batch_id=<id>`` with seq,
+    version and verdict.
+    """
     inline = collect_versions(versions)
     if inline is None:
         raise ValueError("term-list versions too large to compile into a streaming plan")
-    tagged = chat.withColumn("version", version_of(F.col("seq"), inline))
-    flagged = tagged.select(
-        "seq", "user_name", "version", versioned_hit(F.col("version"), F.col("text"), inline).alias("hit")
-    )
-    judged = judge_stream(flagged, keys=("user_name", "version"))
-    return _to_parquet(judged.select("seq", "version", "verdict"), out, checkpoint, trigger)
 
+    def flag(batch: DataFrame) -> DataFrame:
+        tagged = batch.withColumn("version", version_of(F.col("seq"), inline))
+        return tagged.select(
+            "seq",
+            F.to_json(F.struct("user_name", "version")).alias("ban_key"),
+            "version",
+            versioned_hit(F.col("version"), F.col("text"), inline).alias("hit"),
+        )
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        judged.select("seq", "version", "verdict").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-# --- raw-line streams -----------------------------------------------------------------
+    return run_logged_moderation(chat, [], checkpoint, write, trigger=trigger, flag=flag, key="ban_key")
 
 
 def run_file_moderation(
