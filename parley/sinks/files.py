@@ -69,3 +69,15 @@ def publish(records: DataFrame, servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def publish_stream(records: DataFrame, servers: str, topic: str, checkpoint: str, trigger: dict | None = None):
+    """Continuously send a stream of key/value records to a broker topic (needs the topic connector)."""
+    writer = (
+        records.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()

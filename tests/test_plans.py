@@ -25,3 +25,37 @@ def test_reports_aggregate_map_side(spark, data_dir):
     plan = _plan(chat.banned_users(spark, tables))
     assert "partial_min" in plan and "partial_count" in plan
     assert "PushedFilters" in plan
+
+
+# Jobs whose single-partition step works on bounded summaries: the merge of
+# fixed-size quantile sketches, and the prefix over one row per range bucket.
+BOUNDED_SINGLE_PARTITION = {"approx_author_activity_quantiles", "late_message_report"}
+READ_ONLY_JOBS = {
+    "chat": [
+        "flag_term_hit", "term_semi_join", "term_anti_join", "term_hit_pairs", "term_hit_counts", "banned_users",
+        "banned_user_lookup", "moderate_batch", "first_hit_terms", "replace_term_list", "term_version_impact",
+        "encode_messages_json", "sanitize_latin1", "verdict_counts", "user_moderation_report",
+        "daily_moderation_counts", "approx_distinct_authors", "approx_author_activity_quantiles",
+        "late_message_report", "ban_latency_report",
+    ],
+    "lines": ["scan_chat_lines", "scan_chat_csv", "split_fields", "filter_min_fields", "split_mismatch_report",
+              "file_job_reconciliation"],
+    "topic": ["scan_terms", "scan_terms_normalized", "decode_messages_json", "project_message",
+              "dedupe_retried_records", "moderate_topic_batch"],
+    "runs": ["parse_producer_perf_log", "parse_consumer_perf_log", "mean_runtime_by_size", "job_throughput_by_size",
+             "mean_fetch_rate_by_size", "mean_latency_by_percentile", "ingest_profile"],
+}
+
+
+def test_no_python_no_product_joins(spark, data_dir):
+    import importlib
+
+    tables = os.path.join(data_dir, "sf0.01")
+    for module_name, names in READ_ONLY_JOBS.items():
+        module = importlib.import_module(f"parley.plans.{module_name}")
+        for name in names:
+            plan = _plan(getattr(module, name)(spark, tables))
+            for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+                assert marker not in plan, (name, marker)
+            if name not in BOUNDED_SINGLE_PARTITION:
+                assert "SinglePartition" not in plan, name
