@@ -6,6 +6,7 @@ with one trailing CR removed before any splitting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parley.functions.render import transcript_line
@@ -75,15 +76,24 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/checked").select("line_id", "file_name", "reason")
 
 
-def judge_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
-    """The file job's judgement of kept lines: naive fields, hit, verdict, route, transcript."""
-    kept = line_ops.naive_messages(lines).withColumn("hit", contains_any("text", terms))
-    judged = bans.judge(kept, order="line_id").withColumn("route", route_of("hit"))
+def flag_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
+    """Kept lines of the file job with their naive fields and ``hit``."""
+    return line_ops.naive_messages(lines).withColumn("hit", contains_any("text", terms))
+
+
+def judge_flagged_lines(flagged: DataFrame) -> DataFrame:
+    """Verdict, route and transcript line of flagged kept lines, in line_id order per author."""
+    judged = bans.judge(flagged, order="line_id").withColumn("route", route_of("hit"))
     return judged.withColumn(
         "transcript", transcript_line("verdict", "date_text", "user_name", "text")
     ).select("line_id", "line", "date_text", "user_name", "text", "hit", "verdict", "route", "transcript")
 
 
+def judge_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
+    """The file job's judgement of kept lines: naive fields, hit, verdict, route, transcript."""
+    return judge_flagged_lines(flag_lines(lines, terms))
+
+
 def file_moderation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The file job over the ``chat_lines`` table: split naively, judge, route, print.
 
@@ -103,7 +113,13 @@ def file_moderation_files(spark: SparkSession, chat_path: str, terms_path: str,
 
 
 def _file_job(spark: SparkSession, lines: DataFrame, terms: list[str], out: str) -> DataFrame:
-    judge_lines(lines, terms).write.mode("overwrite").parquet(f"{out}/judged")
+    # The parsed lines feed both the ban table and the verdicts; keeping them
+    # for the one write parses each raw line once.
+    flagged = flag_lines(lines, terms).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judge_flagged_lines(flagged).write.mode("overwrite").parquet(f"{out}/judged")
+    finally:
+        flagged.unpersist()
     table = spark.read.parquet(f"{out}/judged")
     write_routes(table, f"{out}/routes")
     write_ordered_text(table, "line_id", "transcript", f"{out}/transcript")
