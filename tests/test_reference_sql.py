@@ -50,3 +50,43 @@ def test_job_matches_reference_sql(spark, duck, tables, module, name):
     assert sorted((tuple(_norm(x) for x in r) for r in got), key=repr) == sorted(
         (tuple(_norm(x) for x in r) for r in expected), key=repr
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_authors_within_five_percent(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from parley.functions.dates import send_day
+    from parley.operators import bans
+    from parley.sources.tables import load_terms, read_chat
+
+    tables = os.path.join(data_dir, folder)
+    judged = bans.moderate(read_chat(spark, tables).select("seq", "user_name", "text", "date_text"), load_terms(spark, tables))
+    blocked = F.col("verdict").isin("banned_word", "user_banned")
+    exact = judged.withColumn("day", send_day("date_text")).groupBy("day").agg(
+        F.countDistinct("user_name").alias("a"), F.countDistinct(F.when(blocked, F.col("user_name"))).alias("b")
+    )
+    estimates = {r.day: (r.authors, r.blocked_authors) for r in chat.approx_distinct_authors(spark, tables).collect()}
+    rows = exact.collect()
+    assert len(rows) == len(estimates)
+    for r in rows:
+        authors, blocked_authors = estimates[r.day]
+        assert abs(authors - r.a) <= 0.05 * r.a
+        assert abs(blocked_authors - r.b) <= 0.05 * r.b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_activity_quantiles_within_one_percent_of_ranks(spark, data_dir, folder):
+    import math
+
+    tables = os.path.join(data_dir, folder)
+    chat_rows = spark.read.parquet(os.path.join(tables, "chat_messages.parquet"))
+    counts = sorted(r["count"] for r in chat_rows.groupBy("user_name").count().collect())
+    n = len(counts)
+    got = {r.q: r for r in chat.approx_author_activity_quantiles(spark, tables).collect()}
+    assert set(got) == {0.5, 0.9, 0.99, 0.999}
+    for q, r in got.items():
+        target = math.ceil(q * n)
+        allowed = {counts[k - 1] for k in range(1, n + 1) if abs(k - target) <= 0.01 * n}
+        assert r.messages in allowed
+        assert r.max_messages == counts[-1]
