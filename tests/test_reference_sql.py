@@ -90,3 +90,37 @@ def test_activity_quantiles_within_one_percent_of_ranks(spark, data_dir, folder)
         allowed = {counts[k - 1] for k in range(1, n + 1) if abs(k - target) <= 0.01 * n}
         assert r.messages in allowed
         assert r.max_messages == counts[-1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_message_report_brute_force(spark, data_dir, folder):
+    import datetime as dt
+    import re
+
+    pattern = re.compile(
+        r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+        r"([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) (PST|PDT) ([0-9]{4})\Z"
+    )
+
+    def parse(text):
+        m = pattern.match(text or "")
+        if not m:
+            return None
+        try:
+            local = dt.datetime.strptime(f"{m[6]} {m[2]} {m[3]} {m[4]}", "%Y %b %d %H:%M:%S")
+        except ValueError:
+            return None
+        return local + dt.timedelta(hours=8 if m[5] == "PST" else 7)
+
+    tables = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(os.path.join(tables, "chat_messages.parquet")).select("seq", "date_text").collect()
+    latest, expected = None, {}
+    for r in sorted(rows, key=lambda r: r.seq):
+        t = parse(r.date_text)
+        if t is None:
+            continue
+        if latest is not None and t < latest:
+            expected[r.seq] = (t, int((latest - t).total_seconds()))
+        latest = t if latest is None or t > latest else latest
+    got = {r.seq: (r.sent_at, r.lag_seconds) for r in chat.late_message_report(spark, tables).collect()}
+    assert got == expected
