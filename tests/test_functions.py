@@ -115,6 +115,7 @@ def test_payload_parsing(spark):
         b'{"user": "a"}',
         b'{"text": "x"} trailing',
         b'{"text": "\xff cut"}',
+        b"{'text': 'single quotes are not JSON'}",
         None,
     ]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "i int, value binary")

@@ -50,3 +50,25 @@ def test_versioned_lists_match_model(spark, rows, first, second, cut):
         for s, (verdict, _) in model.judge(part, terms).items():
             expected[s] = (v, verdict)
     assert got == expected
+
+
+# invented raw lines built from quotes, commas and a few characters
+LINES = st.lists(st.sampled_from(['"', ",", "a", "b", " ", "é", '""']), max_size=30).map("".join)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINES, min_size=1, max_size=40))
+def test_quote_aware_split_matches_model(spark, lines):
+    from parley.operators import lines as line_ops
+
+    data = [(i, "f", s.encode("utf-8")) for i, s in enumerate(lines)]
+    df = spark.createDataFrame(data, "line_id long, file_name string, line binary")
+    reasons = {r.line_id: r.reason for r in line_ops.quarantine_lines(df).collect()}
+    parsed = {r.seq: tuple(r)[3:] for r in line_ops.scan_chat_csv(df).collect()}
+    naive = {r.line_id: r.n_fields for r in line_ops.split_fields(df).collect()}
+    for i, line in enumerate(lines):
+        assert reasons[i] == model.line_reason(line)
+        assert naive[i] == len(model.naive_fields(line))
+        if reasons[i] is None:
+            fields = [model.unquote(f) for f in model.csv_fields(line)[:6]]
+            assert parsed[i] == tuple(fields[2:6])
