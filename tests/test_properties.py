@@ -1,5 +1,8 @@
-"""Property tests: moderation equals the sequential model on random chats,
-whatever the partitioning, and the outputs add up."""
+"""Property tests against the sequential model: moderation on random chats
+whatever the partitioning, versioned lists, quote-aware splitting of random
+lines, and payload checks of generated JSON."""
+
+import json
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -72,3 +75,35 @@ def test_quote_aware_split_matches_model(spark, lines):
         if reasons[i] is None:
             fields = [model.unquote(f) for f in model.csv_fields(line)[:6]]
             assert parsed[i] == tuple(fields[2:6])
+
+
+# invented payloads: objects with the message keys and extras, some values of other types
+VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.text(max_size=8),
+    st.lists(st.integers(0, 9), max_size=2), st.dictionaries(st.sampled_from(["x", "y"]), st.integers(0, 9), max_size=2),
+)
+OBJECTS = st.dictionaries(st.sampled_from(["target", "id", "date", "flag", "user", "text", "extra"]), VALUES, max_size=7)
+PAYLOADS = st.one_of(
+    OBJECTS.map(lambda o: json.dumps(o, ensure_ascii=False).encode("utf-8")),
+    OBJECTS.map(lambda o: json.dumps(o).encode("utf-8")),
+    st.tuples(OBJECTS, st.integers(1, 30)).map(lambda t: json.dumps(t[0]).encode("utf-8")[: t[1]]),
+    st.sampled_from([b"", b"ping", b"[1, 2]", b"null", b"42", b'"text"']),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(PAYLOADS, min_size=1, max_size=30))
+def test_payload_checks_match_json(spark, values):
+    from parley.functions.payload import checked_payload
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    rows = {r.i: r.p for r in df.select("i", checked_payload("value").alias("p")).collect()}
+    for i, raw in enumerate(values):
+        ok, fields = model.parse_payload(raw)
+        p = rows[i]
+        assert p.is_object == ok, raw
+        assert p.reason == model.payload_reason(raw), raw
+        if ok:
+            assert [p.target, p.id, p.date, p.flag, p.user, p.text] == [
+                fields[k] for k in ("target", "id", "date", "flag", "user", "text")
+            ], raw
