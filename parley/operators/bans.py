@@ -127,16 +127,3 @@ def first_hit_terms(messages: DataFrame, terms: list[str]) -> DataFrame:
         F.col("r.text").alias("text"),
         matching_terms("r.text", terms).alias("terms"),
     )
-
-
-def merge_bans(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Union two ban tables, keeping each author's earliest first hit.
-
-    ``min`` is idempotent, so merging the same slice twice changes nothing.
-    """
-    return (
-        stored.select("user_name", FIRST_HIT)
-        .unionByName(new.select("user_name", FIRST_HIT))
-        .groupBy("user_name")
-        .agg(F.min(FIRST_HIT).alias(FIRST_HIT))
-    )

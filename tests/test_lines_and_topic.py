@@ -190,3 +190,17 @@ def test_verbatim_terms(spark, tables, terms):
     assert collect_terms(scan_terms(spark.read.parquet(f"{tables}/ban_terms.parquet"))) == raw
     normalized = {r.term for r in topic_plans.scan_terms_normalized(spark, tables).collect()}
     assert normalized == set(model.normalized_terms(raw))
+
+
+def test_accepted_and_banned_line_filters(spark, tables, raw_lines, terms):
+    from parley.operators.matching import filter_accepted, filter_banned
+    from parley.plans.lines import judge_lines
+
+    norm, _ = terms
+    judged = judge_lines(spark.read.parquet(f"{tables}/chat_lines.parquet"), norm)
+    accepted = {r.line for r in filter_accepted(judged).collect()}
+    banned = {r.line for r in filter_banned(judged).collect()}
+    kept = [model.decode_line(raw) for _, _, raw in raw_lines if len(model.naive_fields(model.decode_line(raw))) >= 6]
+    assert accepted | banned == set(kept)
+    assert all(model.hit(model.naive_fields(line)[5], norm) for line in banned)
+    assert not any(model.hit(model.naive_fields(line)[5], norm) for line in accepted)
