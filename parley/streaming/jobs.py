@@ -189,6 +189,57 @@ def run_verdict_counts(
     return run_logged_moderation(chat, terms, checkpoint, count, trigger=trigger)
 
 
+# How many of the most active authors the hot-author report adds up.
+HOT_AUTHORS = 10
+
+
+def run_hot_author_share(
+    chat: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, top: int = HOT_AUTHORS
+) -> StreamingQuery:
+    """Per micro-batch: how much of it the most active authors wrote.
+
+    Writes batch_id, min_seq, max_seq, n_messages, n_authors (null is one
+    author), top_author_share (the busiest author's share of the batch) and
+    top_share (the ``top`` busiest authors' share). Counting is one
+    map-side-combined aggregation; only the ``top`` largest counts are ranked,
+    and only two summary rows reach the driver.
+    """
+    schema = (
+        "batch_id bigint, min_seq bigint, max_seq bigint, n_messages bigint, n_authors bigint, "
+        "top_author_share double, top_share double"
+    )
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        per_author = batch.groupBy("user_name").agg(
+            F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
+        ).persist()
+        try:
+            t = per_author.agg(
+                F.sum("n").alias("n_messages"),
+                F.count(F.lit(1)).alias("n_authors"),
+                F.max("n").alias("top_n"),
+                F.min("lo").alias("min_seq"),
+                F.max("hi").alias("max_seq"),
+            ).first()
+            top_sum = per_author.orderBy(F.col("n").desc()).limit(top).agg(F.sum("n")).first()[0]
+        finally:
+            per_author.unpersist()
+        total = t["n_messages"] or 0
+        row = (
+            batch_id,
+            t["min_seq"],
+            t["max_seq"],
+            total,
+            t["n_authors"],
+            (t["top_n"] / total) if total else None,
+            (top_sum / total) if total else None,
+        )
+        spark.createDataFrame([row], schema).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _foreach_batch(chat, report, checkpoint, trigger)
+
+
 def verdict_totals(spark, out: str) -> DataFrame:
     """verdict, n_messages summed over all stored batches."""
     return spark.read.parquet(out).groupBy("verdict").agg(F.sum("n_messages").cast("bigint").alias("n_messages"))

@@ -187,3 +187,14 @@ def test_ban_log_compacts_while_streaming(spark, scratch, monkeypatch):
     assert spark.read.parquet(log + ".base").count() > 0
     bans = {r.user_name: r.first_hit_seq for r in ban_table.read_bans(spark, log, before=3).collect()}
     assert bans == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
+
+
+def test_hot_author_share_per_batch(spark, scratch):
+    drain(spark, scratch, lambda s: jobs.run_hot_author_share(s, f"{scratch}/out", f"{scratch}/ck", ONCE, top=2))
+    got = {r.batch_id: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    # cuts: seq 0-1 (ana, bo), 2-6 (bo, bo, cy, cy, di), 7-10 (di, null, null, ana)
+    assert [(got[b].min_seq, got[b].max_seq, got[b].n_messages, got[b].n_authors) for b in range(3)] == [
+        (0, 1, 2, 2), (2, 6, 5, 3), (7, 10, 4, 3)
+    ]
+    assert got[1].top_author_share == 0.4 and got[1].top_share == 0.8
+    assert got[2].top_author_share == 0.5 and got[2].top_share == 0.75
