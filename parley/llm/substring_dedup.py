@@ -101,11 +101,12 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_removed, text): each document without the words that repeat an earlier one.
 
     The words left are joined by single spaces. What repeats is judged on the documents
-    as given. Null texts have no words. Rows with the same doc_id count as one
-    document's texts, and a null doc_id neither loses words nor takes them from others.
+    as given. Null texts have no words. Ids must be unique; rows without one are left out.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    both = documents.select("doc_id", "text").join(repeated_words(documents), "doc_id", "left")
+    # the same selection as in repeated_words, so that Spark shuffles the texts once for both
+    documents = documents.select("doc_id", "text").where("doc_id is not null")
+    both = documents.join(repeated_words(documents), "doc_id", "left")
 
     def cut(batches):
         for batch in batches:
