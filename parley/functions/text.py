@@ -12,10 +12,10 @@ from pyspark.sql import Column, functions as F
 # U+0000 to U+0020 (space, tab, line breaks and other control characters).
 _EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
-# One CSV field under "commas outside double quotes separate fields": a run of
-# quoted chunks and unquoted characters. Possessive quantifiers keep the regex
+# One CSV field under "commas outside double quotes separate fields", behind its
+# comma: a run of quoted chunks and unquoted characters. Possessive quantifiers keep the regex
 # engine from recursing per character on very long texts.
-CSV_FIELD_PATTERN = r'(?:^|,)((?:"[^"]*+"|[^,"]++)*+)'
+CSV_FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
 
 
 def _col(c) -> Column:
@@ -89,9 +89,11 @@ def quotes_balanced(line) -> Column:
 def csv_fields(line) -> Column:
     """Raw fields of a line, split at commas outside double quotes.
 
-    Only meaningful when ``quotes_balanced(line)``; each field keeps its quotes.
+    Only meaningful when ``quotes_balanced(line)``; each field keeps its quotes. A
+    comma is put before the line so that the first field is found like all others,
+    even when it is empty.
     """
-    return F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote(raw_field) -> Column:

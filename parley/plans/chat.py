@@ -15,7 +15,7 @@ from parley.operators import bans, matching, ordering, payloads, reports, versio
 from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, SENT_AT_EXPR, with_ctes
 from parley.session import new_run_dir
 from parley.sinks import ban_table
-from parley.sinks.files import read_topic_files, write_ndjson, write_ordered_text, write_topic_files
+from parley.sinks.files import read_written, read_topic_files, write_ndjson, write_ordered_text, write_topic_files
 from parley.sources.tables import load_terms, read_chat, read_term_versions
 
 
@@ -227,8 +227,9 @@ def route_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     chat, terms = _chat_and_terms(spark, tables_dir)
     out = f"{out_dir or new_run_dir(spark, 'route_messages')}/routes"
     routed = matching.flag_term_hit(chat, terms).withColumn("route", matching.route_of("hit"))
-    routed.drop("hit", "accepted").write.mode("overwrite").partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select("seq", F.col("route").cast("string").alias("route"))
+    routed = routed.drop("hit", "accepted")
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    return read_written(spark, out, routed).select("seq", F.col("route").cast("string").alias("route"))
 
 
 ROUTE_MESSAGES_SQL = with_ctes(

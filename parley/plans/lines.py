@@ -15,7 +15,7 @@ from parley.functions.text import decode_line, naive_fields
 from parley.operators import bans, lines as line_ops
 from parley.operators.matching import route_of
 from parley.session import new_run_dir
-from parley.sinks.files import guard_not_input, write_ordered_text, write_routes
+from parley.sinks.files import guard_not_input, read_written, write_ordered_text, write_routes
 from parley.sources.files import read_lines_numbered
 from parley.sources.tables import load_terms, load_terms_file, read_lines
 
@@ -45,11 +45,13 @@ def split_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.split_mismatch_report(read_lines(spark, tables_dir), load_terms(spark, tables_dir))
 
 
-def _write_checked(checked: DataFrame, out: str) -> None:
-    """One pass writes loaded messages and rejected lines, as ``status=loaded`` and ``status=rejected``."""
+def _write_checked(checked: DataFrame, out: str) -> DataFrame:
+    """One pass writes loaded messages and rejected lines, as ``status=loaded`` and ``status=rejected``; returns both."""
     status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     rows = checked.select("line_id", "file_name", "line", "reason", *line_ops.message_columns())
-    rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    rows = rows.withColumn("status", status)
+    rows.write.mode("overwrite").partitionBy("status").parquet(out)
+    return read_written(checked.sparkSession, out, rows)
 
 
 def load_chat_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +64,7 @@ def load_chat_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or new_run_dir(spark, "load_chat_table")
     checked = line_ops.quarantine_lines(read_lines(spark, tables_dir))
-    _write_checked(checked, f"{out}/checked")
-    loaded = spark.read.parquet(f"{out}/checked/status=loaded")
+    loaded = _write_checked(checked, f"{out}/checked").where("status = 'loaded'")
     messages = loaded.select("seq", "target", "msg_id", "date_text", "flag", "user_name", "text")
     return messages
 
@@ -72,8 +73,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     """line_id, file_name, reason for every line; writes loaded and rejected lines."""
     out = out_dir or new_run_dir(spark, "quarantine_bad_lines")
     checked = line_ops.quarantine_lines(read_lines(spark, tables_dir))
-    _write_checked(checked, f"{out}/checked")
-    return spark.read.parquet(f"{out}/checked").select("line_id", "file_name", "reason")
+    return _write_checked(checked, f"{out}/checked").select("line_id", "file_name", "reason")
 
 
 def flag_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
@@ -107,7 +107,7 @@ def file_moderation_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def file_moderation_files(spark: SparkSession, chat_path: str, terms_path: str, out_dir: str) -> DataFrame:
     """The file job over CSV files and a term file with one term per line."""
-    guard_not_input(out_dir, chat_path, terms_path)
+    guard_not_input(spark, [f"{out_dir}/{part}" for part in ("judged", "routes", "transcript")], chat_path, terms_path)
     lines = read_lines_numbered(spark, chat_path)
     return _file_job(spark, lines, load_terms_file(spark, terms_path), out_dir)
 
@@ -155,7 +155,7 @@ def repair_utf8(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def repair_utf8_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Rewrite text files as valid UTF-8 with one trailing CR per line removed, into ``dst``."""
-    guard_not_input(dst, src)
+    guard_not_input(spark, [f"{dst}/table", f"{dst}/corpus"], src)
     repaired = read_lines_numbered(spark, src).select(
         "line_id", "file_name", decode_line("line").alias("line_text")
     )

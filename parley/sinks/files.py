@@ -1,7 +1,7 @@
 """Writers: routed line files, ordered text, newline-delimited JSON, topics.
 
-Outputs are folders of part files. Every writer refuses to write over a path
-it reads from, and none removes anything it did not create.
+Outputs are folders of part files, which a later run of the same job replaces. Jobs
+that take both an input and an output path call ``guard_not_input`` first.
 """
 
 from __future__ import annotations
@@ -9,15 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def _same_path(a: str, b: str) -> bool:
-    return a.rstrip("/") == b.rstrip("/")
+def _resolved(spark: SparkSession, path: str) -> list[str]:
+    """Full paths that a path or pattern names, in one spelling; links are followed on local disks."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.globStatus(path) or []] or [files.makeQualified(path)]
+    uris = [p.toUri().normalize() for p in found]
+    return [f"file:{jvm.java.io.File(u.getPath()).getCanonicalPath()}" if u.getScheme() == "file" else u.toString().rstrip("/") for u in uris]
 
 
-def guard_not_input(out_path: str, *inputs: str) -> None:
-    """Refuse to write over an input."""
-    for src in inputs:
-        if src and _same_path(out_path, src):
-            raise ValueError(f"refusing to write over input {src}")
+def guard_not_input(spark: SparkSession, outputs: list[str], *inputs: str) -> None:
+    """Refuse outputs that equal, contain or lie inside an input."""
+    for out in (full for path in outputs for full in _resolved(spark, path)):
+        for src in (full for path in inputs for full in _resolved(spark, path)):
+            if f"{out}/".startswith(f"{src}/") or f"{src}/".startswith(f"{out}/"):
+                raise ValueError(f"refusing to write {out}: it overlaps the input {src}")
+
+
+def read_written(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """Read a folder of Parquet back with the columns written, even if it holds no file because there was no row."""
+    return spark.read.schema(written.schema).parquet(path)
 
 
 def write_routes(tagged: DataFrame, path: str, line_col: str = "line", route_col: str = "route") -> None:
