@@ -1,10 +1,11 @@
 """Groups of documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
-Two sets that similar share one of their rarest shingles: in any fixed order of all
-shingles, the first quarter (and one) of each set has one in common. Documents that
-share such a shingle form a tile. Inside a tile, sizes outside the band that the
-threshold allows are left out, a bitmap of hashed shingles bounds the overlap of two
-sets from above, and only then are their sorted shingles compared exactly.
+Two sets that similar share some of their rarest shingles: in any fixed order of all
+shingles, the first quarter (and three) of each set has three in common. Documents that
+share such a shingle form a tile. Pairs meet in too few tiles by chance, sizes outside the band that the
+threshold allows are left out, a bitmap of hashed shingles, as wide as its size band
+needs, bounds the overlap of two sets from above, and only then are their sorted
+shingles compared exactly.
 
 All pairs of a tile are not compared, since thousands of copies may share one. First
 each set meets a few pivots of its tiles, which joins nearly all copies into
@@ -14,6 +15,8 @@ A pair inside one component can add nothing, so no link between components is lo
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +29,10 @@ SHINGLE_WORDS = 5
 #: Counters of the sketch that orders shingles by frequency. Any order is right; a good one keeps tiles small.
 COUNTERS = 1 << 16
 PIVOTS = 3
-BITMAP_WORDS = 16
+#: Tiles that two similar sets share at least, if they overlap in so many shingles at all.
+COMMON_TILES = 3
+#: Sets whose ids are sent to all tasks to pick their texts; beyond that the texts are shuffled instead.
+BROADCAST_SETS = 1_000_000
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -59,20 +65,33 @@ def _set_ids(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarr
     return sizes, W.mix(total[ends] - total[ends - sizes]).view(np.int64)
 
 
+def _bitmaps(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """For each row a bitmap of at least 64 bits and one bit a shingle, its width a power of two.
+
+    A bit is set if an odd number of shingles fall on it, so two bitmaps differ in no
+    more bits than their sets do in shingles.
+    """
+    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    start = np.cumsum(width) - width
+    bit = start[rows] + (hashes & (width[rows] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=int(width.sum())) & 1).astype(np.uint8)
+    words = np.packbits(odd, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(start, width.sum()) // 64, pa.int32()), pa.array(words))
+
+
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """(doc_id, size, set_id) of every document; set_id is null for one without words."""
+    """(doc_id, size, set_id, bitmap) of every document; set_id is null for one without words."""
     def describe(batches):
         for batch in batches:
-            sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for _, data, offsets in W.text_slices(batch["text"]):
-                size, number = _set_ids(*W.shingles(W.hash_words(data, offsets, W.SPACED), SHINGLE_WORDS), len(offsets) - 1)
-                sizes.append(size)
-                ids.append(number)
-            size = np.concatenate(sizes)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size), pa.array(np.concatenate(ids), mask=size == 0)], ["doc_id", "size", "set_id"])
+            for first, data, offsets in W.text_slices(batch["text"]):
+                rows, hashes = W.shingles(W.hash_words(data, offsets, W.SPACED), SHINGLE_WORDS)
+                sizes, ids = _set_ids(rows, hashes, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, len(sizes)), pa.array(sizes), pa.array(ids, mask=sizes == 0), _bitmaps(rows, hashes, sizes)],
+                    ["doc_id", "size", "set_id", "bitmap"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, size long, set_id long")
+    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, size long, set_id long, bitmap array<long>")
 
 
 def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -86,7 +105,7 @@ def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 sizes, ids = _set_ids(rows, hashes, len(offsets) - 1)
                 order = np.lexsort((hashes, shared.value[_counter(hashes)], rows))
                 place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
-                first = place < sizes[rows] // 4 + 1
+                first = place < sizes[rows] // 4 + COMMON_TILES
                 at = rows[first]
                 yield pa.RecordBatch.from_pydict({"tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": sizes[at].astype(np.int32)})
 
@@ -96,38 +115,32 @@ def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return rows.where("least < most").select("tile", "set_id", "size").distinct()
 
 
-def _members(documents: DataFrame, sets: DataFrame, tiles: DataFrame) -> DataFrame:
-    """(set_id, size, bitmap, shingles) of every set in a tile, from one document of each."""
-    one = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    one = one.join(tiles.select("set_id").distinct(), "set_id", "left_semi")
-
+def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the given (set_id, doc_id), the sorted hashes as bytes."""
     def describe(batches):
         for batch in batches:
             for first, data, offsets in W.text_slices(batch["text"]):
                 rows, hashes = W.shingles(W.hash_words(data, offsets, W.SPACED), SHINGLE_WORDS)
-                count = len(offsets) - 1
-                sizes = np.bincount(rows, minlength=count)
-                bit = (hashes % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)
-                odd = (np.bincount(rows * 64 * BITMAP_WORDS + bit, minlength=count * 64 * BITMAP_WORDS) & 1).astype(np.uint8)
-                bitmaps = np.packbits(odd, bitorder="little").view(np.int64).reshape(count, BITMAP_WORDS)
-                ends = np.cumsum(sizes)
-                yield pa.RecordBatch.from_arrays([
-                    batch["set_id"].slice(first, count), pa.array(sizes), pa.array(list(bitmaps), pa.list_(pa.int64())),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(ends - sizes, ends, strict=True)], pa.binary()),
-                ], ["set_id", "size", "bitmap", "shingles"])
-
-    texts = documents.select("doc_id", "text").join(one, "doc_id").select("set_id", "text")
-    return texts.mapInArrow(describe, "set_id long, size long, bitmap array<long>, shingles binary")
-
-
-def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
-    side = lambda name, column: members.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col(column).alias(f"{column}_{name}"))
-    pairs = pairs.join(side("a", "bitmap"), "a").join(side("b", "bitmap"), "b")
-    # a bit differs only if an odd number of unshared shingles fall on it
-    apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda done, x: done + x)
-    both = F.col("size_a") + F.col("size_b")
-    pairs = pairs.where((7 * apart <= both) & (4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b"))).select("a", "b")
+                bounds = np.searchsorted(rows, np.arange(len(offsets)))
+                shingles = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["set_id"].slice(first, len(shingles)), pa.array(shingles, pa.binary())], ["set_id", "shingles"])
+
+    wanted = F.broadcast(sets) if sets.count() <= BROADCAST_SETS else sets
+    return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(describe, "set_id long, shingles binary")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough; ``sets`` has one document of each set."""
+    for n in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "size", "bitmap"))), n)
+    pairs = pairs.where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
+    # sizes this near differ by one width at most; the wider bitmap folds in two
+    half = lambda x: F.floor(F.size(x) / 2).cast("int")
+    folded = lambda x: F.zip_with(F.slice(x, F.lit(1), half(x)), F.slice(x, half(x) + 1, half(x)), lambda p, q: p.bitwiseXOR(q))
+    same = lambda x, y: F.when(F.size(x) > F.size(y), folded(x)).otherwise(F.col(x))
+    unequal = F.zip_with(same("bitmap_a", "bitmap_b"), same("bitmap_b", "bitmap_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(unequal, F.lit(0), lambda done, x: done + x)
+    pairs = cut_lineage(pairs.where(7 * apart <= F.col("size_a") + F.col("size_b")).select("a", "b", "doc_id_a", "doc_id_b"))
 
     def compare(batches):
         for batch in batches:
@@ -138,8 +151,18 @@ def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
                 keep.append(100 * common >= 75 * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = pairs.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long")
+    wanted = pairs.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(pairs.select("b", "doc_id_b")).distinct()
+    shingles = cut_lineage(_shingles_of(documents, wanted))
+    for n in "ab":
+        pairs = pairs.join(shingles.select(F.col("set_id").alias(n), F.col("shingles").alias(f"shingles_{n}")), n)
+    return cut_lineage(pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long"))
+
+
+def _meeting(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of rows (x, y, size_x, size_y), one for each shared tile, that may be similar."""
+    pairs = pairs.where("4 * least(size_x, size_y) >= 3 * greatest(size_x, size_y)")
+    pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), (F.col("size_x") + F.col("size_y")).alias("both"))
+    return pairs.groupBy("a", "b", "both").count().where(F.col("count") >= F.least(F.lit(COMMON_TILES), F.ceil(3 * F.col("both") / 7))).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -170,11 +193,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     sets = cut_lineage(shingle_sets(documents))
     tiles = cut_lineage(_tiles(documents, shingle_frequencies(documents)))
-    members = cut_lineage(_members(documents, sets, tiles))
+    one = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "size", "bitmap")).alias("one")).select("set_id", "one.*")
+    one = cut_lineage(one.join(tiles.select("set_id").distinct(), "set_id", "left_semi"))
     turn = F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)))
-    pivot = F.min(F.struct(turn.alias("turn"), F.col("set_id").alias("set_id"))).over(Window.partitionBy("tile"))["set_id"]
-    pairs = tiles.select(F.col("set_id").alias("x"), pivot.alias("y")).where("x != y")
-    links = cut_lineage(_links(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), members))
+    band = F.floor(F.log("size") / math.log(4 / 3))
+    pivot = F.min(F.struct(turn.alias("turn"), "set_id", "size")).over(Window.partitionBy("tile", band))
+    pairs = tiles.select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), pivot.alias("pivot"))
+    pairs = pairs.select("x", "size_x", F.col("pivot.set_id").alias("y"), F.col("pivot.size").alias("size_y")).where("x != y")
+    links = _links(_meeting(pairs), one, documents)
 
     labels = components(links)
     tile = Window.partitionBy("tile")
@@ -190,8 +216,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     for n in "xy":
         side = open_tiles.select("tile", F.col("component").alias(f"component_{n}"), F.col("set_id").alias(n), F.col("size").alias(f"size_{n}"))
         meet = meet.join(side, ["tile", f"component_{n}"])
-    rest = meet.where("4 * least(size_x, size_y) >= 3 * greatest(size_x, size_y)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = cut_lineage(_links(rest, members))
+    more = _links(_meeting(meet), one, documents)
     if more.limit(1).count():
         labels = components(links.union(more))
 
