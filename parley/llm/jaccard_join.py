@@ -8,8 +8,9 @@ needs, bounds the overlap of two sets from above, and only then are their sorted
 shingles compared exactly.
 
 All pairs of a tile are not compared, since thousands of copies may share one. First
-each set meets a few pivots of its tiles, which joins nearly all copies into
-components; then the sets of different components that share a tile meet one another.
+each set meets a few pivots of its tiles, in several rounds with new pivots of other
+components, which joins nearly all copies into components; then the sets of different
+components that share a tile meet one another.
 A pair inside one component can add nothing, so no link between components is lost.
 """
 
@@ -19,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
@@ -29,10 +30,14 @@ SHINGLE_WORDS = 5
 #: Counters of the sketch that orders shingles by frequency. Any order is right; a good one keeps tiles small.
 COUNTERS = 1 << 16
 PIVOTS = 3
+#: Times that sets meet new pivots before those of different components meet one another. More rounds leave fewer pairs; the result is the same.
+ROUNDS = 2
 #: Tiles that two similar sets share at least, if they overlap in so many shingles at all.
 COMMON_TILES = 3
 #: Sets whose ids are sent to all tasks to pick their texts; beyond that the texts are shuffled instead.
 BROADCAST_SETS = 1_000_000
+#: Bytes of a table that a join sends to all tasks; a larger one is shuffled.
+BROADCAST_BYTES = 32 << 20
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -129,10 +134,16 @@ def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(describe, "set_id long, shingles binary")
 
 
+def _join_side(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """The written table, marked for broadcast if its measured size allows it."""
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough; ``sets`` has one document of each set."""
     for n in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "size", "bitmap"))), n)
+        pairs = pairs.join(sets.withColumnsRenamed({"set_id": n} | {c: f"{c}_{n}" for c in ("doc_id", "size", "bitmap")}), n)
     pairs = pairs.where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
     # sizes this near differ by one width at most; the wider bitmap folds in two
     half = lambda x: F.floor(F.size(x) / 2).cast("int")
@@ -152,9 +163,9 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(pairs.select("b", "doc_id_b")).distinct()
-    shingles = cut_lineage(_shingles_of(documents, wanted))
+    shingles = _join_side(cut_lineage(_shingles_of(documents, wanted)), F.octet_length("shingles") + 32)
     for n in "ab":
-        pairs = pairs.join(shingles.select(F.col("set_id").alias(n), F.col("shingles").alias(f"shingles_{n}")), n)
+        pairs = pairs.join(shingles.withColumnsRenamed({"set_id": n, "shingles": f"shingles_{n}"}), n)
     return cut_lineage(pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long"))
 
 
@@ -183,6 +194,14 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _open_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows (tile, set_id, size, component) of tiles in which sets of different components meet."""
+    tile = Window.partitionBy("tile")
+    rows = tiles.drop("component").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    rows = rows.withColumn("least", F.min("component").over(tile)).withColumn("most", F.max("component").over(tile))
+    return rows.where("least < most").select("tile", "set_id", "size", "component")
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the least doc_id that links reach from each document.
 
@@ -194,28 +213,27 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = cut_lineage(shingle_sets(documents))
     tiles = cut_lineage(_tiles(documents, shingle_frequencies(documents)))
     one = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "size", "bitmap")).alias("one")).select("set_id", "one.*")
-    one = cut_lineage(one.join(tiles.select("set_id").distinct(), "set_id", "left_semi"))
-    turn = F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)))
+    one = _join_side(cut_lineage(one.join(tiles.select("set_id").distinct(), "set_id", "left_semi")), 8 * F.size("bitmap") + 64)
     band = F.floor(F.log("size") / math.log(4 / 3))
-    pivot = F.min(F.struct(turn.alias("turn"), "set_id", "size")).over(Window.partitionBy("tile", band))
-    pairs = tiles.select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), pivot.alias("pivot"))
-    pairs = pairs.select("x", "size_x", F.col("pivot.set_id").alias("y"), F.col("pivot.size").alias("size_y")).where("x != y")
-    links = _links(_meeting(pairs), one, documents)
+    open_tiles, links = tiles.withColumn("component", F.col("set_id")), None
+    for number in range(ROUNDS):
+        turn = F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)), F.lit(number))
+        pivot = F.min(F.struct(turn.alias("turn"), "set_id", "size", "component")).over(Window.partitionBy("tile", band))
+        pairs = open_tiles.select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), "component", pivot.alias("pivot"))
+        pairs = pairs.where("component != pivot.component").select("x", "size_x", F.col("pivot.set_id").alias("y"), F.col("pivot.size").alias("size_y"))
+        found = _links(_meeting(pairs), one, documents)
+        links = found if links is None else links.union(found)
+        labels = components(links)
+        open_tiles = cut_lineage(_open_tiles(open_tiles, labels))
+        if found.isEmpty():
+            break
 
-    labels = components(links)
-    tile = Window.partitionBy("tile")
-    open_tiles = (
-        tiles.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        .withColumn("least", F.min("component").over(tile)).withColumn("most", F.max("component").over(tile))
-        .where("least < most").select("tile", "set_id", "size", "component")
-    )
-    open_tiles = cut_lineage(open_tiles)
     groups = open_tiles.groupBy("tile", "component").agg(F.min("size").alias("small"), F.max("size").alias("large"))
     x, y = (groups.select("tile", *(F.col(c).alias(f"{c}_{n}") for c in ("component", "small", "large"))) for n in "xy")
     meet = x.join(y, "tile").where("component_x < component_y and 4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x").select("tile", "component_x", "component_y")
+    members = _join_side(open_tiles, F.lit(48))
     for n in "xy":
-        side = open_tiles.select("tile", F.col("component").alias(f"component_{n}"), F.col("set_id").alias(n), F.col("size").alias(f"size_{n}"))
-        meet = meet.join(side, ["tile", f"component_{n}"])
+        meet = meet.join(members.withColumnsRenamed({"component": f"component_{n}", "set_id": n, "size": f"size_{n}"}), ["tile", f"component_{n}"])
     more = _links(_meeting(meet), one, documents)
     if more.limit(1).count():
         labels = components(links.union(more))
