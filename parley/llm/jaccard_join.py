@@ -38,6 +38,8 @@ COMMON_TILES = 3
 BROADCAST_SETS = 1_000_000
 #: Bytes of a table that a join sends to all tasks; a larger one is shuffled.
 BROADCAST_BYTES = 32 << 20
+#: Links that one task follows, about, while components are found.
+EDGES_A_TASK = 20_000
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -182,12 +184,17 @@ def components(links: DataFrame) -> DataFrame:
     Labels spread over links and along labels until none changes.
     """
     edges = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = cut_lineage(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component")))
+    count = edges.count()
+    tasks = 8 + count // EDGES_A_TASK
+    side = F.broadcast if 32 * count <= BROADCAST_BYTES else lambda table: table
+    edges = edges.coalesce(tasks)
+    labels = cut_lineage(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component")).coalesce(tasks))
     while True:
-        near = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
-        spread = labels.join(near, labels.node == near.a).select("node", F.col("component").alias("before"), F.least("component", "near").alias("to"))
+        near = edges.join(side(labels.withColumnRenamed("node", "b")), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
+        spread = near.join(side(labels), "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("to"))
         ahead = labels.select(F.col("node").alias("to"), F.col("component").alias("ahead"))
-        spread = cut_lineage(spread.join(ahead, "to", "left").select("node", "before", F.least("to", F.coalesce("ahead", "to")).alias("component")))
+        spread = spread.join(side(ahead), "to", "left").select("node", "before", F.least("to", F.coalesce("ahead", "to")).alias("component"))
+        spread = cut_lineage(spread.coalesce(tasks))
         changed = spread.where("component < before").limit(1).count()
         labels = spread.select("node", "component")
         if not changed:
