@@ -6,53 +6,16 @@ Bans are keyed by (author, version), so a ban ends when the version changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from parley.functions.terms import contains_any
 from parley.operators.bans import judge
 
-# Versions are configuration; up to this many are compiled into the plan.
-MAX_INLINE_VERSIONS = 512
-MAX_INLINE_VERSION_TERMS = 20000
-
-
-def collect_versions(versions: DataFrame) -> list[tuple[int, int, list[str]]] | None:
-    """(version, from_seq, terms) sorted by from_seq, or None when too large to inline.
-
-    One small job fetches at most ``MAX_INLINE_VERSIONS + 1`` rows.
-    """
-    rows = versions.select("version", "from_seq", "terms").limit(MAX_INLINE_VERSIONS + 1).collect()
-    if len(rows) > MAX_INLINE_VERSIONS or sum(len(r[2] or []) for r in rows) > MAX_INLINE_VERSION_TERMS:
-        return None
-    return sorted(((r[0], r[1], list(r[2] or [])) for r in rows), key=lambda r: r[1])
-
-
-def version_of(seq: Column, versions: list[tuple[int, int, list[str]]]) -> Column:
-    expr = F.lit(None).cast("int")
-    for version, from_seq, _ in versions:  # later from_seq wins
-        expr = F.when(seq >= F.lit(from_seq), F.lit(version)).otherwise(expr)
-    return expr
-
-
-def versioned_hit(version: Column, text: Column, versions) -> Column:
-    expr = F.lit(False)
-    for v, _, terms in versions:
-        expr = F.when(version == F.lit(v), contains_any(text, terms)).otherwise(expr)
-    return expr
-
 
 def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``version`` and ``hit`` (terms verbatim; empty list matches nothing)."""
-    inline = collect_versions(versions)
-    if inline is not None:
-        version = version_of(F.col("seq"), inline)
-        tagged = messages.withColumn("version", version)
-        return tagged.withColumn("hit", versioned_hit(F.col("version"), F.col("text"), inline))
-    return _tag_versions_by_join(messages, versions)
-
+    """Add ``version``, ``hit`` and ``hit_before`` by an as-of join on bucket equality.
 
-def _tag_versions_by_join(messages: DataFrame, versions: DataFrame) -> DataFrame:
-    """An as-of join for version tables too large to inline, on bucket equality.
+    ``hit`` tells whether the version's list matches the text, ``hit_before`` whether
+    the list it replaced would (terms verbatim; an empty list matches nothing).
 
     Each version is the span [from_seq, next from_seq); together the spans
     cover every seq from the first from_seq on, so each later message lies in
@@ -65,7 +28,7 @@ def _tag_versions_by_join(messages: DataFrame, versions: DataFrame) -> DataFrame
     """
     stats = versions.agg(F.min("from_seq").alias("lo"), F.count(F.lit(1)).alias("n")).first()
     top = messages.agg(F.max("seq").alias("hi")).first()["hi"]
-    untagged = F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit")
+    untagged = F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit"), F.lit(False).alias("hit_before")
     if stats["lo"] is None or top is None or top < stats["lo"]:
         return messages.select("*", *untagged)
     lo, hi = stats["lo"], top
@@ -79,6 +42,7 @@ def _tag_versions_by_join(messages: DataFrame, versions: DataFrame) -> DataFrame
         F.col("from_seq").alias("_from"),
         F.lead("from_seq").over(Window.orderBy("from_seq")).alias("_to"),
         F.col("terms").alias("_terms"),
+        F.lag("terms").over(Window.orderBy("from_seq")).alias("_old_terms"),
     )
     first = bucket(F.col("_from"))
     last = bucket(F.least(F.coalesce(F.col("_to") - 1, F.lit(hi)), F.lit(hi)))
@@ -86,8 +50,13 @@ def _tag_versions_by_join(messages: DataFrame, versions: DataFrame) -> DataFrame
     later = messages.where(F.col("seq") >= F.lit(lo)).withColumn("_bucket", bucket(F.col("seq")))
     inside = (F.col("seq") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("seq") < F.col("_to")))
     joined = later.join(listed, "_bucket").where(inside)
-    hit = F.coalesce(F.exists("_terms", lambda t: F.contains(F.col("text"), t)), F.lit(False))
-    tagged = joined.select(*messages.columns, F.col("_v").alias("version"), hit.alias("hit"))
+
+    def holds(terms):
+        return F.coalesce(F.exists(terms, lambda t: F.contains(F.col("text"), t)), F.lit(False))
+
+    tagged = joined.select(
+        *messages.columns, F.col("_v").alias("version"), holds("_terms").alias("hit"), holds("_old_terms").alias("hit_before")
+    )
     earlier = messages.where(F.col("seq") < F.lit(lo)).select("*", *untagged)
     return tagged.unionByName(earlier)
 
@@ -99,7 +68,7 @@ def replace_term_list(messages: DataFrame, versions: DataFrame) -> DataFrame:
     return judged.select("seq", "user_name", "version", "hit", "verdict")
 
 
-def term_version_impact(spark, messages: DataFrame, versions: DataFrame) -> DataFrame:
+def term_version_impact(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Per version: what its list catches compared with the list it replaced.
 
     version, from_seq, n_messages (rows in its range), n_hits (rows its list
@@ -108,17 +77,8 @@ def term_version_impact(spark, messages: DataFrame, versions: DataFrame) -> Data
     only by the old one). Every version appears, with zeros when no row falls
     in its range. One map-side-combined aggregation over the messages.
     """
-    inline = collect_versions(versions)
-    if inline is None:
-        raise ValueError("term-list versions too large to compile into the plan")
-    previous = {v: (inline[i - 1][2] if i else []) for i, (v, _, _) in enumerate(inline)}
-    prior_lists = [(v, f, previous[v]) for v, f, _ in inline]
-    tagged = messages.select("seq", "text").withColumn("version", version_of(F.col("seq"), inline))
-    flagged = tagged.where(F.col("version").isNotNull()).select(
-        "version",
-        versioned_hit(F.col("version"), F.col("text"), inline).alias("now"),
-        versioned_hit(F.col("version"), F.col("text"), prior_lists).alias("before"),
-    )
+    tagged = tag_versions(messages.select("seq", "text"), versions)
+    flagged = tagged.where(F.col("version").isNotNull()).select("version", F.col("hit").alias("now"), F.col("hit_before").alias("before"))
     counts = flagged.groupBy("version").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(F.col("now"), 1)).alias("n_hits"),
@@ -126,7 +86,7 @@ def term_version_impact(spark, messages: DataFrame, versions: DataFrame) -> Data
         F.count(F.when(F.col("now") & ~F.col("before"), 1)).alias("n_newly_hit"),
         F.count(F.when(~F.col("now") & F.col("before"), 1)).alias("n_released"),
     )
-    every = spark.createDataFrame([(v, f) for v, f, _ in inline], "version int, from_seq bigint")
+    every = versions.select("version", "from_seq")
     zero = F.lit(0).cast("bigint")
     return every.join(counts, "version", "left").select(
         "version",

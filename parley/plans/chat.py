@@ -186,7 +186,7 @@ FROM flagged
 def term_version_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term-list version: messages caught and released compared with the list it replaced."""
     chat = read_chat(spark, tables_dir)
-    return versions.term_version_impact(spark, chat, read_term_versions(spark, tables_dir))
+    return versions.term_version_impact(chat, read_term_versions(spark, tables_dir))
 
 
 TERM_VERSION_IMPACT_SQL = r"""

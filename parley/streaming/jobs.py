@@ -27,11 +27,11 @@ from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, field, naive_fields
 from parley.operators.lines import MIN_FIELDS
 from parley.operators.matching import route_of
-from parley.operators.versions import collect_versions, version_of, versioned_hit
+from parley.operators.versions import tag_versions
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
 from parley.sinks import ban_table
 from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
-from parley.streaming.ban_log import batch_folder_writer, run_logged_moderation
+from parley.streaming.ban_log import COMPACT_EVERY, batch_folder_writer, run_logged_moderation
 from parley.streaming.state import judge_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -164,6 +164,8 @@ def run_ban_table_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy("user_name").agg(F.min("seq").alias("first_hit_seq"))
         ban_table.upsert(batch.sparkSession, table, new, version=batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            ban_table.compact(batch.sparkSession, table, through=batch_id)
 
     return _foreach_batch(hits, merge, checkpoint, trigger)
 
@@ -254,18 +256,10 @@ def run_term_list_updates(
     the version changes. Each batch writes ``out/batch_id=<id>`` with seq,
     version and verdict.
     """
-    inline = collect_versions(versions)
-    if inline is None:
-        raise ValueError("term-list versions too large to compile into a streaming plan")
 
     def flag(batch: DataFrame) -> DataFrame:
-        tagged = batch.withColumn("version", version_of(F.col("seq"), inline))
-        return tagged.select(
-            "seq",
-            F.to_json(F.struct("user_name", "version")).alias("ban_key"),
-            "version",
-            versioned_hit(F.col("version"), F.col("text"), inline).alias("hit"),
-        )
+        tagged = tag_versions(batch.select("seq", "user_name", "text"), versions)
+        return tagged.select("seq", F.to_json(F.struct("user_name", "version")).alias("ban_key"), "version", "hit")
 
     def write(judged: DataFrame, batch_id: int) -> None:
         judged.select("seq", "version", "verdict").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -392,39 +386,30 @@ def run_replay_numbering(records: DataFrame, out: str, checkpoint: str, trigger:
     return _foreach_batch(records, number, checkpoint, trigger)
 
 
-def _dedupe_group_fn():
-    def first_of_value(key, chunks, state):
-        import pandas as pd
-
-        frames = [c for c in chunks if len(c)]
-        if not frames or state.exists:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(ARRIVAL_ORDER, kind="stable")
-        state.update((True,))
-        yield rows.head(1)[["partition", "offset"]]
-
-    return first_of_value
-
-
 def run_dedupe(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Drop retried records: a non-empty payload seen before, in this or an earlier batch.
 
-    Records are grouped by the SHA-256 digest of their payload, so the state
-    holds one 32-byte key and a flag per distinct payload however long the
-    payloads are; null and empty payloads pass.
+    Each batch keeps the first arrival of every SHA-256 digest that no earlier batch
+    stored, and stores the new digests under its id in the checkpoint folder. A replayed
+    batch reads only older ids and rewrites its own, so it changes nothing. Null and
+    empty payloads pass. Each batch writes ``out/batch_id=<id>`` (partition, offset).
     """
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    seen = f"{checkpoint.rstrip('/')}/digests"
 
-    from parley.streaming.state import BAN_STATE_SCHEMA
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        real = batch.where(F.length("value") > 0).select(F.sha2("value", 256).alias("digest"), F.struct(*ARRIVAL_ORDER).alias("a"))
+        firsts = real.groupBy("digest").agg(F.min("a").alias("a"))
+        older = ban_table.read_if_present(spark, seen)
+        if older is not None:
+            firsts = firsts.join(older.where(F.col("batch_id") < batch_id).select("digest"), "digest", "left_anti")
+        firsts = firsts.select("digest", "a.partition", "a.offset").persist()
+        try:
+            blank = batch.where(F.col("value").isNull() | (F.length("value") == 0)).select("partition", "offset")
+            kept = firsts.select("partition", "offset").unionByName(blank)
+            kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            firsts.select("digest").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
 
-    real = records.where(F.length("value") > 0).select(F.sha2("value", 256).alias("digest"), *ARRIVAL_ORDER)
-    blank = records.where(F.col("value").isNull() | (F.length("value") == 0)).select("partition", "offset")
-    out_schema = T.StructType(
-        [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
-    )
-    firsts = real.groupBy("digest").applyInPandasWithState(
-        _dedupe_group_fn(), out_schema, BAN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return _to_parquet(firsts.unionByName(blank), out, checkpoint, trigger)
+    return _foreach_batch(records, keep_new, checkpoint, trigger)

@@ -121,16 +121,13 @@ def test_replace_term_list(spark, golden):
     assert got == expected
 
 
-def test_replace_term_list_before_first_version_and_by_join(spark, golden):
+def test_replace_term_list_before_first_version(spark, golden):
     versions_df = spark.createDataFrame(
         [(1, 3, ["boat", "see"]), (2, 6, []), (3, 8, [""])], "version int, from_seq bigint, terms array<string>"
     )
-    inline = {tuple(r) for r in versions.replace_term_list(golden, versions_df).collect()}
-    joined = versions._tag_versions_by_join(golden.select("seq", "user_name", "text"), versions_df)
-    by_join = {tuple(r) for r in bans.judge(joined, keys=("user_name", "version")).select(
-        "seq", "user_name", "version", "hit", "verdict").collect()}
-    assert inline == by_join
-    got = {r[0]: (r[2], r[4]) for r in inline}
+    rows = [tuple(r) for r in versions.replace_term_list(golden, versions_df).collect()]
+    assert len(rows) == len(GOLDEN)
+    got = {r[0]: (r[2], r[4]) for r in rows}
     assert got[0] == (None, "ok") and got[5] == (1, "banned_word") and got[6] == (2, "ok")
     assert got[8] == (3, "banned_word") and got[9] == (3, "banned_word") and got[10] == (3, "banned_word")
 
@@ -190,7 +187,7 @@ def test_term_version_impact(spark, golden):
         [(1, 0, ["boat"]), (2, 4, ["see", "boat"]), (3, 8, ["see"]), (4, 100, ["x"])],
         "version int, from_seq bigint, terms array<string>",
     )
-    got = {r.version: tuple(r)[1:] for r in versions.term_version_impact(spark, golden, versions_df).collect()}
+    got = {r.version: tuple(r)[1:] for r in versions.term_version_impact(golden, versions_df).collect()}
     assert got == {
         1: (0, 4, 1, 0, 1, 0),
         2: (4, 4, 2, 1, 1, 0),
@@ -215,18 +212,28 @@ def test_ban_log_merges_write_only_changes(spark, golden, scratch):
     assert spark.read.parquet(table).where("version = 2").count() == 0
 
 
-def test_versions_by_bucketed_join_match_inline(spark, golden, monkeypatch):
-    # many small invented versions, some starting before, between and after the rows
-    rows = [(v, f, t) for v, (f, t) in enumerate([(-5, ["boat"]), (2, []), (3, ["LOL", "see"]), (3, ["hi"]),
-                                                  (6, [""]), (7, ["o"]), (9, ["boat"]), (40, ["x"])], start=1)]
+def _tagged(messages, rows):
+    """(seq, version, hit) of each message, one by one."""
+    out = []
+    for seq, text in messages:
+        version, terms = None, []
+        for v, start, words in sorted(rows, key=lambda r: r[1]):
+            if seq >= start:
+                version, terms = v, words
+        out.append((seq, version, text is not None and any(t in text for t in terms)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("many", [False, True])
+def test_versions_match_a_sequential_search(spark, golden, many):
+    # small invented versions: some start before, between and after the rows, or a thousand of them
+    rows = [(v, f, t) for v, (f, t) in enumerate([(-5, ["boat"]), (2, []), (3, ["LOL", "see"]), (6, [""]), (7, ["o"]),
+                                                  (9, ["boat"]), (40, ["x"])], start=1)]
+    if many:
+        rows = [(v, v - 995, ["boat", f"w{v}"] if v % 2 else ["see"]) for v in range(1000)]
     table = spark.createDataFrame(rows, "version int, from_seq bigint, terms array<string>")
-    inline = sorted(tuple(r) for r in versions.replace_term_list(golden, table).collect())
-    monkeypatch.setattr(versions, "MAX_INLINE_VERSIONS", 2)
-    joined = sorted(tuple(r) for r in versions.replace_term_list(golden, table).collect())
-    assert len(joined) == len(GOLDEN)
-    by_seq = {r[0]: r for r in joined}
-    assert by_seq[0][2] == 1 and by_seq[6][2] == 5 and by_seq[10][2] == 7
-    assert inline == joined
+    got = sorted((r.seq, r.version, r.hit) for r in versions.replace_term_list(golden, table).collect())
+    assert got == _tagged([(r.seq, r.text) for r in golden.collect()], rows)
 
 
 def test_ban_log_compaction(spark, golden, scratch):
