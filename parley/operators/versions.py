@@ -6,18 +6,32 @@ Bans are keyed by (author, version), so a ban ends when the version changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from parley.operators.bans import judge
+from parley.operators.ordering import global_positions
 
 
-def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
+def version_spans(versions: DataFrame) -> DataFrame:
+    """Each version with the start of the next one and the terms of the one before.
+
+    Neighbours are joined by their position in the order of ``from_seq``, so no task
+    holds all lists.
+    """
+    placed = global_positions(versions.where("from_seq is not null").select("version", "from_seq", "terms"), ["from_seq", "version"], "_at")
+    following = placed.select((F.col("_at") - 1).alias("_at"), F.col("from_seq").alias("_to"))
+    older = placed.select((F.col("_at") + 1).alias("_at"), F.col("terms").alias("_old_terms"))
+    spans = placed.join(following, "_at", "left").join(older, "_at", "left")
+    return spans.select(F.col("version").alias("_v"), F.col("from_seq").alias("_from"), "_to", F.col("terms").alias("_terms"), "_old_terms")
+
+
+def tag_versions(messages: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``version``, ``hit`` and ``hit_before`` by an as-of join on bucket equality.
 
     ``hit`` tells whether the version's list matches the text, ``hit_before`` whether
     the list it replaced would (terms verbatim; an empty list matches nothing).
 
-    Each version is the span [from_seq, next from_seq); together the spans
+    Each row of ``version_spans`` is the span [from_seq, next from_seq); together the spans
     cover every seq from the first from_seq on, so each later message lies in
     exactly one span and earlier messages in none. Seq values from the first
     from_seq are cut into buckets of equal width, each span is listed once per
@@ -26,7 +40,7 @@ def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
     span test keeps the one version that holds them. No message is compared
     with a version outside its bucket.
     """
-    stats = versions.agg(F.min("from_seq").alias("lo"), F.count(F.lit(1)).alias("n")).first()
+    stats = spans.agg(F.min("_from").alias("lo"), F.count(F.lit(1)).alias("n")).first()
     top = messages.agg(F.max("seq").alias("hi")).first()["hi"]
     untagged = F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit"), F.lit(False).alias("hit_before")
     if stats["lo"] is None or top is None or top < stats["lo"]:
@@ -37,13 +51,6 @@ def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
     def bucket(c):
         return F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
 
-    spans = versions.select(
-        F.col("version").alias("_v"),
-        F.col("from_seq").alias("_from"),
-        F.lead("from_seq").over(Window.orderBy("from_seq")).alias("_to"),
-        F.col("terms").alias("_terms"),
-        F.lag("terms").over(Window.orderBy("from_seq")).alias("_old_terms"),
-    )
     first = bucket(F.col("_from"))
     last = bucket(F.least(F.coalesce(F.col("_to") - 1, F.lit(hi)), F.lit(hi)))
     listed = spans.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, last)))
@@ -63,7 +70,7 @@ def tag_versions(messages: DataFrame, versions: DataFrame) -> DataFrame:
 
 def replace_term_list(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """seq, user_name, version, hit, verdict under versioned term lists."""
-    tagged = tag_versions(messages.select("seq", "user_name", "text"), versions)
+    tagged = tag_versions(messages.select("seq", "user_name", "text"), version_spans(versions))
     judged = judge(tagged, keys=("user_name", "version"))
     return judged.select("seq", "user_name", "version", "hit", "verdict")
 
@@ -77,7 +84,7 @@ def term_version_impact(messages: DataFrame, versions: DataFrame) -> DataFrame:
     only by the old one). Every version appears, with zeros when no row falls
     in its range. One map-side-combined aggregation over the messages.
     """
-    tagged = tag_versions(messages.select("seq", "text"), versions)
+    tagged = tag_versions(messages.select("seq", "text"), version_spans(versions))
     flagged = tagged.where(F.col("version").isNotNull()).select("version", F.col("hit").alias("now"), F.col("hit_before").alias("before"))
     counts = flagged.groupBy("version").agg(
         F.count(F.lit(1)).alias("n_messages"),

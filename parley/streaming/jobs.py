@@ -27,7 +27,7 @@ from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, field, naive_fields
 from parley.operators.lines import MIN_FIELDS
 from parley.operators.matching import route_of
-from parley.operators.versions import tag_versions
+from parley.operators.versions import tag_versions, version_spans
 from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
 from parley.sinks import ban_table
 from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
@@ -256,9 +256,10 @@ def run_term_list_updates(
     the version changes. Each batch writes ``out/batch_id=<id>`` with seq,
     version and verdict.
     """
+    spans = version_spans(versions)
 
     def flag(batch: DataFrame) -> DataFrame:
-        tagged = tag_versions(batch.select("seq", "user_name", "text"), versions)
+        tagged = tag_versions(batch.select("seq", "user_name", "text"), spans)
         return tagged.select("seq", F.to_json(F.struct("user_name", "version")).alias("ban_key"), "version", "hit")
 
     def write(judged: DataFrame, batch_id: int) -> None:

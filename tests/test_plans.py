@@ -29,7 +29,7 @@ def test_reports_aggregate_map_side(spark, data_dir):
 
 # Jobs whose single-partition step works on bounded summaries: the merge of
 # fixed-size quantile sketches, and the prefix over one row per range bucket.
-BOUNDED_SINGLE_PARTITION = {"approx_author_activity_quantiles", "late_message_report"}
+BOUNDED_SINGLE_PARTITION = {"approx_author_activity_quantiles", "late_message_report", "replace_term_list", "term_version_impact"}
 READ_ONLY_JOBS = {
     "chat": [
         "flag_term_hit", "term_semi_join", "term_anti_join", "term_hit_pairs", "term_hit_counts", "banned_users",
