@@ -8,9 +8,11 @@ needs, bounds the overlap of two sets from above, and only then are their sorted
 shingles compared exactly.
 
 All pairs of a tile are not compared, since thousands of copies may share one. First
-each set meets a few pivots of its tiles, in several rounds with new pivots of other
-components, which joins nearly all copies into components; then the sets of different
-components that share a tile meet one another.
+each set meets a few pivots of its tiles, in several rounds, which joins nearly all
+copies into components. Pivots are sets of mostly frequent shingles: copies with few
+changes, which more of the others resemble. Then components that still share tiles are
+cut into blocks of bounded size, and a task compares the bitmaps of two blocks at once;
+only pairs that may be similar leave it.
 A pair inside one component can add nothing, so no link between components is lost.
 """
 
@@ -32,6 +34,12 @@ COUNTERS = 1 << 16
 PIVOTS = 3
 #: Times that sets meet new pivots before those of different components meet one another. More rounds leave fewer pairs; the result is the same.
 ROUNDS = 2
+#: Share by which chance may change the order in which the sets of a tile become pivots.
+CHANCE = 0.1
+#: Bits of a bitmap for each shingle, at least. More bits tell more unlike sets apart.
+BITS_A_SHINGLE = 4
+#: Bytes of the bitmaps in one block of a component, about.
+BLOCK_BYTES = 1 << 15
 #: Tiles that two similar sets share at least, if they overlap in so many shingles at all.
 COMMON_TILES = 3
 #: Sets whose ids are sent to all tasks to pick their texts; beyond that the texts are shuffled instead.
@@ -73,12 +81,12 @@ def _set_ids(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarr
 
 
 def _bitmaps(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """For each row a bitmap of at least 64 bits and one bit a shingle, its width a power of two.
+    """For each row a bitmap of at least 64 bits and ``BITS_A_SHINGLE`` a shingle, its width a power of two.
 
     A bit is set if an odd number of shingles fall on it, so two bitmaps differ in no
     more bits than their sets do in shingles.
     """
-    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    width = 1 << np.maximum(6, np.ceil(np.log2(BITS_A_SHINGLE * np.maximum(sizes, 1))).astype(np.int64))
     start = np.cumsum(width) - width
     bit = start[rows] + (hashes & (width[rows] - 1).astype(np.uint64)).astype(np.int64)
     odd = (np.bincount(bit, minlength=int(width.sum())) & 1).astype(np.uint8)
@@ -102,7 +110,10 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(tile, set_id, size): the rarest quarter of each set's shingles, where two different sets share one."""
+    """(tile, set_id, size, usual): the rarest quarter of each set's shingles, where two different sets share one.
+
+    ``usual`` is the mean frequency of all shingles of the set.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
     def rarest(batches):
@@ -110,16 +121,18 @@ def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
             for _, data, offsets in W.text_slices(batch["text"]):
                 rows, hashes = W.shingles(W.hash_words(data, offsets, W.SPACED), SHINGLE_WORDS)
                 sizes, ids = _set_ids(rows, hashes, len(offsets) - 1)
-                order = np.lexsort((hashes, shared.value[_counter(hashes)], rows))
+                frequency = shared.value[_counter(hashes)]
+                usual = (np.bincount(rows, frequency, len(sizes)) / np.maximum(sizes, 1)).astype(np.float32)
+                order = np.lexsort((hashes, frequency, rows))
                 place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
                 first = place < sizes[rows] // 4 + COMMON_TILES
                 at = rows[first]
-                yield pa.RecordBatch.from_pydict({"tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": sizes[at].astype(np.int32)})
+                yield pa.RecordBatch.from_pydict({"tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": sizes[at].astype(np.int32), "usual": usual[at]})
 
-    rows = documents.select("text").mapInArrow(rarest, "tile long, set_id long, size int")
+    rows = documents.select("text").mapInArrow(rarest, "tile long, set_id long, size int, usual float")
     tile = Window.partitionBy("tile")
     rows = rows.withColumn("least", F.min("set_id").over(tile)).withColumn("most", F.max("set_id").over(tile))
-    return rows.where("least < most").select("tile", "set_id", "size").distinct()
+    return rows.where("least < most").select("tile", "set_id", "size", "usual").distinct()
 
 
 def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -202,11 +215,56 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _open_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows (tile, set_id, size, component) of tiles in which sets of different components meet."""
+    """The rows (tile, set_id, size, usual, component) of tiles in which sets of different components meet."""
     tile = Window.partitionBy("tile")
     rows = tiles.drop("component").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rows = rows.withColumn("least", F.min("component").over(tile)).withColumn("most", F.max("component").over(tile))
-    return rows.where("least < most").select("tile", "set_id", "size", "component")
+    return rows.where("least < most").select("tile", "set_id", "size", "usual", "component")
+
+
+def _meeting_components(tiles: DataFrame) -> DataFrame:
+    """(component_x, component_y) of components that share enough tiles, at sizes near enough, to hold similar sets."""
+    groups = tiles.groupBy("tile", "component").agg(F.min("size").alias("small"), F.max("size").alias("large"))
+    x, y = (groups.withColumnsRenamed({c: f"{c}_{n}" for c in ("component", "small", "large")}) for n in "xy")
+    meet = x.join(y, "tile").where("component_x < component_y and 4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x")
+    meet = meet.groupBy("component_x", "component_y").agg(F.count("*").alias("tiles"), F.min(F.col("small_x") + F.col("small_y")).alias("both"))
+    return meet.where(F.col("tiles") >= F.least(F.lit(COMMON_TILES), F.ceil(3 * F.col("both") / 7))).select("component_x", "component_y")
+
+
+def _blocks(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """(component, width, small, large, members): each component's sets in order of size, cut into blocks of bitmaps of one width."""
+    rows = tiles.select("component", "set_id").distinct().join(sets.select("set_id", "size", "bitmap"), "set_id").withColumn("width", F.size("bitmap"))
+    place = F.row_number().over(Window.partitionBy("component", "width").orderBy("size", "set_id"))
+    rows = rows.withColumn("block", F.floor(place * F.col("width") * 8 / BLOCK_BYTES))
+    found = rows.groupBy("component", "width", "block").agg(
+        F.min("size").alias("small"), F.max("size").alias("large"), F.collect_list(F.struct("set_id", "size", "bitmap")).alias("members"))
+    return found.drop("block")
+
+
+def _members(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, sizes, matrix of bitmaps) of a block."""
+    ids, sizes, bitmaps = (block.values.field(n) for n in ("set_id", "size", "bitmap"))
+    return ids.to_numpy(), sizes.to_numpy(), bitmaps.flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+
+
+def _folded(bitmaps: np.ndarray, width: int) -> np.ndarray:
+    return bitmaps if bitmaps.shape[1] == width else bitmaps[:, :width] ^ bitmaps[:, width:]
+
+
+def _compare_blocks(batches):
+    """(a, b) of the pairs between two blocks whose bitmaps allow a link."""
+    for batch in batches:
+        for one, two in zip(batch["members_x"], batch["members_y"], strict=True):
+            (ids, sizes, bitmaps), (other_ids, other_sizes, others) = _members(one), _members(two)
+            width = min(bitmaps.shape[1], others.shape[1])
+            others = _folded(others, width)
+            found = []
+            for i, bitmap in enumerate(_folded(bitmaps, width)):
+                at = np.flatnonzero(7 * np.bitwise_count(others ^ bitmap).sum(axis=1, dtype=np.int64) <= sizes[i] + other_sizes)
+                if len(at):
+                    found.append((np.minimum(ids[i], other_ids[at]), np.maximum(ids[i], other_ids[at])))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -224,7 +282,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
     band = F.floor(F.log("size") / math.log(4 / 3))
     open_tiles, links = tiles.withColumn("component", F.col("set_id")), None
     for number in range(ROUNDS):
-        turn = F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)), F.lit(number))
+        chance = F.pmod(F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)), F.lit(number)), F.lit(1000)) / 1000
+        turn = -F.col("usual") * (1 - CHANCE * chance)
         pivot = F.min(F.struct(turn.alias("turn"), "set_id", "size", "component")).over(Window.partitionBy("tile", band))
         pairs = open_tiles.select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), "component", pivot.alias("pivot"))
         pairs = pairs.where("component != pivot.component").select("x", "size_x", F.col("pivot.set_id").alias("y"), F.col("pivot.size").alias("size_y"))
@@ -235,13 +294,13 @@ def link_documents(documents: DataFrame) -> DataFrame:
         if found.isEmpty():
             break
 
-    groups = open_tiles.groupBy("tile", "component").agg(F.min("size").alias("small"), F.max("size").alias("large"))
-    x, y = (groups.select("tile", *(F.col(c).alias(f"{c}_{n}") for c in ("component", "small", "large"))) for n in "xy")
-    meet = x.join(y, "tile").where("component_x < component_y and 4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x").select("tile", "component_x", "component_y")
-    members = _join_side(open_tiles, F.lit(48))
+    meet = cut_lineage(_meeting_components(open_tiles))
+    met = meet.select(F.explode(F.array("component_x", "component_y")).alias("component")).distinct()
+    blocks = _join_side(cut_lineage(_blocks(open_tiles.join(met, "component", "left_semi"), one)), F.size("members") * (8 * F.col("width") + 32))
     for n in "xy":
-        meet = meet.join(members.withColumnsRenamed({"component": f"component_{n}", "set_id": n, "size": f"size_{n}"}), ["tile", f"component_{n}"])
-    more = _links(_meeting(meet), one, documents)
+        meet = meet.join(blocks.withColumnsRenamed({c: f"{c}_{n}" for c in blocks.columns}), f"component_{n}")
+    meet = meet.where("4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x and 2 * width_x >= width_y and 2 * width_y >= width_x")
+    more = _links(meet.select("members_x", "members_y").mapInArrow(_compare_blocks, "a long, b long"), one, documents)
     if more.limit(1).count():
         labels = components(links.union(more))
 
