@@ -6,6 +6,8 @@ All texts, addresses and numbers are made up for these tests.
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,23 @@ def test_empty_tables(spark, documents):
     assert jaccard_join.link_documents(none).count() == 0
     assert substring_dedup.drop_repeats(none).count() == 0
     assert toxicity.letter_counts(none).sum() == 0
+
+
+def test_blocks_of_bitmaps_keep_all_similar_sets():
+    draw = np.random.default_rng(1)
+    new = lambda n: draw.integers(0, 1 << 63, n, dtype=np.uint64)
+    base = new(60)
+    # 60 to 66 shingles need bitmaps of two widths
+    sets = [np.concatenate([base[k // 2 :], new(k // 2 + k % 7)]) for k in range(40)]
+    sizes = np.array([len(x) for x in sets])
+    bitmaps = jaccard_join._bitmaps(np.repeat(np.arange(40), sizes), np.concatenate(sets), sizes).to_pylist()
+    blocks = {}
+    for k, bitmap in enumerate(bitmaps):
+        blocks.setdefault((k % 2, len(bitmap)), []).append({"set_id": k, "size": len(sets[k]), "bitmap": bitmap})
+    assert len(blocks) == 4
+    pairs = [(x, y) for (side, _), x in blocks.items() for (other, _), y in blocks.items() if side < other]
+    batch = pa.RecordBatch.from_pydict({"members_x": [x for x, _ in pairs], "members_y": [y for _, y in pairs]})
+    found = [(row["a"], row["b"]) for out in jaccard_join._compare_blocks([batch]) for row in out.to_pylist()]
+    alike = lambda x, y: 4 * len(np.intersect1d(x, y)) >= 3 * len(np.union1d(x, y))
+    similar = {(min(i, j), max(i, j)) for i in range(0, 40, 2) for j in range(1, 40, 2) if alike(sets[i], sets[j])}
+    assert similar and similar <= set(found) and len(found) == len(set(found)) < 400
