@@ -4,6 +4,8 @@ A page is cut into blocks of text at block-level tags. The first pass decides on
 block by where it stands (menus, footers, forms, adverts and the like), by how much of
 it is link text, by its length and by its share of stop words. Short and unclear
 blocks stay open; the second pass gives them the label of the nearest decided blocks.
+An article or main element is one more hint: long blocks in it need no stop words, and
+its short blocks are judged by their neighbours in the same element.
 """
 
 from __future__ import annotations
@@ -54,17 +56,17 @@ LEAST_STOP_WORDS = 0.2
 MOST_LINK_TEXT = 0.5
 
 
-def _blocks(page: str) -> list[tuple[str, int, bool, bool]]:
-    """(text, characters in links, inside furniture, inside an article) of each block, in page order."""
+def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
+    """(text, characters in links, inside furniture, number of the innermost article or 0) of each block, in page order."""
     blocks, pieces = [], []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, whether furniture, whether an article
-    furniture = article = links = linked = 0
+    open_elements: list[tuple[str, bool, int]] = []  # name, whether furniture, the article around it
+    furniture = article = articles = links = linked = 0
     own = False  # the current block's own tag is furniture
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, linked, furniture > 0 or own, article > 0))
+            blocks.append((text, linked, furniture > 0 or own, article))
         pieces.clear()
         linked = 0
 
@@ -94,9 +96,8 @@ def _blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             if closing:
                 if any(name == x[0] for x in open_elements):
                     while True:
-                        last, was_furniture, was_article = open_elements.pop()
+                        last, was_furniture, article = open_elements.pop()
                         furniture -= was_furniture
-                        article -= was_article
                         if last == name:
                             break
                 continue
@@ -106,44 +107,51 @@ def _blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             if name in _UNCLOSED:
                 own = is_furniture
             else:
-                is_article = name in ("article", "main")
-                open_elements.append((name, is_furniture, is_article))
+                open_elements.append((name, is_furniture, article))
                 furniture += is_furniture
-                article += is_article
+                if name in ("article", "main"):
+                    article = articles = articles + 1
     end_block()
     return blocks
 
 
-def _first_pass(text: str, linked: int, furniture: bool, article: bool, has_article: bool) -> bool | None:
-    if furniture or has_article and not article:
-        return False
-    if article:
-        return True
-    if linked > MOST_LINK_TEXT * len(text):
+def _first_pass(text: str, linked: int, furniture: bool, article: int) -> bool | None:
+    if furniture or linked > MOST_LINK_TEXT * len(text):
         return False
     if len(text) < SHORT_CHARS:
         return None
+    if article:
+        return True
     words = _WORD.findall(text.lower())
     return True if sum(word in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * len(words) else None
 
 
-def main_text(page: str) -> str:
-    """The blocks of the article, joined by line feeds."""
-    blocks = _blocks(page)
-    has_article = any(article and not furniture for _, _, furniture, article in blocks)
-    labels = [_first_pass(*block, has_article) for block in blocks]
+def _second_pass(labels: list[bool | None]) -> list[bool]:
+    """Open labels become that of the nearest decided one; of two at the same distance, the good one counts."""
     decided = [i for i, label in enumerate(labels) if label is not None]
-    kept, following = [], 0
-    for i, (text, *_) in enumerate(blocks):
-        label = labels[i]
+    closed, following = [], 0
+    for i, label in enumerate(labels):
         if label is None:
             while following < len(decided) and decided[following] < i:
                 following += 1
             near = sorted((abs(j - i), not labels[j]) for j in decided[max(0, following - 1) : following + 1])
-            label = not near or not near[0][1]  # of two at the same distance, the good one counts
-        if label:
-            kept.append(text)
-    return "\n".join(kept)
+            label = not near or not near[0][1]
+        closed.append(label)
+    return closed
+
+
+def main_text(page: str) -> str:
+    """The blocks of the main text, joined by line feeds."""
+    blocks = _blocks(page)
+    labels = [_first_pass(*block) for block in blocks]
+    members: dict[int, list[int]] = {}
+    for i, (_, _, furniture, article) in enumerate(blocks):
+        if article and not furniture:
+            members.setdefault(article, []).append(i)
+    for own in members.values():
+        for i, label in zip(own, _second_pass([labels[i] for i in own]), strict=True):
+            labels[i] = label
+    return "\n".join(text for (text, *_), good in zip(blocks, _second_pass(labels), strict=True) if good)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -118,6 +118,17 @@ def test_main_text_of_a_page():
     assert pages.main_text("") == "" and pages.main_text("plain text") == "plain text" and pages.main_text("<p a='>x") == "x"
 
 
+def test_main_text_is_judged_by_its_blocks():
+    prose = "It was the end of the day and there was not a word from the people who had left for the coast."
+    links = "<ul><li><a href=/1>Another story of the week</a><li><a href=/2>One more</a></ul>"
+    teaser = "<article><h3><a href=/3>Elsewhere in the news</a></h3><p>Short summary.</p></article>"
+    assert pages.main_text(f"<nav><a href=/>Home</a></nav><h1>Title</h1><div>{prose}</div>{links}") == f"Title\n{prose}"
+    assert pages.main_text(f"<div><p>{prose}</p></div>{teaser}") == prose
+    assert pages.main_text(f"<article><h1>Title</h1><p>{prose}</p>{links}</article>") == f"Title\n{prose}"
+    table = "alpha | beta | gamma | delta | epsilon | zeta | eta | theta | iota | kappa | lambda"
+    assert pages.main_text(f"<nav>Menu</nav><article><h1>Title</h1><p>{table}</p></article>") == f"Title\n{table}"
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
