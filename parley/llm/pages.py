@@ -6,12 +6,16 @@ it is link text, by its length and by its share of stop words. Short and unclear
 blocks stay open; the second pass gives them the label of the nearest decided blocks.
 An article or main element is one more hint: long blocks in it need no stop words, and
 its short blocks are judged by their neighbours in the same element.
+
+Names of elements are hints too: a wrapper called ``has-sidebar`` is no sidebar. An
+element that looks like furniture but holds most of the page's text is taken as content.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,22 +58,38 @@ STOP_WORDS = frozenset(
 SHORT_CHARS = 70
 LEAST_STOP_WORDS = 0.2
 MOST_LINK_TEXT = 0.5
+#: Share of the page's text outside links above which an element is no furniture, and
+#: the least such text beside an article, where a lone advert can outweigh a few words.
+MOST_TEXT = 0.5
+LEAST_CHARS = 400
 
 
 def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
     """(text, characters in links, inside furniture, number of the innermost article or 0) of each block, in page order."""
     blocks, pieces = [], []
-    open_elements: list[tuple[str, bool, int]] = []  # name, whether furniture, the article around it
-    furniture = article = articles = links = linked = 0
-    own = False  # the current block's own tag is furniture
+    open_elements: list[tuple[str, bool, int, int, int, int]] = []  # name, whether furniture, article around it; articles, blocks and text before
+    suspects: list[tuple[int, int, int, bool]] = []  # first block, block after the last, text, and whether it holds an article
+    article = articles = links = linked = plain = 0
+    own = False  # the current block's own tag looks like furniture
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, plain
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, linked, furniture > 0 or own, article))
+            size = max(len(text) - linked, 0)
+            if own:
+                suspects.append((len(blocks), len(blocks) + 1, size, False))
+            blocks.append((text, linked, article))
+            plain += size
         pieces.clear()
         linked = 0
 
+    def end_element() -> str:
+        nonlocal article
+        name, suspect, article, others, first, before = open_elements.pop()
+        if suspect:
+            suspects.append((first, len(blocks), plain - before, articles > others))
+        return name
+
     at = 0
     while at < len(page):
         tag = _TAG.search(page, at)
@@ -83,6 +103,8 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
+        if name in ("svg", "math") and tag[3].endswith("/"):
+            continue
         if name in SKIPPED and not closing:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -95,11 +117,8 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
             own = False
             if closing:
                 if any(name == x[0] for x in open_elements):
-                    while True:
-                        last, was_furniture, article = open_elements.pop()
-                        furniture -= was_furniture
-                        if last == name:
-                            break
+                    while end_element() != name:
+                        pass
                 continue
             names = {word for found in _NAMES.findall(tag[3]) for word in re.split(r"[\s_-]+", "".join(found).lower())} if tag[3] else ()
             is_furniture = name in FURNITURE or name == "header" and not article or bool(tag[3]) and (
@@ -107,12 +126,18 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
             if name in _UNCLOSED:
                 own = is_furniture
             else:
-                open_elements.append((name, is_furniture, article))
-                furniture += is_furniture
+                open_elements.append((name, is_furniture, article, articles, len(blocks), plain))
                 if name in ("article", "main"):
                     article = articles = articles + 1
     end_block()
-    return blocks
+    while open_elements:
+        end_element()
+    changes = [0] * (len(blocks) + 1)
+    for first, end, size, holds_article in suspects:
+        if size <= MOST_TEXT * plain or size < LEAST_CHARS and articles and not holds_article:
+            changes[first] += 1
+            changes[end] -= 1
+    return [(text, linked, depth > 0, article) for (text, linked, article), depth in zip(blocks, accumulate(changes[:-1]), strict=True)]
 
 
 def _first_pass(text: str, linked: int, furniture: bool, article: int) -> bool | None:

@@ -129,6 +129,16 @@ def test_main_text_is_judged_by_its_blocks():
     assert pages.main_text(f"<nav>Menu</nav><article><h1>Title</h1><p>{table}</p></article>") == f"Title\n{table}"
 
 
+def test_main_text_inside_elements_named_like_furniture():
+    prose = "It was the end of the day and there was not a word from the people who had left for the coast."
+    side = "<div class=sidebar>The best of the week</div>"
+    for body in (f"<p>{prose}</p>", f"<article><p>{prose}</p></article>"):
+        for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<form id=page>", "</form>"), ("<nav><a href=/>Home</a>", "")):
+            assert pages.main_text(f"{start}{body}{side}{end}") == prose
+    assert pages.main_text(f"<p>{prose}</p><svg class=icon /><p>{prose}</p><svg><text>no</text></svg>") == f"{prose}\n{prose}"
+    assert pages.main_text(f"<article><p>Few words.</p></article><div class=ad>{prose}</div>") == "Few words."
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
