@@ -3,15 +3,20 @@
 Writers hide a word by look-alike characters (``1d10t``), by spacing (``m o r o n``)
 and by repetition (``stuuupid``). Each such span is read as a lattice of the letters
 that its characters may stand for, and the likeliest path under a character trigram
-model of the whole corpus restores the word. A sparse logistic regression over the
-words of the text and their stems, restored words included, gives the score.
+model of the whole corpus restores the word. Letters set apart may hold several words
+(``a m o r o n``); the likeliest path over known words tells where each ends. A sparse
+logistic regression over the words of the text and their stems, restored words included,
+gives the score.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +43,8 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 _CHANGED = -1.0  # log probability of writing a look-alike for a letter
-_LONGEST = 40  # bytes of a disguised word; longer spans are keys, hashes or noise
+_NEW_LETTER = -2.5  # log probability of each letter of an unknown word among letters set apart
+_REMEMBERED = 40  # letters of the longest span whose reading is kept for the next time
 _MARKS = b".,;:!?'\"()[]|*"
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -96,42 +102,86 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
         spans.append((start, end + 1))
     found = []
     for start, end in spans:
-        if end - start <= _LONGEST:
-            span = text[start:end].tobytes().strip(_MARKS).decode("utf-8", "replace").lower()
-            found.append((int(np.searchsorted(bounds, start, side="right")) - 1, span))
+        span = text[start:end].tobytes().strip(_MARKS).decode("utf-8", "replace").lower()
+        found.append((int(np.searchsorted(bounds, start, side="right")) - 1, span))
     return found
 
 
 class Restorer:
-    """Restores disguised words with the likeliest reading under a letter model."""
+    """Restores disguised words with the likeliest reading under a letter model.
 
-    def __init__(self, counts: np.ndarray):
+    ``known`` tells how often each word occurs; without it, letters set apart are one word.
+    """
+
+    def __init__(self, counts: np.ndarray, known: dict[str, int] | None = None):
         self.log = np.log((counts + 0.01) / (counts + 0.01).sum(2, keepdims=True)).tolist()
-        self.restore = lru_cache(200_000)(self._restore)
+        known = known or {}
+        self.new_word = -math.log(sum(known.values()) + 2)
+        self.known = {word: math.log(n) + self.new_word for word, n in known.items()}
+        self.longest = max(map(len, self.known), default=0)
+        self.remembered = lru_cache(200_000)(self._restore)
+
+    def restore(self, span: str) -> str:
+        return self.remembered(span) if len(span) <= _REMEMBERED else self._restore(span)
 
     def _restore(self, span: str) -> str:
-        apart = re.fullmatch(r"[a-z](?:[ ._*-][a-z])+", span)
-        signs = re.sub(r"[ ._*-]", "", span) if apart else span
-        slots: list[list[tuple[str, float]]] = []
-        for run in re.finditer(r"(.)\1*", signs):
-            letters = [(x, _CHANGED) for x in LOOKALIKES.get(run[1], "")] or [(run[1], 0.0)]
-            # a double letter is seldom one letter; anything longer is stretching of one or two
-            one = _CHANGED * 3 if len(run[0]) == 2 else 0.0
-            slots.append([(x, cost + one) for x, cost in letters] + [(x * 2, cost) for x, cost in letters if len(run[0]) > 1])
-        paths = {(0, 0): (0.0, "")}
-        for slot in [*slots, [("`", 0.0)]]:  # the sign before "a" has code 0, the end of a word
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+        if not re.fullmatch(r"[a-z](?:[ ._*-][a-z])+", span):
+            return self._read(span)
+        letters = span[::2]
+        if re.search(r"(.)\1\1", letters):
+            letters = self._read(letters)
+        return " ".join(word if word in self.known else self._read(word) for word in self._words(letters))
+
+    def _words(self, letters: str) -> list[str]:
+        """The likeliest words that ``letters`` are made of."""
+        ended, unknown = [(0.0, 0)], (-math.inf, 0)  # (score, start) of the last word up to each letter
+        for end in range(1, len(letters) + 1):
+            score, start = max(unknown, (ended[-1][0] + self.new_word, end - 1))
+            unknown = score + _NEW_LETTER, start
+            starts = range(max(0, end - self.longest), end)
+            ended.append(max([unknown, *((ended[i][0] + self.known[letters[i:end]], i) for i in starts if letters[i:end] in self.known)]))
+        words, end = [], len(letters)
+        while end:
+            start = ended[end][1]
+            words.append(letters[start:end])
+            end = start
+        return words[::-1]
+
+    def _read(self, signs: str) -> str:
+        log, restored = self.log, []
+        # a path is its score and its letters since all paths last agreed, linked from last to first
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        for run in chain(re.finditer(r"(.)\1*", signs, re.DOTALL), [None]):
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            slot = _readings(run[0]) if run else [("`", 0.0)]  # the sign before "a" has code 0, the end of a word
             for (a, b), (score, done) in paths.items():
                 for letters, cost in slot:
                     x, y, total = a, b, score + cost
                     for letter in letters:
                         code = ord(letter) - 96 if "`" <= letter <= "z" else 0
-                        total += self.log[x][y][code]
+                        total += log[x][y][code]
                         x, y = y, code
                     if (x, y) not in reached or total > reached[x, y][0]:
-                        reached[x, y] = total, done + letters
+                        reached[x, y] = total, (done, letters)
             paths = reached
-        return max(paths.values())[1].rstrip("`")
+            if len(paths) == 1 or not run:
+                state, (score, done) = max(paths.items(), key=lambda path: path[1][0])
+                piece = []
+                while done:
+                    done, letters = done
+                    piece.append(letters)
+                restored += reversed(piece)
+                paths = {state: (score, None)}
+        return "".join(restored).rstrip("`")
+
+
+@lru_cache(10_000)
+def _readings(run: str) -> list[tuple[str, float]]:
+    """(letters, log probability) that a run of one sign may stand for."""
+    letters = [(x, _CHANGED) for x in LOOKALIKES.get(run[0], "")] or [(run[0], 0.0)]
+    # a double letter is seldom one letter; anything longer is stretching of one or two
+    one = _CHANGED * 3 if len(run) == 2 else 0.0
+    return [(x, cost + one) for x, cost in letters] + [(x * 2, cost) for x, cost in letters if len(run) > 1]
 
 
 def _stems(data: np.ndarray, offsets: np.ndarray) -> W.Words:
@@ -160,14 +210,27 @@ def _found(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[int, int, np.n
         yield first, len(offsets) - 1, rows, hashes
 
 
-def train(documents: DataFrame, labels: DataFrame, counts: np.ndarray, usable: Column | None = None) -> tuple[np.ndarray, np.ndarray, float]:
-    """(sorted word hashes, their weights, bias) from at most ``TRAINING_DOCUMENTS`` labelled documents.
+def _known_words(texts: list[pa.Array]) -> dict[str, int]:
+    """How often each word of unaccented letters occurs, if at least ``LEAST_DOCUMENTS`` times."""
+    total: Counter[bytes] = Counter()
+    for _, data, offsets in chain.from_iterable(map(W.text_slices, texts)):
+        words = W.hash_words(data, offsets, W.LETTERS)
+        _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
+        for start, end, times in zip(words.start[at].tolist(), words.end[at].tolist(), n.tolist(), strict=True):
+            total[words.folded[start:end].tobytes()] += times
+    return {word.decode(): n for word, n in total.items() if n >= LEAST_DOCUMENTS and word.isascii()}
+
+
+def train(documents: DataFrame, labels: DataFrame, counts: np.ndarray, usable: Column | None = None) -> tuple[dict[str, int], np.ndarray, np.ndarray, float]:
+    """(known words, sorted word hashes, their weights, bias) from at most ``TRAINING_DOCUMENTS`` labelled documents.
 
     ``labels`` has doc_id and toxic (1: toxic). Without labelled documents no word
     has a weight and every text scores 0.5.
     """
     def fit(batches):
-        restorer, seen, marks = Restorer(counts), [], []
+        batches, seen, marks = list(batches), [], []
+        known = _known_words([batch["text"] for batch in batches])
+        restorer = Restorer(counts, known)
         for batch in batches:
             marks += batch["label"].to_pylist()
             for _, n, rows, hashes in _found(batch["text"], restorer):
@@ -182,16 +245,19 @@ def train(documents: DataFrame, labels: DataFrame, counts: np.ndarray, usable: C
             examples.append((np.concatenate([[0], at]), np.ones(len(at) + 1)))
         weights = Ftrl(len(vocabulary) + 1, l1=3.0, positive=True).fit(examples, np.array(marks), EPOCHS).weights()
         used = np.flatnonzero(weights[1:])
-        yield pa.RecordBatch.from_pydict({"words": [vocabulary[used].tobytes()], "weights": [weights[1:][used].tobytes()], "bias": [weights[0]]})
+        yield pa.RecordBatch.from_pydict({
+            "known": [" ".join(known)], "times": [list(known.values())], "words": [vocabulary[used].tobytes()], "weights": [weights[1:][used].tobytes()], "bias": [weights[0]]},
+            pa.schema({"known": pa.string(), "times": pa.list_(pa.int64()), "words": pa.binary(), "weights": pa.binary(), "bias": pa.float64()}))
 
     sample = labelled_sample(documents, labels, "toxic", F.lit(True) if usable is None else usable, TRAINING_DOCUMENTS)
-    rows = sample.mapInArrow(fit, "words binary, weights binary, bias double").collect() if sample.head(1) else []
+    rows = sample.mapInArrow(fit, "known string, times array<long>, words binary, weights binary, bias double").collect() if sample.head(1) else []
     if not rows:
-        return np.zeros(0, np.uint64), np.zeros(0), 0.0
-    return np.frombuffer(rows[0].words, np.uint64), np.frombuffer(rows[0].weights), rows[0].bias
+        return {}, np.zeros(0, np.uint64), np.zeros(0), 0.0
+    known = dict(zip(rows[0].known.split(), rows[0].times, strict=True))
+    return known, np.frombuffer(rows[0].words, np.uint64), np.frombuffer(rows[0].weights), rows[0].bias
 
 
-def score(documents: DataFrame, counts: np.ndarray, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+def score(documents: DataFrame, counts: np.ndarray, model: tuple[dict[str, int], np.ndarray, np.ndarray, float]) -> DataFrame:
     """(doc_id, score): the probability that the whole text is toxic.
 
     One output row for each input row, repeated rows included. Each distinct word
@@ -200,15 +266,15 @@ def score(documents: DataFrame, counts: np.ndarray, model: tuple[np.ndarray, np.
     shared = documents.sparkSession.sparkContext.broadcast((counts, *model))
 
     def run(batches):
-        counts, vocabulary, weights, bias = shared.value
-        restorer = Restorer(counts)
+        counts, known, vocabulary, weights, bias = shared.value
+        restorer = Restorer(counts, known)
         for batch in batches:
             scores = np.full(batch.num_rows, bias)
             for first, n, rows, hashes in _found(batch["text"], restorer):
                 if len(vocabulary):
                     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                    known = vocabulary[at] == hashes
-                    pairs = np.unique(rows[known] * len(vocabulary) + at[known])
+                    used = vocabulary[at] == hashes
+                    pairs = np.unique(rows[used] * len(vocabulary) + at[used])
                     scores[first : first + n] += np.bincount(pairs // len(vocabulary), weights[pairs % len(vocabulary)], n)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(probability(scores))], ["doc_id", "score"])
 

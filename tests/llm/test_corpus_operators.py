@@ -159,6 +159,21 @@ def test_disguised_words_are_restored():
     assert [restore(x) for x in ("1d10t", "m o r o n", "taaaable")] == ["idiot", "moron", "table"]
 
 
+def test_disguised_words_in_long_spans_are_restored():
+    counts = np.full((27, 27, 27), 0.01)
+    known = {"you": 9, "are": 9, "a": 9, "such": 9, "an": 9, "and": 9, "idiot": 5, "moron": 5}
+    for word in known:
+        codes = [0, 0, *(ord(x) - 96 for x in word), 0]
+        for a, b, c in zip(codes, codes[1:], codes[2:]):
+            counts[a, b, c] += 100
+    texts = ["so " + " ".join("youaresuchanidiotandamoron"), "id" + "i" * 60 + "ot", "/".join(["page"] * 20) + "/1d10t/" + "7" * 50, " ".join("amoron")]
+    data = "".join(texts).encode()
+    spans = toxicity.disguised(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]))
+    restorer = toxicity.Restorer(counts, known)
+    found = {row: restorer.restore(span) for row, span in spans}
+    assert found[0] == "you are such an idiot and a moron" and found[1] == "idiot" and "/idiot/" in found[2] and found[3] == "a moron"
+
+
 def test_model_predicts_better_than_word_shares(documents):
     scores, _ = language_model.score_documents(documents, F.col("doc_id") % 7 != 2)
     rows = {r.doc_id: r for r in scores.collect()}
