@@ -110,7 +110,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, all columns unchanged."""
+    """The documents without any benchmark window, all columns unchanged.
+
+    Benchmark items without an id count too.
+    """
+    benchmark = benchmark.withColumn("item_id", F.coalesce(F.col("item_id").cast("string"), F.lit("")))
     hit = find_contamination(documents, benchmark).where(F.size("hits") > 0).select("doc_id")
     return documents.join(hit, "doc_id", "left_anti")
 

@@ -50,16 +50,19 @@ def budgets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     return sources.select("source", "source_size", "rows", target.alias("target"))
 
 
-def mix(sized: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS, **shares) -> DataFrame:
+def mix(sized: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS, row_key: str | None = None, **shares) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken): words the mix takes of each document.
 
     ``sized`` has doc_id, source, size in words and quality, a positive weight (null
     counts as 1). The last document of a source's sample is taken in part, so sources
     meet their targets to the word. The choice depends on ``seed`` and the ids alone.
-    Empty documents take nothing; repeated rows count as documents of their own.
+    Empty documents take nothing; repeated rows count as documents of their own. The
+    column ``row_key`` of ``sized`` tells rows with equal or null ids apart and is kept.
     """
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = sized.select("doc_id", "source", "size", (-F.log(uniform) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-6))).alias("key"))
+    keys = [row_key] if row_key else []
+    # hashes skip nulls, so the key has a say only where there is no id
+    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed), *(F.when(F.col("doc_id").isNull(), F.col(key)) for key in keys)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    rows = sized.select("doc_id", *keys, "source", "size", (-F.log(uniform) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-6))).alias("key"))
     shared = budgets(sized, **shares).withColumnRenamed("source", "of")
     rows = rows.join(shared, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # keys below a given value hold a known share of unit-weight documents, so slices stay even
@@ -68,21 +71,22 @@ def mix(sized: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS, **shares)
     earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("of", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
     rows = rows.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", *keys).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sampled = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", sampled - before))
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select("doc_id", *keys, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def sized_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def sized_documents(documents: DataFrame, labels: DataFrame, row_key: str | None = None) -> DataFrame:
     """(doc_id, source, size, quality): documents labelled good weigh twice as much as the
-    unlabelled, and these twice as much as documents labelled bad."""
+    unlabelled, and these twice as much as documents labelled bad. ``row_key`` is kept."""
+    keys = [row_key] if row_key else []
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    sized = documents.select("doc_id", "source", word_count().alias("size")).join(marks, "doc_id", "left")
+    sized = documents.select("doc_id", *keys, "source", word_count().alias("size")).join(marks, "doc_id", "left")
     quality = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).otherwise(1.0)
-    return cut_lineage(sized.select("doc_id", "source", "size", quality.alias("quality")))
+    return cut_lineage(sized.select("doc_id", *keys, "source", "size", quality.alias("quality")))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
     return np.frombuffer(rows[0].weights, np.float32) if rows else np.zeros(FEATURES, np.float32)
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    scores = np.full(len(texts), float(weights[0]))
+    for first, data, offsets in W.text_slices(texts):
+        for rows, ids, values in features(data, offsets):
+            scores[first : first + len(offsets) - 1] += np.bincount(rows, weights[ids] * values, len(offsets) - 1)
+    return probability(scores)
+
+
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """(doc_id, score): the probability that the whole text is of good quality.
 
@@ -99,13 +107,8 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
-        w = shared.value
         for batch in batches:
-            scores = np.full(batch.num_rows, float(w[0]))
-            for first, data, offsets in W.text_slices(batch["text"]):
-                for rows, ids, values in features(data, offsets):
-                    scores[first : first + len(offsets) - 1] += np.bincount(rows, w[ids] * values, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(probability(scores))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch["text"], shared.value))], ["doc_id", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
@@ -114,11 +117,15 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, all columns unchanged.
 
-    Rows are matched by doc_id, so documents with a null id, which no label or score
-    can refer to, are dropped.
+    Each row is judged by its own text, whether its id is null, repeated or neither.
     """
-    good = score(documents, train(documents, labels)).where(F.col("score") >= threshold)
-    return documents.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    shared = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], shared.value) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

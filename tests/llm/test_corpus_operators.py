@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from parley.llm import contamination, fingerprints, jaccard_join, language_model, mixing, pages, personal_data, quality, substring_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, source string, n_words string"  # n_words clashes with a result column
@@ -181,6 +182,21 @@ def test_model_predicts_better_than_word_shares(documents):
     assert all(r.score < 0 and r.base_score < 0 for r in rows.values())
 
 
+def test_corpus_keeps_rows_with_null_and_repeated_ids(spark, texts, tmp_path):
+    rows = [(None, texts[7]), (None, texts[8]), (1, texts[11]), (1, texts[11]), (1, texts[13]), (2, texts[17])]
+    frame = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(None, texts[17])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert quality.keep_good(frame, labels, threshold=0.4).count() == 6  # without labels all texts score 0.5
+    frame = frame.withColumn(corpus_pipeline.ROW_KEY, F.monotonically_increasing_id())
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:]):
+        frame.write.parquet(f"{tmp_path}/{number}")
+        frame = stage(spark, spark.read.parquet(f"{tmp_path}/{number}"), str(tmp_path))
+    left = sorted((row.doc_id or 0, row.text) for row in frame.collect())
+    assert left == sorted([(0, texts[7]), (0, texts[8]), (1, texts[11]), (1, texts[13])])
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert jaccard_join.link_documents(none).count() == 0
