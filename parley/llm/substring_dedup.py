@@ -113,7 +113,7 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
             counts, removed, kept = [], [], []
             for text, edges in zip(batch["text"], batch["edges"], strict=True):
                 text = text.as_py()
-                words = _split(text) if text else []
+                words = split_words(text) if text else []
                 lost = np.zeros(len(words) + 1, np.int64)
                 if edges.is_valid:
                     at = edges.values.to_numpy()
@@ -128,7 +128,8 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
     return both.mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
 
 
-def _split(text: str) -> list[str]:
+def split_words(text: str) -> list[str]:
+    """Words between ASCII white space."""
     # str.split() without an argument would also split at non-ASCII spaces
     for space in "\t\n\x0b\f\r":
         text = text.replace(space, " ")
