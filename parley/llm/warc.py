@@ -121,7 +121,7 @@ class ArchiveReader(DataSourceReader):
                 stream = io.BufferedReader(file, 1 << 16)
                 for row in self.records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
                     rows.append(row)
-                    held += 500 + len(row[-1] or b"") * self.payload
+                    held += 500 + (len(row[-1] or b"") if self.payload else 0)
                     if held > BATCH_BYTES:
                         yield _batch(rows, names, kinds)
                         rows, held = [], 0
