@@ -19,6 +19,7 @@ from collections import Counter
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,33 +100,36 @@ def neighbours(words: DataFrame) -> DataFrame:
     edges = edges.where("step.below.leads").select(
         F.col("step.above.node").alias("node"), F.col("step.below.node").alias("child"),
         _letters("letters", "step.above.depth", "step.below.depth - step.above.depth").alias("label"), "step.below.ends", "step.below.heads")
+    # each step joins the same edges, so they are dealt and sorted once
+    edges = edges.repartition("node").sortWithinPartitions("node").persist(StorageLevel.DISK_ONLY)
 
     own = paths.select("reversed", "letters", F.inline("path")).where("depth >= if(reversed, ceil(char_length(letters) / 2), floor(char_length(letters) / 2))")
-    # at its own nodes a word may lose its next letter; the other edits take an edge
-    states = own.select("reversed", "letters", "node", "ends", "heads", F.inline(F.expr("array(struct(depth as position, 0 as edits), struct(depth + 1 as position, 1 as edits))")))
-    ended = "edits = 1 and ends and position = char_length(letters)"
-    alive = "heads != 0 and (edits = 0 or position < char_length(letters) and shiftright(heads, ascii(substring(letters, position + 1, 1)) % 64) & 1 = 1)"
-    rest = "substring(label, 2)"
-    positions = F.expr(f"""case
-        when edits = 1 then if(substring(letters, position + 1, char_length(label)) = label, array(position + char_length(label)), null)
-        else filter(array(
-            if(position < char_length(letters) and substring(letters, position + 1, 1) != substring(label, 1, 1)
-               and substring(letters, position + 2, char_length(label) - 1) = {rest}, position + char_length(label), null),
-            if(substring(letters, position + 1, char_length(label) - 1) = {rest}, position + char_length(label) - 1, null)), p -> p is not null) end""")
-    found, level = [], 0
+    states = own.where("heads != 0").select("reversed", "letters", "node", F.col("depth").alias("position"))
+    # A word leaves its own path where another one has a different letter. It looks for
+    # words that have a letter more or a greater letter there; the others look for it.
+    edited = F.expr("""filter(array(
+        if(substring(letters, position + 1, char_length(label) - 1) = substring(label, 2), position + char_length(label) - 1, null),
+        if(position < char_length(letters) and substring(letters, position + 1, 1) < label
+           and substring(letters, position + 2, char_length(label) - 1) = substring(label, 2), position + char_length(label), null)), at -> at is not null)""")
+    level = states.join(edges, "node").where("not startswith(label, substring(letters, position + 1, 1)) or position = char_length(letters)").withColumn("position", F.explode(edited))
+    spelled = "substring(letters, position + 1, char_length(label)) = label"
+    ended = "ends and position = char_length(letters)"
+    alive = "position < char_length(letters) and shiftright(heads, ascii(substring(letters, position + 1, 1)) % 64) & 1 = 1"
+    found = []
     while True:
-        found.append(states.where(ended).select("reversed", "letters", "node"))
-        walking = states.where(alive).select("reversed", "letters", "node", "position", "edits")
-        stepped = walking.join(edges, "node").select("reversed", "letters", F.col("child").alias("node"), "ends", "heads", F.explode(positions).alias("position"), F.lit(1).alias("edits"))
-        level += 1
-        states = stored(stepped.where(f"({ended}) or ({alive})"), f"level-{level}")
+        level = level.select("reversed", "letters", F.col("child").alias("node"), "position", "ends", "heads").where(f"({ended}) or ({alive})")
+        level = stored(level, f"level-{len(found)}")
+        found.append(level.where(ended).select("reversed", "letters", "node"))
+        states = level.where(alive).select("reversed", "letters", "node", "position")
         if states.isEmpty():
             break
+        level = states.join(edges, "node").where(spelled).withColumn("position", F.expr("position + char_length(label)"))
+    edges.unpersist()
 
     ends = words.select("word", F.explode(F.array(F.xxhash64(F.lit(False), "word"), F.xxhash64(F.lit(True), F.reverse("word")))).alias("node"))
     pairs = reduce(DataFrame.union, found).join(ends.withColumnRenamed("word", "other"), "node")
-    pairs = pairs.select(F.expr("if(reversed, reverse(letters), letters)").alias("word"), "other")
-    return pairs.where(F.levenshtein("word", "other", 1) == 1).distinct()
+    pairs = pairs.select(F.expr("if(reversed, reverse(letters), letters)").alias("word"), "other").where(F.levenshtein("word", "other", 1) == 1).distinct()
+    return pairs.select(F.inline(F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))))
 
 
 def spelling_groups(documents: DataFrame) -> DataFrame:
