@@ -107,10 +107,10 @@ def neighbours(words: DataFrame) -> DataFrame:
     states = own.where("heads != 0").select("reversed", "letters", "node", F.col("depth").alias("position"))
     # A word leaves its own path where another one has a different letter. It looks for
     # words that have a letter more or a greater letter there; the others look for it.
-    edited = F.expr("""filter(array(
+    edited = F.expr("""array(
         if(substring(letters, position + 1, char_length(label) - 1) = substring(label, 2), position + char_length(label) - 1, null),
         if(position < char_length(letters) and substring(letters, position + 1, 1) < label
-           and substring(letters, position + 2, char_length(label) - 1) = substring(label, 2), position + char_length(label), null)), at -> at is not null)""")
+           and substring(letters, position + 2, char_length(label) - 1) = substring(label, 2), position + char_length(label), null))""")
     level = states.join(edges, "node").where("not startswith(label, substring(letters, position + 1, 1)) or position = char_length(letters)").withColumn("position", F.explode(edited))
     spelled = "substring(letters, position + 1, char_length(label)) = label"
     ended = "ends and position = char_length(letters)"
