@@ -20,6 +20,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -91,6 +92,11 @@ def banned_users(messages: DataFrame, terms: list[str]) -> DataFrame:
     )
 
 
+def merge_bans(*tables: DataFrame) -> DataFrame:
+    """One ban table from several: per author (null is one author) the least first_hit_seq."""
+    return reduce(DataFrame.unionByName, tables).groupBy("user_name").agg(F.min(FIRST_HIT).alias(FIRST_HIT))
+
+
 def banned_user_lookup(messages: DataFrame, terms: list[str]) -> DataFrame:
     """seq, user_name, was_banned: the author's first hit came before this row."""
     flagged = messages.select("seq", "user_name", contains_any("text", terms).alias("hit"))

@@ -31,41 +31,31 @@ def tag_versions(messages: DataFrame, spans: DataFrame) -> DataFrame:
     ``hit`` tells whether the version's list matches the text, ``hit_before`` whether
     the list it replaced would (terms verbatim; an empty list matches nothing).
 
-    Each row of ``version_spans`` is the span [from_seq, next from_seq); together the spans
-    cover every seq from the first from_seq on, so each later message lies in
-    exactly one span and earlier messages in none. Seq values from the first
-    from_seq are cut into buckets of equal width, each span is listed once per
-    bucket it overlaps (spans are disjoint, so at most one row per version plus
-    one per bucket), and messages join those rows on their bucket before the
-    span test keeps the one version that holds them. No message is compared
-    with a version outside its bucket.
+    Each row of ``version_spans`` is the span [from_seq, next from_seq), the last one
+    without end. Seq values between the first and the last from_seq are cut into as many
+    buckets as there are versions, and each span is listed once per bucket it overlaps
+    (spans are disjoint, so there are at most twice as many rows as versions). Messages
+    join those rows on their bucket before the span test keeps the one version that holds
+    them. Messages may be a stream.
     """
-    stats = spans.agg(F.min("_from").alias("lo"), F.count(F.lit(1)).alias("n")).first()
-    top = messages.agg(F.max("seq").alias("hi")).first()["hi"]
-    untagged = F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit"), F.lit(False).alias("hit_before")
-    if stats["lo"] is None or top is None or top < stats["lo"]:
-        return messages.select("*", *untagged)
-    lo, hi = stats["lo"], top
-    width = max(1, (hi - lo + 1) // max(1, stats["n"]))
+    stats = spans.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return messages.select("*", F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit"), F.lit(False).alias("hit_before"))
+    lo, hi = stats["lo"], stats["hi"]
+    width = (hi - lo) // stats["n"] + 1
 
     def bucket(c):
-        return F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
+        return F.least(F.floor((c - F.lit(lo)) / F.lit(width)), F.lit((hi - lo) // width)).cast("long")
 
-    first = bucket(F.col("_from"))
-    last = bucket(F.least(F.coalesce(F.col("_to") - 1, F.lit(hi)), F.lit(hi)))
-    listed = spans.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, last)))
-    later = messages.where(F.col("seq") >= F.lit(lo)).withColumn("_bucket", bucket(F.col("seq")))
+    held = spans.where("_to is null or _to > _from")
+    listed = held.withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from")), bucket(F.coalesce(F.col("_to") - 1, F.lit(hi))))))
     inside = (F.col("seq") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("seq") < F.col("_to")))
-    joined = later.join(listed, "_bucket").where(inside)
+    joined = messages.join(listed, (bucket(F.col("seq")) == F.col("_bucket")) & inside, "left")
 
     def holds(terms):
         return F.coalesce(F.exists(terms, lambda t: F.contains(F.col("text"), t)), F.lit(False))
 
-    tagged = joined.select(
-        *messages.columns, F.col("_v").alias("version"), holds("_terms").alias("hit"), holds("_old_terms").alias("hit_before")
-    )
-    earlier = messages.where(F.col("seq") < F.lit(lo)).select("*", *untagged)
-    return tagged.unionByName(earlier)
+    return joined.select(*messages.columns, F.col("_v").alias("version"), holds("_terms").alias("hit"), holds("_old_terms").alias("hit_before"))
 
 
 def replace_term_list(messages: DataFrame, versions: DataFrame) -> DataFrame:

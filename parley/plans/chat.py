@@ -14,8 +14,7 @@ from parley.functions.text import fold_latin1
 from parley.operators import bans, matching, ordering, payloads, reports, versions
 from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, SENT_AT_EXPR, with_ctes
 from parley.session import new_run_dir
-from parley.sinks import ban_table
-from parley.sinks.files import read_written, read_topic_files, write_ndjson, write_ordered_text, write_topic_files
+from parley.sinks.files import guard_not_input, read_written, read_topic_files, write_ndjson, write_ordered_text, write_topic_files
 from parley.sources.tables import load_terms, read_chat, read_term_versions
 
 
@@ -440,13 +439,15 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_message_report(read_chat(spark, tables_dir))
 
 
-def merge_slice_into_ban_table(spark: SparkSession, table: str, messages: DataFrame, terms: list[str]) -> DataFrame:
-    """Merge the bans found in a slice of chat into a stored ban table; returns the table.
+def merge_slice_into_ban_table(spark: SparkSession, stored: str | None, messages: DataFrame, terms: list[str], out: str) -> DataFrame:
+    """Merge the bans found in a slice of chat into a stored ban table; writes and returns the merged table.
 
-    The table keeps each author's earliest first hit. Only authors the slice
-    adds or moves earlier are written; merging the same slice again writes
-    nothing and changes nothing.
+    Each author keeps the earliest first hit, so merging a slice again changes nothing. The
+    merged table goes to ``out``; the stored one (none at first) stays as it is.
     """
-    new = bans.banned_users(messages.select("seq", "user_name", "text"), terms)
-    ban_table.upsert(spark, table, new)
-    return ban_table.read_bans(spark, table)
+    found = bans.banned_users(messages.select("seq", "user_name", "text"), terms).select("user_name", bans.FIRST_HIT)
+    if stored:
+        guard_not_input(spark, [out], stored)
+        found = bans.merge_bans(spark.read.parquet(stored), found)
+    found.write.mode("overwrite").parquet(out)
+    return read_written(spark, out, found)

@@ -2,15 +2,12 @@
 
 Every job takes a streaming DataFrame (from a topic, or from files landing in a
 folder), an output folder and a checkpoint folder, and returns the started
-``StreamingQuery``. Checkpoints hold source offsets and ban state. Chat,
-raw-line, topic and versioned-list streams keep bans in a ban log inside the
-checkpoint folder and judge each micro-batch on the JVM (``streaming.ban_log``);
-the ``moderate_stream`` form keeps one flag per banned author in the state
-store instead (``streaming.state``). File sinks commit each micro-batch exactly once, and
-``foreachBatch`` sinks write each batch to a folder named by its id with
-overwrite, so a replayed batch rewrites the same rows. Long-running queries trigger every second, which is also how
-often progress and state are checkpointed; tests drain a folder with
-``availableNow``.
+``StreamingQuery``. Checkpoints hold source offsets and bans, which Spark keeps as
+streaming state (``streaming.history``). File sinks commit each micro-batch exactly
+once, and ``foreachBatch`` sinks write each batch to a folder named by its id with
+overwrite, so a replayed batch rewrites the same rows. Long-running queries trigger
+every second, which is also how often progress and state are checkpointed; tests drain
+a folder with ``availableNow``.
 """
 
 from __future__ import annotations
@@ -26,15 +23,11 @@ from parley.functions.render import transcript_line
 from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, field, naive_fields
 from parley.operators.lines import MIN_FIELDS
-from parley.operators.matching import route_of
+from parley.operators.ordering import global_positions
 from parley.operators.versions import tag_versions, version_spans
-from parley.schema import CHAT_SCHEMA, LINES_SCHEMA
-from parley.sinks import ban_table
+from parley.schema import CHAT_SCHEMA, LINES_SCHEMA, VERDICT_BANNED_WORD, VERDICT_OK
 from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
-from parley.streaming.ban_log import COMPACT_EVERY, batch_folder_writer, run_logged_moderation
-from parley.streaming.state import judge_stream
-
-DEFAULT_TRIGGER = {"processingTime": "1 second"}
+from parley.streaming.history import DEFAULT_TRIGGER, batch_folder, flagged_chat, run_judged, run_with_history
 
 
 def read_chat_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,33 +61,19 @@ def _foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, trigger: dict |
 # --- chat streams -----------------------------------------------------------------
 
 
-def moderate_stream(chat: DataFrame, terms: list[str], *extra: str) -> DataFrame:
-    """seq, user_name, hit, verdict, route (+ extra columns) with ban state in the state store.
-
-    The ``run_*`` chat jobs below keep bans in a ban log instead (see
-    ``streaming.ban_log``); this form suits sources whose batches are small.
-    """
-    flagged = chat.select("seq", "user_name", contains_any("text", terms).alias("hit"), *extra)
-    return judge_stream(flagged, carry=extra).withColumn("route", route_of("hit"))
-
-
 def run_moderation(
     chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Moderate a chat stream into ``out/batch_id=<id>`` (seq, user_name, hit, verdict, route)."""
-    return run_logged_moderation(chat, terms, checkpoint, batch_folder_writer(out), trigger=trigger)
+    return run_judged(flagged_chat(chat, terms), batch_folder(out, "seq", "user_name", "hit", "verdict", "route"), checkpoint, trigger)
 
 
 def run_late_tolerant(
     chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Judge by arrival only: no watermark, so an old send date never drops a row."""
-
-    def write(judged: DataFrame, batch_id: int) -> None:
-        rows = judged.select("seq", sent_at("date_text").alias("sent_at"), "verdict")
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return run_logged_moderation(chat, terms, checkpoint, write, extra=("date_text",), trigger=trigger)
+    write = batch_folder(out, "seq", sent_at("date_text").alias("sent_at"), "verdict")
+    return run_judged(flagged_chat(chat, terms, "date_text"), write, checkpoint, trigger)
 
 
 def run_route(
@@ -123,7 +102,7 @@ def run_transcript(
         finally:
             lines.unpersist()
 
-    return run_logged_moderation(chat, terms, checkpoint, write, extra=("date_text", "text"), trigger=trigger)
+    return run_judged(flagged_chat(chat, terms, "date_text", "text"), write, checkpoint, trigger)
 
 
 def run_callback(
@@ -138,16 +117,15 @@ def run_callback(
     Delivery is at least once: after a failure a batch can be handed over
     again with the same id, so ``callback`` must be idempotent on it.
     """
-    return run_logged_moderation(chat, terms, checkpoint, callback, trigger=trigger)
+    def hand_over(judged: DataFrame, batch_id: int) -> None:
+        callback(judged.select("seq", "user_name", "hit", "verdict", "route"), batch_id)
+
+    return run_judged(flagged_chat(chat, terms), hand_over, checkpoint, trigger)
 
 
 def keyed_store(store: str) -> Callable[[DataFrame, int], None]:
     """A callback that stores each batch's rows under its id; a redelivery overwrites them."""
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("seq", "verdict").write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-
-    return store_batch
+    return batch_folder(store, "seq", "verdict")
 
 
 def run_ban_table_upsert(
@@ -155,24 +133,41 @@ def run_ban_table_upsert(
 ) -> StreamingQuery:
     """Keep a ban table (user_name, first_hit_seq) current from a chat stream.
 
-    Batch ``b`` writes version ``b`` of the ban log with the authors it bans
-    that no older version holds; a replayed batch rewrites the same version, so
-    the merge is safe to repeat (see ``sinks.ban_table``).
+    An author is banned once, by one message, so each batch adds the authors whose first
+    offence it holds and no row ever changes.
     """
-    hits = chat.where(contains_any("text", terms)).select("seq", "user_name")
+    def add_bans(judged: DataFrame, batch_id: int) -> None:
+        bans = judged.where(F.col("verdict") == VERDICT_BANNED_WORD)
+        batch_folder(table, "user_name", F.col("seq").alias("first_hit_seq"))(bans, batch_id)
+
+    return run_judged(flagged_chat(chat, terms), add_bans, checkpoint, trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("user_name").agg(F.min("seq").alias("first_hit_seq"))
-        ban_table.upsert(batch.sparkSession, table, new, version=batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            ban_table.compact(batch.sparkSession, table, through=batch_id)
 
-    return _foreach_batch(hits, merge, checkpoint, trigger)
+def run_user_report(chat: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a running summary per author; ``user_report`` reads it.
+
+    Each batch stores the totals so far of the authors it holds, taken from the state. The
+    number of messages shown before a ban is settled by the batch that holds the ban: it is
+    what the author wrote so far less what follows from the offending message on.
+    """
+    def summarise(judged: DataFrame, batch_id: int) -> None:
+        blocked = F.count(F.when(F.col("verdict") != VERDICT_OK, 1))
+        authors = judged.groupBy("user_name").agg(
+            F.max("n_messages").alias("n_messages"), F.max("n_hits").alias("n_hits"), F.min("first_hit").alias("first_hit_seq"),
+            F.when(F.max(F.col("verdict") == VERDICT_BANNED_WORD), F.max("n_messages") - blocked).alias("n_ok"))
+        batch_folder(out, "*")(authors, batch_id)
+
+    return run_judged(flagged_chat(chat, terms), summarise, checkpoint, trigger, n_messages=F.count("*"), n_hits=F.count(F.when(F.col("hit"), 1)))
 
 
-def read_ban_table(spark, table: str) -> DataFrame | None:
-    """The ban table kept by ``run_ban_table_upsert``."""
-    return ban_table.read_bans(spark, table)
+def user_report(spark, out: str) -> DataFrame:
+    """user_name, n_messages, n_hits, n_ok, n_user_banned, first_hit_seq: the summary after the last batch."""
+    # totals only grow, so the greatest ones are the latest
+    latest = spark.read.parquet(out).groupBy("user_name").agg(
+        F.max("n_messages").alias("n_messages"), F.max("n_hits").alias("n_hits"), F.max("n_ok").alias("n_ok"), F.min("first_hit_seq").alias("first_hit_seq"))
+    n_ok = F.when(F.col("first_hit_seq").isNull(), F.col("n_messages")).otherwise(F.col("n_ok"))
+    blocked = F.when(F.col("first_hit_seq").isNull(), 0).otherwise(F.col("n_messages") - n_ok - 1).cast("long")
+    return latest.select("user_name", "n_messages", "n_hits", n_ok.alias("n_ok"), blocked.alias("n_user_banned"), "first_hit_seq")
 
 
 def run_verdict_counts(
@@ -188,7 +183,7 @@ def run_verdict_counts(
         counts = judged.groupBy("verdict").agg(F.count(F.lit(1)).alias("n_messages"))
         counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_logged_moderation(chat, terms, checkpoint, count, trigger=trigger)
+    return run_judged(flagged_chat(chat, terms), count, checkpoint, trigger)
 
 
 # How many of the most active authors the hot-author report adds up.
@@ -250,22 +245,14 @@ def verdict_totals(spark, out: str) -> DataFrame:
 def run_term_list_updates(
     chat: DataFrame, versions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Moderate under versioned term lists; bans are kept per (author, version).
+    """Moderate under versioned term lists; bans are kept per author and version.
 
-    The ban log's key is the JSON of author and version, so a ban ends when
-    the version changes. Each batch writes ``out/batch_id=<id>`` with seq,
-    version and verdict.
+    A ban therefore ends when the version changes. Each batch writes
+    ``out/batch_id=<id>`` with seq, version and verdict.
     """
-    spans = version_spans(versions)
-
-    def flag(batch: DataFrame) -> DataFrame:
-        tagged = tag_versions(batch.select("seq", "user_name", "text"), spans)
-        return tagged.select("seq", F.to_json(F.struct("user_name", "version")).alias("ban_key"), "version", "hit")
-
-    def write(judged: DataFrame, batch_id: int) -> None:
-        judged.select("seq", "version", "verdict").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return run_logged_moderation(chat, [], checkpoint, write, trigger=trigger, flag=flag, key="ban_key")
+    tagged = tag_versions(chat.select("seq", "user_name", "text"), version_spans(versions))
+    flagged = tagged.select("seq", F.struct("user_name", "version").alias("author"), "version", "hit")
+    return run_judged(flagged, batch_folder(out, "seq", "version", "verdict"), checkpoint, trigger, key="author")
 
 
 def run_file_moderation(
@@ -276,37 +263,29 @@ def run_file_moderation(
     Each batch writes ``out/batch_id=<id>/route=<route>`` with line_id, line and
     verdict; the author is field 5 and the text field 6 of each kept line.
     """
-
-    def flag(batch: DataFrame) -> DataFrame:
-        text = batch.select("line_id", decode_line("line").alias("line"))
-        parts = naive_fields("line")
-        kept = text.where(F.size(parts) >= MIN_FIELDS)
-        return kept.select(
-            F.col("line_id").alias("seq"),
-            field(parts, 5).alias("user_name"),
-            contains_any(field(parts, 6), terms).alias("hit"),
-            "line",
-        )
+    parts = naive_fields("line")
+    kept = lines.select("line_id", decode_line("line").alias("line")).where(F.size(parts) >= MIN_FIELDS)
+    flagged = kept.select(
+        F.col("line_id").alias("seq"), field(parts, 5).alias("user_name"), contains_any(field(parts, 6), terms).alias("hit"), "line")
 
     def write(judged: DataFrame, batch_id: int) -> None:
         rows = judged.select(F.col("seq").alias("line_id"), "line", "verdict", "route")
         rows.write.mode("overwrite").partitionBy("route").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_logged_moderation(lines, terms, checkpoint, write, extra=("line",), trigger=trigger, flag=flag)
+    return run_judged(flagged, write, checkpoint, trigger)
 
 
 # --- topic streams ---------------------------------------------------------------------
 
 
 def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
-    """Valid records as (partition, offset, arrival struct, broker time in microseconds, date, user, text, hit)."""
+    """Valid records as (partition, offset, arrival struct, date, user, text, hit)."""
     p = records.withColumn("p", checked_payload("value"))
     valid = p.where(F.col("p.reason").isNull())
     return valid.select(
         "partition",
         "offset",
         F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_arrival"),
-        F.unix_micros("timestamp").alias("_position"),
         F.col("p.date").alias("date_text"),
         F.col("p.user").alias("user_name"),
         F.col("p.text").alias("text"),
@@ -319,30 +298,11 @@ def run_topic_moderation(
     """Decode topic records, judge valid ones with bans kept across batches, print transcript lines.
 
     Each batch writes ``out/batch_id=<id>`` with partition, offset, user_name,
-    verdict and line. Within a batch records are ordered by (timestamp,
-    partition, offset); the ban log records each first hit's broker time.
+    verdict and line. Records are ordered by (timestamp, partition, offset).
     """
-
-    def write(judged: DataFrame, batch_id: int) -> None:
-        rows = judged.select(
-            "partition",
-            "offset",
-            "user_name",
-            "verdict",
-            transcript_line("verdict", "date_text", "user_name", "text").alias("line"),
-        )
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return run_logged_moderation(
-        records,
-        terms,
-        checkpoint,
-        write,
-        trigger=trigger,
-        flag=lambda batch: _valid_topic_rows(batch, terms),
-        order="_arrival",
-        position="_position",
-    )
+    line = transcript_line("verdict", "date_text", "user_name", "text").alias("line")
+    write = batch_folder(out, "partition", "offset", "user_name", "verdict", line)
+    return run_judged(_valid_topic_rows(records, terms), write, checkpoint, trigger, order="_arrival")
 
 
 def run_quarantine(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -363,25 +323,16 @@ def run_subscription(records: DataFrame, out: str, checkpoint: str, trigger: dic
 def run_replay_numbering(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Number replayed records by arrival: seq continues from the records of earlier batches.
 
-    Each batch stores its size under its id; batch ``b`` starts counting at the
-    total size of batches before ``b``, so a replayed batch gets the same seq.
+    Each batch stores how many records there were up to its end. The next one starts
+    there, so it reads one row, and a replayed batch gets the same seq.
     """
-    from parley.operators.ordering import global_positions
-
     def number(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = batch.select(*ARRIVAL_ORDER, payload_text("value").alias("value"))
         ranked = global_positions(decoded, ARRIVAL_ORDER, "pos").persist()
-        size = ranked.count()
-        sizes = ban_table.read_if_present(spark, f"{out}/sizes")
-        base = 0
-        if sizes is not None:
-            base = sizes.where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
-        numbered = ranked.select((F.col("pos") + F.lit(base)).alias("seq"), "partition", "offset", "value")
-        numbered.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
-        spark.createDataFrame([(size,)], "n bigint").write.mode("overwrite").parquet(
-            f"{out}/sizes/batch_id={batch_id}"
-        )
+        before = spark.read.parquet(f"{out}/totals/batch_id={batch_id - 1}").first()["n"] if batch_id else 0
+        batch_folder(f"{out}/records", (F.col("pos") + before).alias("seq"), "partition", "offset", "value")(ranked, batch_id)
+        batch_folder(f"{out}/totals", "n")(spark.range(1).select(F.lit(before + ranked.count()).cast("long").alias("n")), batch_id)
         ranked.unpersist()
 
     return _foreach_batch(records, number, checkpoint, trigger)
@@ -390,27 +341,13 @@ def run_replay_numbering(records: DataFrame, out: str, checkpoint: str, trigger:
 def run_dedupe(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Drop retried records: a non-empty payload seen before, in this or an earlier batch.
 
-    Each batch keeps the first arrival of every SHA-256 digest that no earlier batch
-    stored, and stores the new digests under its id in the checkpoint folder. A replayed
-    batch reads only older ids and rewrites its own, so it changes nothing. Null and
-    empty payloads pass. Each batch writes ``out/batch_id=<id>`` (partition, offset).
+    The state holds the first arrival of every SHA-256 digest. Null and empty payloads
+    pass. Each batch writes ``out/batch_id=<id>`` (partition, offset).
     """
-    seen = f"{checkpoint.rstrip('/')}/digests"
+    rows = records.select("partition", "offset", F.struct(*ARRIVAL_ORDER).alias("_arrival"), F.when(F.length("value") > 0, F.sha2("value", 256)).alias("digest"))
 
-    def keep_new(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        real = batch.where(F.length("value") > 0).select(F.sha2("value", 256).alias("digest"), F.struct(*ARRIVAL_ORDER).alias("a"))
-        firsts = real.groupBy("digest").agg(F.min("a").alias("a"))
-        older = ban_table.read_if_present(spark, seen)
-        if older is not None:
-            firsts = firsts.join(older.where(F.col("batch_id") < batch_id).select("digest"), "digest", "left_anti")
-        firsts = firsts.select("digest", "a.partition", "a.offset").persist()
-        try:
-            blank = batch.where(F.col("value").isNull() | (F.length("value") == 0)).select("partition", "offset")
-            kept = firsts.select("partition", "offset").unionByName(blank)
-            kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            firsts.select("digest").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
-        finally:
-            firsts.unpersist()
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(F.col("digest").isNull() | (F.col("_arrival") == F.col("first")))
+        batch_folder(out, "partition", "offset")(kept, batch_id)
 
-    return _foreach_batch(records, keep_new, checkpoint, trigger)
+    return run_with_history(rows, "digest", {"first": F.min("_arrival")}, keep_first, checkpoint, trigger)

@@ -196,20 +196,20 @@ def test_term_version_impact(spark, golden):
     }
 
 
-def test_ban_log_merges_write_only_changes(spark, golden, scratch):
+def test_ban_table_merges_keep_the_earliest_ban(spark, golden, scratch):
     from parley.plans.chat import merge_slice_into_ban_table
 
-    table = scratch + "/bans"
-    late = golden.where("seq >= 5")
-    early = golden.where("seq < 5")
-    first = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, late, TERMS).collect()}
-    assert first == {"cy": 5, "di": 6, "ana": 10}
-    merged = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, early, TERMS).collect()}
-    assert merged == {"bo": 1, "cy": 5, "di": 6, "ana": 10}
-    again = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, golden, TERMS).collect()}
-    assert again == merged
-    # the last merge found nothing new, so its version holds no rows
-    assert spark.read.parquet(table).where("version = 2").count() == 0
+    def merge(stored, messages, out):
+        table = merge_slice_into_ban_table(spark, stored and f"{scratch}/{stored}", messages, TERMS, f"{scratch}/{out}")
+        return {r.user_name: r.first_hit_seq for r in table.collect()}
+
+    assert merge(None, golden.where("seq >= 5"), "late") == {"cy": 5, "di": 6, "ana": 10}
+    both = {"bo": 1, "cy": 5, "di": 6, "ana": 10}
+    assert merge("late", golden.where("seq < 5"), "both") == both
+    assert merge("both", golden, "again") == both
+    assert merge("both", golden.where("seq < 0"), "nothing") == both
+    with pytest.raises(ValueError, match="overlaps the input"):
+        merge("both", golden, "both")
 
 
 def _tagged(messages, rows):
@@ -234,32 +234,3 @@ def test_versions_match_a_sequential_search(spark, golden, many):
     table = spark.createDataFrame(rows, "version int, from_seq bigint, terms array<string>")
     got = sorted((r.seq, r.version, r.hit) for r in versions.replace_term_list(golden, table).collect())
     assert got == _tagged([(r.seq, r.text) for r in golden.collect()], rows)
-
-
-def test_ban_log_compaction(spark, golden, scratch):
-    from parley.plans.chat import merge_slice_into_ban_table
-    from parley.sinks import ban_table
-
-    table = scratch + "/bans"
-    for lo, hi in [(0, 3), (3, 7), (7, 11)]:
-        merge_slice_into_ban_table(spark, table, golden.where(f"seq >= {lo} AND seq < {hi}"), TERMS)
-    before = sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect())
-    covered = ban_table.compact(spark, table)
-    assert covered == 2
-    assert sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect()) == before
-    merge_slice_into_ban_table(spark, table, golden, TERMS)
-    assert sorted(tuple(r) for r in ban_table.read_bans(spark, table).collect()) == before
-
-
-def test_ban_log_after_compaction_keeps_new_versions(spark, golden, scratch):
-    from parley.plans.chat import merge_slice_into_ban_table
-    from parley.sinks import ban_table
-
-    table = scratch + "/bans"
-    merge_slice_into_ban_table(spark, table, golden.where("seq < 6"), TERMS)
-    ban_table.compact(spark, table)
-    merged = {r.user_name: r.first_hit_seq for r in merge_slice_into_ban_table(spark, table, golden, TERMS).collect()}
-    assert merged == {"bo": 1, "cy": 5, "di": 6, "ana": 10}
-    # a writer numbering versions by batch id cannot overwrite the base
-    ban_table.upsert(spark, table, spark.createDataFrame([("zed", 99)], "user_name string, first_hit_seq bigint"), version=0)
-    assert {r.user_name for r in ban_table.read_bans(spark, table).collect()} == {"bo", "cy", "di", "ana"}

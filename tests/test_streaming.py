@@ -1,9 +1,10 @@
 """Streams equal batch over several micro-batches and across restarts."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import model
-from parley.operators import bans
+from parley.operators import bans, reports
 from parley.schema import CHAT_SCHEMA
 from parley.streaming import jobs
 
@@ -97,7 +98,7 @@ def test_callback_is_idempotent_on_redelivery(spark, scratch):
 
 def test_ban_table_upsert_stream(spark, scratch):
     drain(spark, scratch, lambda s: jobs.run_ban_table_upsert(s, TERMS, f"{scratch}/bans", f"{scratch}/ck", ONCE))
-    got = {r.user_name: r.first_hit_seq for r in jobs.read_ban_table(spark, f"{scratch}/bans").collect()}
+    got = {r.user_name: r.first_hit_seq for r in spark.read.parquet(f"{scratch}/bans").collect()}
     assert got == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
 
 
@@ -159,34 +160,31 @@ def test_file_moderation_stream_carries_bans_across_files(spark, scratch):
     }
 
 
-def test_state_store_form_equals_batch(spark, scratch):
-    def start(stream):
-        judged = jobs.moderate_stream(stream, TERMS)
-        return (
-            judged.writeStream.format("parquet")
-            .option("path", f"{scratch}/out")
-            .option("checkpointLocation", f"{scratch}/ck")
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    drain(spark, scratch, start)
-    got = {r.seq: r.verdict for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == expected_verdicts()
-
-
-def test_ban_log_compacts_while_streaming(spark, scratch, monkeypatch):
-    from parley.sinks import ban_table
-    from parley.streaming import ban_log
-
-    monkeypatch.setattr(ban_log, "COMPACT_EVERY", 2)
-    drain(spark, scratch, lambda s: jobs.run_moderation(s, TERMS, f"{scratch}/out", f"{scratch}/ck", ONCE))
-    got = {r.seq: r.verdict for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == expected_verdicts()
-    log = ban_log.log_path(f"{scratch}/ck")
-    assert spark.read.parquet(log + ".base").count() > 0
-    bans = {r.user_name: r.first_hit_seq for r in ban_table.read_bans(spark, log, before=3).collect()}
-    assert bans == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
+def test_user_report_stream(spark, scratch):
+    drain(spark, scratch, lambda s: jobs.run_user_report(s, TERMS, f"{scratch}/out", f"{scratch}/ck", ONCE))
+    got = sorted(map(tuple, jobs.user_report(spark, f"{scratch}/out").collect()), key=repr)
+    batch = reports.user_moderation_report(bans.moderate(chat_df(spark), TERMS)).select("user_name", "n_messages", "n_hits", "n_ok", "n_user_banned", "first_hit_seq")
+    assert got == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_a_batch_delivered_again_gives_the_same_rows(spark, scratch):
+    def fail_once(judged, batch_id):
+        rows = sorted(map(tuple, judged.select("seq", "verdict").collect()))
+        seen.append((batch_id, rows))
+        if batch_id == 1 and len(seen) == 2:
+            raise RuntimeError("made-up failure after the state was updated")
+
+    seen, landing = [], f"{scratch}/landing"
+    for lo, hi in [*CUTS[:2], (0, 0), CUTS[2]]:
+        if hi:
+            chat_df(spark, lo, hi).write.mode("append").parquet(landing)
+        query = jobs.run_callback(jobs.read_chat_stream(spark, landing), TERMS, fail_once, f"{scratch}/ck", ONCE)
+        try:
+            query.awaitTermination(600)
+        except StreamingQueryException:
+            pass
+    assert [batch_id for batch_id, _ in seen] == [0, 1, 1, 2] and seen[1] == seen[2]
+    assert {seq: verdict for _, rows in seen for seq, verdict in rows} == expected_verdicts()
 
 
 def test_hot_author_share_per_batch(spark, scratch):
