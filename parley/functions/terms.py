@@ -1,47 +1,18 @@
 """Forbidden-term matching: case-sensitive literal substring tests.
 
-A term list is configuration, a few dozen lines in practice. It is loaded once,
-its size is checked, and it is compiled into the plan as literals, so matching
-is an OR of ``contains`` calls on the JVM with no shuffle and no join. Lists beyond ``MAX_INLINE_TERMS`` switch to an
-Aho-Corasick automaton evaluated in an Arrow-batched pandas UDF, whose cost
-grows with text length rather than with the number of terms.
+A term list is configuration, a few dozen lines in practice. It is loaded once and
+written into the plan as one array literal, so matching is a test of the text on the JVM
+with no shuffle and no join, in the same form for a list of any length.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-from operator import or_
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
-
-# Up to this many terms the OR chain of ``contains`` is written into the plan.
-MAX_CHAIN_TERMS = 256
-# Up to this many terms the list is inlined as an array literal.
-MAX_INLINE_TERMS = 4096
-# Beyond that, the list is shipped to executors as a broadcast variable. These
-# bound the term table that may be brought to the driver.
-MAX_TERM_LINES = 1_000_000
-MAX_BROADCAST_TERM_CHARS = 256 * 1024 * 1024
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def collect_terms(terms: DataFrame, column: str = "term") -> list[str]:
-    """Bring a term table to the driver, in one job, after checking that it is small.
-
-    At most ``MAX_TERM_LINES + 1`` rows are fetched, so an oversized table is
-    refused without being pulled whole. Row order is kept and duplicates stay.
-    """
-    rows = terms.select(column).limit(MAX_TERM_LINES + 1).collect()
-    if len(rows) > MAX_TERM_LINES:
-        raise ValueError(f"term list has more than {MAX_TERM_LINES} lines")
-    values = [r[0] for r in rows]
-    chars = sum(len(v) for v in values if v is not None)
-    if chars > MAX_BROADCAST_TERM_CHARS:
-        raise ValueError(
-            f"term list of {chars} characters exceeds the broadcast bound of {MAX_BROADCAST_TERM_CHARS}"
-        )
-    return values
+    """Bring a term table to the driver, in one job. Row order is kept and duplicates stay."""
+    return [row[0] for row in terms.select(column).collect()]
 
 
 def _distinct(terms: list[str]) -> list[str]:
@@ -62,14 +33,8 @@ def contains_any(text, terms: list[str]) -> Column:
     uniq = _distinct(terms)
     if not uniq:
         return F.lit(False)
-    if len(uniq) <= MAX_CHAIN_TERMS:
-        hit = F.exists(F.array(col), lambda t: reduce(or_, [t.contains(F.lit(x)) for x in uniq]))
-    elif len(uniq) <= MAX_INLINE_TERMS:
-        arr = F.array(*[F.lit(x) for x in uniq])
-        hit = F.exists(F.array(col), lambda t: F.exists(arr, lambda x: F.contains(t, x)))
-    else:
-        hit = _automaton_hit(uniq)(col)
-    return F.coalesce(hit, F.lit(False))
+    listed = F.array(*[F.lit(x) for x in uniq])
+    return F.coalesce(F.exists(F.array(col), lambda t: F.exists(listed, lambda x: F.contains(t, x))), F.lit(False))
 
 
 def matching_terms(text, terms: list[str]) -> Column:
@@ -86,48 +51,3 @@ def matching_terms(text, terms: list[str]) -> Column:
 def terms_frame(spark, terms: list[str]) -> DataFrame:
     """The distinct terms as a one-column DataFrame (for reports per term)."""
     return spark.createDataFrame([(t,) for t in _distinct(terms)], "term string")
-
-
-# --- large term lists ---------------------------------------------------------
-
-# Automata built on this worker, by term list; each is built once per Python worker.
-_AUTOMATA: dict[str, object] = {}
-
-
-def _automaton_hit(terms: list[str]):
-    """A pandas UDF testing texts against a broadcast Aho-Corasick automaton."""
-    import ahocorasick
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    shipped = spark.sparkContext.broadcast(terms)
-    key = uuid.uuid4().hex
-    has_empty = "" in terms
-
-    def automaton():
-        auto = _AUTOMATA.get(key)
-        if auto is None:
-            auto = ahocorasick.Automaton()
-            for i, t in enumerate(shipped.value):
-                if t:
-                    auto.add_word(t, i)
-            auto.make_automaton()
-            _AUTOMATA[key] = auto
-        return auto
-
-    @F.pandas_udf(T.BooleanType())
-    def hit(texts: pd.Series) -> pd.Series:
-        auto = automaton()
-
-        def one(s):
-            if s is None:
-                return None
-            if has_empty:
-                return True
-            for _ in auto.iter(s):
-                return True
-            return False
-
-        return texts.map(one).astype("boolean")
-
-    return hit

@@ -61,10 +61,11 @@ def naive_fields(line) -> Column:
     """Split at every comma and drop trailing empty fields.
 
     Matches Java's ``String.split(",")``: quotes stay in the fields and trailing
-    empty strings are discarded, so ``a,b,,`` has two fields.
+    empty strings are discarded, so ``a,b,,`` has two fields and ``,,`` none. A line
+    without a comma is one field, a blank line too.
     """
     stripped = F.regexp_replace(_col(line), r",+\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+    return F.when((stripped == "") & (_col(line) != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )
 

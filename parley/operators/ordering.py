@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from parley.session import cut_lineage
 
-# Queries asking for at most this many rows use Spark's top-k operator.
-TOP_K_LIMIT = 100_000
+# Ranges counted at once when looking for the row where a cut ends.
+COUNTED_RANGES = 4096
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -73,19 +73,26 @@ def running_max_before(
 
 
 def head(df: DataFrame, n: int, order_col: str = "seq") -> DataFrame:
-    """The first ``n`` rows in ``order_col`` order; for negative ``n``, all but the last ``-n``."""
-    if n == 0:
-        return df.limit(0)
-    if 0 < n <= TOP_K_LIMIT:
-        return df.orderBy(order_col).limit(n)
-    if 0 > n >= -TOP_K_LIMIT:
-        last = df.select(order_col).orderBy(F.col(order_col).desc()).limit(-n)
-        bound = last.agg(F.min(order_col).alias("b"), F.count(F.lit(1)).alias("k")).first()
-        if bound["k"] < -n:
-            return df.limit(0)
-        return df.where(F.col(order_col) < F.lit(bound["b"]))
-    positioned = global_positions(df, [order_col], "_pos")
-    if n > 0:
-        return positioned.where(F.col("_pos") < n).drop("_pos")
-    total = positioned.count()
-    return positioned.where(F.col("_pos") < total + n).drop("_pos")
+    """The first ``n`` rows in ``order_col`` order; for negative ``n``, all but the last ``-n``.
+
+    ``order_col`` must hold unique whole numbers. The value of the last row to keep is found
+    by counting rows in ever narrower ranges of it, so only counts leave the tasks and the
+    rows themselves are filtered where they are.
+    """
+    at = F.col(order_col)
+    low, high, rows = df.agg(F.min(at), F.max(at), F.count(at)).first()
+    keep = n if n >= 0 else rows + n
+    if keep <= 0:
+        return df.where(F.lit(False))
+    if keep >= rows:
+        return df
+    while low < high:
+        width = (high - low) // COUNTED_RANGES + 1
+        ranges = df.where(at.between(low, high)).groupBy(F.floor((at - low) / width).alias("part")).count()
+        for part, count in sorted(map(tuple, ranges.collect())):
+            if keep <= count:
+                break
+            keep -= count
+        low = low + part * width
+        high = min(high, low + width - 1)
+    return df.where(at <= low)

@@ -165,3 +165,20 @@ def job_throughput_by_size(job_runs: DataFrame) -> DataFrame:
     )
     rate = F.when(F.col("avg_ms") != 0, F.col("n_records") * 1000.0 / F.col("avg_ms"))
     return agg.select("job", "n_records", "avg_ms", rate.alias("msgs_per_sec"), "failed_runs")
+
+
+def benchmark_session_report(producer_runs: DataFrame, consumer_runs: DataFrame) -> DataFrame:
+    """Per session and size: mean producer and consumer rates, alone and against the median session.
+
+    A session is the folder of its logs. A rate or ratio is null without runs of its kind.
+    """
+    def rates(runs: DataFrame, kind: str, rate: str, name: str) -> DataFrame:
+        session = F.regexp_replace("log_name", r"/[^/]*\z", "").alias("session")
+        return runs.where("n_records is not null").groupBy(session, "n_records").agg(F.count("*").alias(f"{kind}_runs"), F.avg(rate).alias(name))
+
+    produced = rates(producer_runs, "produce", "send_rate", "send_rate")
+    both = produced.join(rates(consumer_runs, "consume", "msg_rate", "consume_rate"), ["session", "n_records"], "full")
+    usual = both.groupBy("n_records").agg(F.median("send_rate").alias("usual_send"), F.median("consume_rate").alias("usual_consume"))
+    return both.join(usual, "n_records").select(
+        "session", "n_records", *[F.coalesce(f"{kind}_runs", F.lit(0)).cast("long").alias(f"{kind}_runs") for kind in ("produce", "consume")],
+        "send_rate", "consume_rate", F.try_divide("send_rate", "usual_send").alias("send_vs_usual"), F.try_divide("consume_rate", "usual_consume").alias("consume_vs_usual"))

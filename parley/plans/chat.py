@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parley.functions.render import message_payload, transcript_line
-from parley.functions.text import fold_latin1
+from parley.functions.render import transcript_line
 from parley.operators import bans, matching, ordering, payloads, reports, versions
 from parley.plans.sql import DAY_EXPR, FLAGGED_CTE, JUDGED_CTE, NORMALIZED_TERMS_CTE, SENT_AT_EXPR, with_ctes
+from parley.plans.live import publish_messages
 from parley.session import new_run_dir
-from parley.sinks.files import guard_not_input, read_written, read_topic_files, write_ndjson, write_ordered_text, write_topic_files
+from parley.sinks.files import guard_not_input, read_written, read_topic_files, write_ndjson, write_ordered_text
 from parley.sources.tables import load_terms, read_chat, read_term_versions
 
 
@@ -302,33 +302,9 @@ SINK_NDJSON_SQL = (
 def publish_chat_to_topic(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """The producer: chat rows as keyed JSON topic records, ordered per author.
-
-    Records are hash-partitioned by author, so one author maps to one topic
-    partition, and sorted by seq inside each partition, so offsets rise with
-    seq per author. Text is folded to Latin-1. Written as topic-shaped Parquet.
-    """
-    chat = read_chat(spark, tables_dir)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = chat.select(
-        "seq",
-        "user_name",
-        F.encode("user_name", "UTF-8").alias("key"),
-        F.encode(message_payload(text=fold_latin1("text")), "UTF-8").alias("value"),
-    )
-    placed = keyed.repartition(n, "user_name").sortWithinPartitions("seq")
-    partition = F.spark_partition_id()
-    offset = F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)
-    records = placed.select(
-        "seq",
-        "key",
-        "value",
-        F.lit("chat").alias("topic"),
-        partition.alias("partition"),
-        offset.alias("offset"),
-    )
+    """The producer: chat rows as keyed JSON topic records, ordered per author, in topic-shaped Parquet files."""
     out = f"{out_dir or new_run_dir(spark, 'publish_chat_to_topic')}/topic"
-    write_topic_files(records, out)
+    publish_messages(read_chat(spark, tables_dir), folder=out, partitions=partitions)
     return read_topic_files(spark, out).select("seq", "key", "value", "topic")
 
 

@@ -45,7 +45,7 @@ def split_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.split_mismatch_report(read_lines(spark, tables_dir), load_terms(spark, tables_dir))
 
 
-def _write_checked(checked: DataFrame, out: str) -> DataFrame:
+def write_checked(checked: DataFrame, out: str) -> DataFrame:
     """One pass writes loaded messages and rejected lines, as ``status=loaded`` and ``status=rejected``; returns both."""
     status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     rows = checked.select("line_id", "file_name", "line", "reason", *line_ops.message_columns())
@@ -64,7 +64,7 @@ def load_chat_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or new_run_dir(spark, "load_chat_table")
     checked = line_ops.quarantine_lines(read_lines(spark, tables_dir))
-    loaded = _write_checked(checked, f"{out}/checked").where("status = 'loaded'")
+    loaded = write_checked(checked, f"{out}/checked").where("status = 'loaded'")
     messages = loaded.select("seq", "target", "msg_id", "date_text", "flag", "user_name", "text")
     return messages
 
@@ -73,7 +73,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     """line_id, file_name, reason for every line; writes loaded and rejected lines."""
     out = out_dir or new_run_dir(spark, "quarantine_bad_lines")
     checked = line_ops.quarantine_lines(read_lines(spark, tables_dir))
-    return _write_checked(checked, f"{out}/checked").select("line_id", "file_name", "reason")
+    return write_checked(checked, f"{out}/checked").select("line_id", "file_name", "reason")
 
 
 def flag_lines(lines: DataFrame, terms: list[str]) -> DataFrame:

@@ -41,6 +41,12 @@ def ingest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.ingest_profile(runs.parse_producer_perf_log(_log(spark, tables_dir)))
 
 
+def benchmark_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's producer and consumer rates against the median session of that size."""
+    log = _log(spark, tables_dir)
+    return runs.benchmark_session_report(runs.parse_producer_perf_log(log), runs.parse_consumer_perf_log(log))
+
+
 def mean_runtime_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """job, n_records, n_runs, avg_ms over finished runs."""
     return runs.mean_runtime_by_size(_job_runs(spark, tables_dir))
@@ -150,3 +156,15 @@ MEAN_FETCH_RATE_BY_SIZE_SQL = (
     "SELECT n_records, count(*) AS n_runs, avg(fetch_rate) AS avg_fetch_rate, "
     "avg(msg_rate) AS avg_rate_with_rebalance FROM runs WHERE n_records IS NOT NULL GROUP BY n_records"
 )
+
+
+BENCHMARK_SESSION_REPORT_SQL = (
+    "WITH p AS (SELECT regexp_replace(log_name, '/[^/]*$', '') AS session, n_records, count(*) AS produce_runs, avg(send_rate) AS send_rate\n"
+    "  FROM (" + PARSE_PRODUCER_PERF_LOG_SQL + ") GROUP BY ALL),\n"
+    "c AS (SELECT regexp_replace(log_name, '/[^/]*$', '') AS session, n_records, count(*) AS consume_runs, avg(msg_rate) AS consume_rate\n"
+    "  FROM (" + PARSE_CONSUMER_PERF_LOG_SQL + ") WHERE n_records IS NOT NULL GROUP BY ALL)\n"
+    "SELECT session, n_records, coalesce(produce_runs, 0) AS produce_runs, coalesce(consume_runs, 0) AS consume_runs, send_rate, consume_rate,\n"
+    "  send_rate / nullif(median(send_rate) OVER (PARTITION BY n_records), 0) AS send_vs_usual,\n"
+    "  consume_rate / nullif(median(consume_rate) OVER (PARTITION BY n_records), 0) AS consume_vs_usual\n"
+    "FROM p FULL JOIN c USING (session, n_records)"
+)

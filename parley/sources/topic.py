@@ -8,7 +8,7 @@ partition, offset, timestamp, timestampType.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from parley.functions.text import decode_utf8
 from parley.schema import TOPIC_SCHEMA
@@ -56,9 +56,13 @@ def subscribe(
     return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
 
 
-def read_topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic-shaped Parquet files in a folder, read as a stream in arrival order of files."""
-    return bounded_reader(spark, TOPIC_SCHEMA, max_files_per_trigger).load(path)
+def read_topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, with_seq: bool = False) -> DataFrame:
+    """Topic-shaped Parquet files in a folder, read as a stream in arrival order of files.
+
+    ``with_seq`` adds the ``seq`` that ``publish_messages`` stores beside each record.
+    """
+    schema = T.StructType([*TOPIC_SCHEMA.fields, *[T.StructField("seq", T.LongType())] * with_seq])
+    return bounded_reader(spark, schema, max_files_per_trigger).load(path)
 
 
 def from_latest(records: DataFrame, start_at) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parley.functions.dates import sent_at
+from parley.functions.dates import send_day, sent_at
 from parley.functions.payload import checked_payload, payload_text
 from parley.functions.render import transcript_line
 from parley.functions.terms import contains_any
@@ -278,8 +278,8 @@ def run_file_moderation(
 # --- topic streams ---------------------------------------------------------------------
 
 
-def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
-    """Valid records as (partition, offset, arrival struct, date, user, text, hit)."""
+def _valid_topic_rows(records: DataFrame, terms: list[str], *extra: str) -> DataFrame:
+    """Valid records as (partition, offset, arrival struct, date, user, text, hit) and ``extra`` columns."""
     p = records.withColumn("p", checked_payload("value"))
     valid = p.where(F.col("p.reason").isNull())
     return valid.select(
@@ -289,20 +289,59 @@ def _valid_topic_rows(records: DataFrame, terms: list[str]) -> DataFrame:
         F.col("p.date").alias("date_text"),
         F.col("p.user").alias("user_name"),
         F.col("p.text").alias("text"),
+        *extra,
     ).withColumn("hit", contains_any("text", terms))
 
 
 def run_topic_moderation(
-    records: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, terms: list[str], out: str, checkpoint: str, trigger: dict | None = None, extra: Sequence[str] = (), printed: bool = False
 ) -> StreamingQuery:
     """Decode topic records, judge valid ones with bans kept across batches, print transcript lines.
 
     Each batch writes ``out/batch_id=<id>`` with partition, offset, user_name,
-    verdict and line. Records are ordered by (timestamp, partition, offset).
+    verdict, line and ``extra`` columns of the records. Records are ordered by (timestamp,
+    partition, offset). With ``printed``, the lines of each batch also go to the console.
     """
     line = transcript_line("verdict", "date_text", "user_name", "text").alias("line")
-    write = batch_folder(out, "partition", "offset", "user_name", "verdict", line)
-    return run_judged(_valid_topic_rows(records, terms), write, checkpoint, trigger, order="_arrival")
+    store = batch_folder(out, "partition", "offset", "user_name", "verdict", line, *extra)
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        store(judged, batch_id)
+        if printed:
+            for row in judged.orderBy("_arrival").select(line).toLocalIterator():
+                print(row.line, flush=True)
+
+    return run_judged(_valid_topic_rows(records, terms, *extra), write, checkpoint, trigger, order="_arrival")
+
+
+def run_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land a topic in a typed message table without retries, split by the day of sending.
+
+    Each batch writes ``out/messages/batch_id=<id>/day=<day>`` and, with their raw value and
+    reason, ``out/rejects/batch_id=<id>``. Of equal payloads the first to arrive is kept;
+    the state remembers the digest of each.
+    """
+    rows = records.select(
+        "partition", "offset", F.struct(*ARRIVAL_ORDER).alias("_arrival"), "value", checked_payload("value").alias("p"), F.sha2("value", 256).alias("digest"))
+    messages = [
+        F.col("p.target").try_cast("int").alias("target"), F.col("p.id").try_cast("bigint").alias("msg_id"), F.col("p.date").alias("date_text"),
+        F.col("p.flag").alias("flag"), F.col("p.user").alias("user_name"), F.col("p.text").alias("text")]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(F.col("p.reason").isNull() & (F.col("_arrival") == F.col("first")))
+        kept = kept.select("partition", "offset", *messages, send_day("p.date").alias("day"))
+        kept.write.mode("overwrite").partitionBy("day").parquet(f"{out}/messages/batch_id={batch_id}")
+        rejected = batch.where(F.col("p.reason").isNotNull())
+        batch_folder(f"{out}/rejects", "partition", "offset", "value", F.col("p.reason").alias("reason"))(rejected, batch_id)
+
+    return run_with_history(rows, "digest", {"first": F.min("_arrival")}, land, checkpoint, trigger)
+
+
+def read_archive(spark, out: str) -> DataFrame:
+    """The message table kept by ``run_archive``; a filter on ``day`` reads only that day's files."""
+    schema = "partition int, offset bigint, target int, msg_id bigint, date_text string, flag string, user_name string, text string, batch_id bigint, day date"
+    columns = ("partition", "offset", "day", "target", "msg_id", "date_text", "flag", "user_name", "text")
+    return spark.read.schema(schema).parquet(f"{out}/messages").select(*columns)
 
 
 def run_quarantine(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

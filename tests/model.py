@@ -68,6 +68,8 @@ def decode_line(raw: bytes) -> str:
 
 
 def naive_fields(line: str) -> list[str]:
+    if not line:
+        return [""]
     parts = line.split(",")
     while parts and parts[-1] == "":
         parts.pop()

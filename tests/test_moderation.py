@@ -138,10 +138,12 @@ def test_head(golden, n, size):
     assert sorted(got) == list(range(size))
 
 
-def test_head_beyond_top_k_uses_positions(golden, monkeypatch):
-    monkeypatch.setattr(ordering, "TOP_K_LIMIT", 1)
-    assert sorted(r.seq for r in ordering.head(golden, 4).collect()) == [0, 1, 2, 3]
-    assert sorted(r.seq for r in ordering.head(golden, -4).collect()) == list(range(7))
+def test_head_narrows_down_uneven_values(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "COUNTED_RANGES", 3)
+    values = [-9, -8, 0, 1, 2, 3, 4, 40, 41, 10**12, 10**12 + 1]
+    rows = spark.createDataFrame([(v,) for v in values[::-1]], "seq long")
+    for n in range(-12, 13):
+        assert sorted(r.seq for r in ordering.head(rows, n).collect()) == (values[:n] if n else [])
 
 
 def test_global_positions_are_dense(spark):

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from parley.plans import chat, runs, topic
+from parley.plans import audits, chat, runs, topic
 
 CASES = [
     (chat, "flag_term_hit"), (chat, "term_semi_join"), (chat, "term_anti_join"), (chat, "term_hit_pairs"),
@@ -17,7 +17,7 @@ CASES = [
     (topic, "scan_terms"), (topic, "scan_terms_normalized"), (topic, "dedupe_retried_records"),
     (runs, "parse_producer_perf_log"), (runs, "parse_consumer_perf_log"), (runs, "mean_runtime_by_size"),
     (runs, "job_throughput_by_size"), (runs, "mean_fetch_rate_by_size"), (runs, "mean_latency_by_percentile"),
-    (runs, "ingest_profile"),
+    (runs, "ingest_profile"), (runs, "benchmark_session_report"), (audits, "disguised_term_report"), (audits, "ban_evasion_report"),
 ]
 
 
