@@ -22,7 +22,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
@@ -44,8 +45,6 @@ BLOCK_BYTES = 1 << 15
 COMMON_TILES = 3
 #: Sets whose ids are sent to all tasks to pick their texts; beyond that the texts are shuffled instead.
 BROADCAST_SETS = 1_000_000
-#: Bytes of a table that a join sends to all tasks; a larger one is shuffled.
-BROADCAST_BYTES = 32 << 20
 #: Links that one task follows, about, while components are found.
 EDGES_A_TASK = 20_000
 
@@ -149,12 +148,6 @@ def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(describe, "set_id long, shingles binary")
 
 
-def _join_side(table: DataFrame, row_bytes: Column) -> DataFrame:
-    """The written table, marked for broadcast if its measured size allows it."""
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
-
-
 def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough; ``sets`` has one document of each set."""
     for n in "ab":
@@ -178,7 +171,7 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.col("a").alias("set_id"), F.col("doc_id_a").alias("doc_id")).union(pairs.select("b", "doc_id_b")).distinct()
-    shingles = _join_side(cut_lineage(_shingles_of(documents, wanted)), F.octet_length("shingles") + 32)
+    shingles = cut_lineage(_shingles_of(documents, wanted))
     for n in "ab":
         pairs = pairs.join(shingles.withColumnsRenamed({"set_id": n, "shingles": f"shingles_{n}"}), n)
     return cut_lineage(pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long"))
@@ -199,14 +192,13 @@ def components(links: DataFrame) -> DataFrame:
     edges = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
     count = edges.count()
     tasks = 8 + count // EDGES_A_TASK
-    side = F.broadcast if 32 * count <= BROADCAST_BYTES else lambda table: table
     edges = edges.coalesce(tasks)
     labels = cut_lineage(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component")).coalesce(tasks))
     while True:
-        near = edges.join(side(labels.withColumnRenamed("node", "b")), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        spread = near.join(side(labels), "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("to"))
+        near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
+        spread = near.join(labels, "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("to"))
         ahead = labels.select(F.col("node").alias("to"), F.col("component").alias("ahead"))
-        spread = spread.join(side(ahead), "to", "left").select("node", "before", F.least("to", F.coalesce("ahead", "to")).alias("component"))
+        spread = spread.join(ahead, "to", "left").select("node", "before", F.least("to", F.coalesce("ahead", "to")).alias("component"))
         spread = cut_lineage(spread.coalesce(tasks))
         changed = spread.where("component < before").limit(1).count()
         labels = spread.select("node", "component")
@@ -278,7 +270,9 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = cut_lineage(shingle_sets(documents))
     tiles = cut_lineage(_tiles(documents, shingle_frequencies(documents)))
     one = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "size", "bitmap")).alias("one")).select("set_id", "one.*")
-    one = _join_side(cut_lineage(one.join(tiles.select("set_id").distinct(), "set_id", "left_semi")), 8 * F.size("bitmap") + 64)
+    one = one.join(tiles.select("set_id").distinct(), "set_id", "left_semi")
+    # every round joins pairs to these bitmaps, so they are dealt once
+    one = one.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id").persist(StorageLevel.DISK_ONLY)
     band = F.floor(F.log("size") / math.log(4 / 3))
     open_tiles, links = tiles.withColumn("component", F.col("set_id")), None
     for number in range(ROUNDS):
@@ -296,13 +290,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     meet = cut_lineage(_meeting_components(open_tiles))
     met = meet.select(F.explode(F.array("component_x", "component_y")).alias("component")).distinct()
-    blocks = _join_side(cut_lineage(_blocks(open_tiles.join(met, "component", "left_semi"), one)), F.size("members") * (8 * F.col("width") + 32))
+    blocks = cut_lineage(_blocks(open_tiles.join(met, "component", "left_semi"), one))
     for n in "xy":
         meet = meet.join(blocks.withColumnsRenamed({c: f"{c}_{n}" for c in blocks.columns}), f"component_{n}")
     meet = meet.where("4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x and 2 * width_x >= width_y and 2 * width_y >= width_x")
     more = _links(meet.select("members_x", "members_y").mapInArrow(_compare_blocks, "a long, b long"), one, documents)
     if more.limit(1).count():
         labels = components(links.union(more))
+    one.unpersist()
 
     grouped = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -44,8 +44,8 @@ def budgets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     order = Window.orderBy("full_at", F.col("source").asc_nulls_last())
     upto, onwards = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     level = (share * F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(upto), F.lit(0.0))) / F.sum("weight").over(onwards)
-    sources = sources.withColumn("level", level)
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source", "level"))).over(everything)["level"]
+    sources = sources.withColumn("level", level).withColumn("place", F.row_number().over(order))
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(everything)["level"]
     target = F.least("most", F.coalesce(level * F.col("weight"), F.col("most")))
     return sources.select("source", "source_size", "rows", target.alias("target"))
 
@@ -71,7 +71,7 @@ def mix(sized: DataFrame, seed: int = 0, slice_rows: int = SLICE_ROWS, row_key:
     earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("of", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
     rows = rows.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", *keys, "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sampled = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")

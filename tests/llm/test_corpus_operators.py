@@ -93,6 +93,29 @@ def test_personal_data(spark):
     assert clean[1].startswith("é mail [email] or a@b, [ip] not 10.0.0.256") and clean[2] is None
 
 
+def _shared_out(sizes):
+    """Targets by source, the excess of full sources shared anew until none is too large."""
+    weights = {source: (3, 1, 2)[k % 3] for k, source in enumerate(sorted(sizes, key=lambda source: (source is None, source or "")))}
+    targets, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        rest = [source for source in sizes if source not in targets]
+        level = left / sum(map(weights.get, rest)) if rest else 0
+        full = [source for source in rest if level * weights[source] > 2 * sizes[source]]
+        if not full:
+            return targets | {source: level * weights[source] for source in rest}
+        targets |= {source: 2.0 * sizes[source] for source in full}
+        left -= sum(targets[source] for source in full)
+
+
+def test_budgets_equal_repeated_sharing(spark):
+    draw = random.Random(4)
+    cases = [{"a": 300, "b": 100, None: 200}, {"a": 5}, {None: 7, "a": 0}, {"a": 300, "b": 100, "c": 200, None: 300, "d": 100}]
+    cases += [{source: draw.choice((0, 1, 10, 60, 100, 5000)) for source in ["é", "Z", None, "a", "b", "c", ""][: draw.randint(1, 7)]} for _ in range(12)]
+    for sizes in cases:
+        rows = mixing.budgets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {row.source: pytest.approx(row.target) for row in rows} == _shared_out(sizes)
+
+
 def test_mix_meets_its_targets(documents):
     sized = documents.select("doc_id", "source", mixing.word_count().alias("size"), F.lit(None).cast("double").alias("quality"))
     rows = mixing.mix(sized, slice_rows=5).collect()
