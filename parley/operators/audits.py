@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from parley.functions.terms import contains_any
+from parley.functions.dates import sent_at
+from parley.functions.terms import contains_any, matching_terms
 from parley.functions.text import fold_latin1, trim_edge_controls
 from parley.operators.bans import attach_first_hit, first_hits, judge
 from parley.operators.lines import naive_messages, scan_chat_csv
-from parley.operators.payloads import checked_records
+from parley.operators.ordering import global_positions
+from parley.operators.payloads import checked_records, with_payload
 from parley.sources.topic import ARRIVAL_ORDER
 
 
@@ -77,3 +81,76 @@ def consumer_group_leak_report(records: DataFrame, terms: list[str]) -> DataFram
     return authors.groupBy("partition").agg(
         F.sum("n").alias("n_messages"), F.sum("blocked").alias("n_blocked"), F.sum("leaked").alias("n_leaked"),
         F.count(F.when(F.col("leaked") > 0, 1)).alias("n_leaking_authors"))
+
+
+def repeated_text_report(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Texts that several messages share, whatever their case, spacing and link targets.
+
+    plain_text, n_messages, n_authors (null is one author), n_shown and first_seq. Rows equal
+    in id, date, author and text are one message sent again; it counts at its least seq.
+    """
+    sent = messages.groupBy("msg_id", "date_text", "user_name", "text").agg(F.min("seq").alias("seq"))
+    bans = first_hits(messages.select("seq", "user_name", contains_any("text", terms).alias("hit")))
+    linked = F.regexp_replace(F.lower("text"), r"https?://[^\x09-\x0D\x20]*", "<link>")
+    plain = F.trim(F.regexp_replace(linked, r"[\x09-\x0D\x20]+", " "))
+    rows = attach_first_hit(sent.select("seq", "user_name", plain.alias("plain_text")).where("plain_text != ''"), bans)
+    shown = F.count(F.when(F.expr("first_hit_seq is null or seq < first_hit_seq"), 1))
+    # by author first, so that one busy author or one flood is a few rows
+    authors = rows.groupBy("plain_text", "user_name").agg(F.count("*").alias("n"), shown.alias("shown"), F.min("seq").alias("seq"))
+    return authors.groupBy("plain_text").agg(
+        F.sum("n").alias("n_messages"), F.count("*").alias("n_authors"), F.sum("shown").alias("n_shown"), F.min("seq").alias("first_seq")).where("n_messages > 1")
+
+
+def _in_word(letter: str) -> bool:
+    return unicodedata.category(letter)[0] in "LN"
+
+
+def stands_alone(text: str, terms: list[str]) -> Column:
+    """True when some term occurs in the text without beginning or ending inside a word."""
+    patterns = []
+    for term in dict.fromkeys(term for term in terms if term is not None):
+        quoted = "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+        before = r"(?<![\p{L}\p{N}])" if term and _in_word(term[0]) else ""
+        after = r"(?![\p{L}\p{N}])" if term and _in_word(term[-1]) else ""
+        patterns.append(before + quoted + after)
+    return F.coalesce(F.rlike(F.col(text), F.lit("|".join(patterns))), F.lit(False)) if patterns else F.lit(False)
+
+
+def wrongful_ban_report(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Authors banned by a term inside a longer word: user_name, banned_at_seq, terms, fair_ban_seq, n_freed.
+
+    ``fair_ban_seq`` is the first message in which a term stands alone, ``n_freed`` counts
+    the messages from the ban up to it, or all from the ban on if there is none.
+    """
+    rows = messages.select("seq", "user_name", "text", contains_any("text", terms).alias("hit"), stands_alone("text", terms).alias("fair"))
+    authors = rows.where("hit").groupBy(F.col("user_name").alias("author")).agg(
+        F.min("seq").alias("banned_at_seq"), F.min(F.when(F.col("fair"), F.col("seq"))).alias("fair_ban_seq"))
+    wronged = authors.where("fair_ban_seq is null or fair_ban_seq > banned_at_seq")
+    freed = rows.join(wronged, F.col("user_name").eqNullSafe(F.col("author")) & F.expr("seq >= banned_at_seq and (fair_ban_seq is null or seq < fair_ban_seq)"))
+    first = F.when(F.col("seq") == F.col("banned_at_seq"), matching_terms("text", terms))
+    return freed.groupBy("user_name", "banned_at_seq", "fair_ban_seq").agg(F.first(first, ignorenulls=True).alias("terms"), F.count("*").alias("n_freed")).select(
+        "user_name", "banned_at_seq", "terms", "fair_ban_seq", "n_freed")
+
+
+#: Percentiles of the latency report, in thousandths.
+LATENCY_RANKS = {"p50_ms": 500, "p95_ms": 950, "p99_ms": 990, "p999_ms": 999}
+
+
+def topic_latency_report(records: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: messages, mean, greatest and percentile latency from sending to the topic, in ms.
+
+    Retries count once. A percentile is the least latency that so many of the day's do not
+    exceed. Latencies get their rank from one distributed order of all days, so no task
+    holds a whole day.
+    """
+    real = records.where(F.length("value") > 0).groupBy(F.sha2("value", 256)).agg(F.min_by("value", F.struct(*ARRIVAL_ORDER)).alias("value"), F.min("timestamp").alias("timestamp"))
+    sent = sent_at(F.col("p.date"))
+    rows = with_payload(real).select(F.to_date(F.date_trunc("day", "timestamp")).alias("day"), (F.unix_micros("timestamp") - F.unix_micros(sent)).alias("late"), "p.is_object")
+    ranked = global_positions(rows.where("is_object and late is not null").select("day", "late"), ["day", "late"], "at")
+    days = ranked.groupBy("day").agg(F.min("at").alias("first"), F.count("*").alias("n_messages"), F.sum("late").alias("total"), F.max("late").alias("most"))
+    wanted = days.select("day", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.expr(f"first + (n_messages * {rank} + 999) div 1000 - 1").alias("at")) for name, rank in LATENCY_RANKS.items()])).alias("rank"))
+    found = wanted.select("day", "rank.*").join(ranked.select("at", "late"), "at").groupBy("day").agg(
+        *[F.max(F.when(F.col("name") == name, F.col("late") / 1000)).alias(name) for name in LATENCY_RANKS])
+    return days.join(found, "day").select(
+        "day", "n_messages", (F.col("total") / F.col("n_messages") / 1000).alias("avg_ms"), (F.col("most") / 1000).alias("max_ms"), *LATENCY_RANKS)

@@ -49,3 +49,18 @@ def compare_job_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_group_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: messages that consumers with separate bans would let through."""
     return audits.consumer_group_leak_report(read_topic(spark, tables_dir), load_terms(spark, tables_dir, normalized=False))
+
+
+def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that are posted over and over, changing links aside."""
+    return audits.repeated_text_report(read_chat(spark, tables_dir), load_terms(spark, tables_dir))
+
+
+def wrongful_ban_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors banned only because a term lies inside a longer word."""
+    return audits.wrongful_ban_report(read_chat(spark, tables_dir), load_terms(spark, tables_dir))
+
+
+def topic_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of arrival, how long messages took from sending to the topic."""
+    return audits.topic_latency_report(read_topic(spark, tables_dir))

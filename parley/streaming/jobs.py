@@ -25,7 +25,7 @@ from parley.functions.text import decode_line, field, naive_fields
 from parley.operators.lines import MIN_FIELDS
 from parley.operators.ordering import global_positions
 from parley.operators.versions import tag_versions, version_spans
-from parley.schema import CHAT_SCHEMA, LINES_SCHEMA, VERDICT_BANNED_WORD, VERDICT_OK
+from parley.schema import CHAT_SCHEMA, LINES_SCHEMA, VERDICT_BANNED_WORD, VERDICT_OK, VERDICT_USER_BANNED
 from parley.sources.topic import ARRIVAL_ORDER, as_strings, bounded_reader
 from parley.streaming.history import DEFAULT_TRIGGER, batch_folder, flagged_chat, run_judged, run_with_history
 
@@ -314,6 +314,25 @@ def run_topic_moderation(
     return run_judged(_valid_topic_rows(records, terms, *extra), write, checkpoint, trigger, order="_arrival")
 
 
+def run_seeded_topic_moderation(
+    records: DataFrame, terms: list[str], banned: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Judge a live topic with bans from an archive in force from its first record on.
+
+    ``banned`` is a stored ban table; it must be the same after a restart. Each batch writes
+    ``out/batch_id=<id>`` with partition, offset, user_name, banned_in_archive and verdict.
+    """
+    archived = banned.select("user_name").distinct().select(F.col("user_name").alias("_archived"), F.lit(True).alias("banned_in_archive"))
+
+    def write(judged: DataFrame, batch_id: int) -> None:
+        rows = judged.join(archived, judged["user_name"].eqNullSafe(archived["_archived"]), "left")
+        rows = rows.withColumn("banned_in_archive", F.coalesce("banned_in_archive", F.lit(False)))
+        verdict = F.when(F.col("banned_in_archive"), VERDICT_USER_BANNED).otherwise(F.col("verdict")).alias("verdict")
+        batch_folder(out, "partition", "offset", "user_name", "banned_in_archive", verdict)(rows, batch_id)
+
+    return run_judged(_valid_topic_rows(records, terms), write, checkpoint, trigger, order="_arrival")
+
+
 def run_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land a topic in a typed message table without retries, split by the day of sending.
 

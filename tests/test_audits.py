@@ -162,3 +162,75 @@ def test_archive_keeps_each_payload_once(spark, records, scratch):
             want.append((partition, offset, day, None, int(payload["id"]), payload["date"], None, payload["user"], payload["text"]))
     same(jobs.read_archive(spark, f"{scratch}/out"), want)
     assert spark.read.parquet(f"{scratch}/out/rejects").count() == rejected
+
+
+def test_repeated_texts(spark):
+    texts = ["Buy  NOW http://a.example/1", "buy now https://b.example", " buy now http://", "buy now", None, " \t", "http://x", "HTTPS://y z", "spam", "spam "]
+    rows = [(k, 4, k // 2 % 5, "d", "f", USERS[k // 2 % 4] if k % 8 else None, texts[k // 2 * 7 % 10]) for k in range(60)]
+    bans, sent, want = {}, {}, {}
+    for seq, _, number, date, _, user, text in rows:
+        if model.hit(text, TERMS):
+            bans.setdefault(user, seq)
+        sent.setdefault((number, date, user, text), seq)
+    for (_, _, user, text), seq in sent.items():
+        plain = re.sub(r"[\x09-\x0D\x20]+", " ", re.sub(r"https?://[^\x09-\x0D\x20]*", "<link>", (text or "").lower())).strip(" ")
+        if plain:
+            want.setdefault(plain, []).append((seq, user))
+    want = [(plain, len(found), len({user for _, user in found}), sum(seq < bans.get(user, 99) for seq, user in found), min(found, key=lambda f: f[0])[0])
+            for plain, found in want.items() if len(found) > 1]
+    assert len(want) > 2
+    same(audits.repeated_text_report(spark.createDataFrame(rows, CHAT_SCHEMA), TERMS), want)
+
+
+def test_wrongful_bans(spark):
+    terms = ["see", "#ad", "(x)", "\\E1", "ß"]
+    texts = ["it seems", "I see", "x#ad", "#ads", "a(x)b", "see2 see", "oversee", "fine", None, "\\E1", "\\E12", "aß", "ß!"]
+    rows = [(k, 4, k, "d", "f", f"u{k % 9}" if k % 9 else None, texts[k * k % 13]) for k in range(120)]
+
+    def alone(text, term):
+        at = text.find(term)
+        while at >= 0:
+            end = at + len(term)
+            if not (at and text[at - 1].isalnum() and term[0].isalnum()) and not (end < len(text) and text[end].isalnum() and term[-1].isalnum()):
+                return True
+            at = text.find(term, at + 1)
+        return False
+
+    want = []
+    for user in {row[5] for row in rows}:
+        own = [(seq, text or "") for seq, *_, name, text in rows if name == user]
+        at = next((seq for seq, text in own if model.hit(text, terms)), None)
+        fair = next((seq for seq, text in own if any(alone(text, term) for term in terms)), None)
+        if at is not None and at != fair:
+            want.append((user, at, sorted(term for term in terms if term in dict(own)[at]), fair, sum(at <= seq < (fair or 999) for seq, _ in own)))
+    assert len(want) > 2
+    same(audits.wrongful_ban_report(spark.createDataFrame(rows, CHAT_SCHEMA), terms), want)
+
+
+def test_latencies(spark, records):
+    seen, late = set(), []
+    for _, value, *_, at, _ in sorted(records, key=lambda r: (r[5], r[3], r[4])):
+        if value and value not in seen and value[:1] == b"{" and json.loads(value)["date"] != "x":
+            late.append((at - datetime(2025, 3, 3, 17)).total_seconds() * 1000)  # nine o'clock PST in UTC
+        seen.add(value)
+    late.sort()
+    ranks = [late[-(-len(late) * rank // 1000) - 1] for rank in (500, 950, 990, 999)]
+    got = audits.topic_latency_report(spark.createDataFrame(records, TOPIC_SCHEMA)).collect()
+    assert [tuple(row) for row in got] == [(datetime(2025, 3, 4).date(), len(late), pytest.approx(sum(late) / len(late)), late[-1], *ranks)]
+
+
+def test_archived_bans_hold_from_the_first_record(spark, records, scratch):
+    from parley.sources.topic import read_topic_files_stream
+
+    table = spark.createDataFrame(records, TOPIC_SCHEMA)
+    banned = spark.createDataFrame([("u1", 3), (None, 4)], "user_name string, first_hit_seq long")
+    for low, high in ((0, 7), (7, 20)):
+        table.where(F.col("offset").between(low, high - 1)).write.mode("append").parquet(f"{scratch}/topic")
+        jobs.run_seeded_topic_moderation(read_topic_files_stream(spark, f"{scratch}/topic"), TERMS, banned, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    rows = []
+    for _, value, _, partition, offset, at, _ in sorted(records, key=lambda r: (r[5], r[3], r[4])):
+        payload = json.loads(value) if value and value[:1] == b"{" else {}
+        if payload.get("text") is not None:
+            rows.append((partition, payload["user"], payload["text"], offset))
+    want = [(part, offset, user, user == "u1", "user_banned" if user == "u1" else verdict) for (part, user, _, offset), verdict in zip(rows, verdicts(rows, TERMS), strict=True)]
+    same(spark.read.parquet(f"{scratch}/out").select("partition", "offset", "user_name", "banned_in_archive", "verdict"), want)
