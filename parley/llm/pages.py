@@ -7,27 +7,31 @@ blocks stay open; the second pass gives them the label of the nearest decided bl
 An article or main element is one more hint: long blocks in it need no stop words, and
 its short blocks are judged by their neighbours in the same element.
 
-Names of elements are hints too: a wrapper called ``has-sidebar`` is no sidebar. An
-element that looks like furniture but holds most of the page's text is taken as content.
+Names of elements are hints too: a page inside ``<form id=page>`` is no form. An element
+that looks like furniture is opened up if it holds the page's article, or if nothing
+outside such elements reads like one. Furniture inside it, such as reader comments, stays
+out, however long it is.
+
+Time grows with the length of a page, also where its markup is broken.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from itertools import accumulate
+from collections import Counter
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.session import table_path
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[A-Za-z!?][^>]*>|<[!?][^>]*>",
-    re.DOTALL,
-)
+_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<!--|</?[A-Za-z!?][^>]*>")
+#: Tags of a page whose quotes do not pair up.
+_UNQUOTED_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<!--|<[/!?][^>]*>")
+_ZEROS = re.compile(r"&#0+(?=[0-9])")
+_NO_CHARACTER = re.compile(r"&#[0-9]{8,};?")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
@@ -46,6 +50,10 @@ FURNITURE_NAMES = frozenset(
     "navbar navigation newsletter notice pagination popup promo related reply replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements and names that never stand around the page's own article.
+ASIDES = frozenset("nav footer aside menu dialog button comment comments disqus related reply replies".split())
+#: ``has-sidebar`` and the like name a layout, not a sidebar.
+LAYOUT_WORDS = frozenset("has with no without".split())
 _UNCLOSED = frozenset("p li dd dt tr td th option hr thead tbody tfoot caption".split())
 
 #: Frequent words of English, German, French and Spanish.
@@ -58,90 +66,120 @@ STOP_WORDS = frozenset(
 SHORT_CHARS = 70
 LEAST_STOP_WORDS = 0.2
 MOST_LINK_TEXT = 0.5
-#: Share of the page's text outside links above which an element is no furniture, and
-#: the least such text beside an article, where a lone advert can outweigh a few words.
-MOST_TEXT = 0.5
-LEAST_CHARS = 400
 
 
-def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
-    """(text, characters in links, inside furniture, number of the innermost article or 0) of each block, in page order."""
+def _character_references(text: str) -> str:
+    if "&#" in text:  # numbers of thousands of digits are no characters
+        text = _NO_CHARACTER.sub("\ufffd", _ZEROS.sub("&#", text))
+    return html.unescape(text)
+
+
+def _name_words(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    words = set()
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = re.split(r"[_-]+", name)
+            words.update(part for before, part in zip(["", *parts], parts) if before not in LAYOUT_WORDS)
+    return words
+
+
+def _end_of_skipped(page: str, name: str, at: int, last: int) -> int:
+    """Where an element without text ends; drawings may hold others of their kind."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){re.escape(name)}\b[^>]*>", re.IGNORECASE).finditer(page, at, last):
+        if tag[1]:
+            depth -= 1
+        elif name in ("svg", "math", "object") and not tag[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return tag.end()
+    return len(page)
+
+
+def _blocks(page: str) -> tuple[list[tuple[str, int, int, int]], list[int], int]:
+    """The page's blocks in order, the furniture around each piece of furniture, and the furniture around the article.
+
+    A block is (text, characters in links, number of the innermost furniture, number of
+    the innermost article). Number 0 is the page itself.
+    """
     blocks, pieces = [], []
-    open_elements: list[tuple[str, bool, int, int, int, int]] = []  # name, whether furniture, article around it; articles, blocks and text before
-    suspects: list[tuple[int, int, int, bool]] = []  # first block, block after the last, text, and whether it holds an article
-    article = articles = links = linked = plain = 0
-    own = False  # the current block's own tag looks like furniture
+    open_elements: list[tuple[str, int, int]] = []  # name, and the furniture and article around it
+    names_open: Counter[str] = Counter()
+    around, holder = [0], 0
+    furniture = own = article = articles = links = linked = 0  # own: furniture of the current block alone
+    aside = [False]
 
     def end_block() -> None:
-        nonlocal linked, plain
+        nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            size = max(len(text) - linked, 0)
-            if own:
-                suspects.append((len(blocks), len(blocks) + 1, size, False))
-            blocks.append((text, linked, article))
-            plain += size
+            blocks.append((text, linked, own or furniture, article))
         pieces.clear()
         linked = 0
 
-    def end_element() -> str:
-        nonlocal article
-        name, suspect, article, others, first, before = open_elements.pop()
-        if suspect:
-            suspects.append((first, len(blocks), plain - before, articles > others))
-        return name
-
-    at = 0
+    tags, last, at = _TAG, page.rfind(">") + 1, 0
     while at < len(page):
-        tag = _TAG.search(page, at)
-        if raw := page[at : tag.start() if tag else len(page)]:
-            text = html.unescape(raw)
+        tag = tags.search(page, at, last) if at < last else None
+        start = tag.start() if tag else len(page)
+        if not tag and (comment := page.find("<!--", at)) >= 0:
+            start = comment
+        if raw := page[at:start]:
+            text = _character_references(raw)
             pieces.append(text)
             linked += len(text.strip()) if links else 0
         if not tag:
             break
         at = tag.end()
+        if tag[0] == "<!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            continue
         if not tag[2]:
+            if tag[0][1] not in "!?":
+                tags = _UNQUOTED_TAG
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name in ("svg", "math") and tag[3].endswith("/"):
             continue
         if name in SKIPPED and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            at = _end_of_skipped(page, name, at, last)
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":
             pieces.append(" ")
         elif name in BLOCKS or name in FURNITURE:
             end_block()
-            own = False
+            own = 0
             if closing:
-                if any(name == x[0] for x in open_elements):
-                    while end_element() != name:
-                        pass
+                while names_open[name]:
+                    ended, furniture, article = open_elements.pop()
+                    names_open[ended] -= 1
+                    if ended == name:
+                        break
                 continue
-            names = {word for found in _NAMES.findall(tag[3]) for word in re.split(r"[\s_-]+", "".join(found).lower())} if tag[3] else ()
+            words = _name_words(tag[3]) if tag[3] else set()
             is_furniture = name in FURNITURE or name == "header" and not article or bool(tag[3]) and (
-                not FURNITURE_NAMES.isdisjoint(names) and name not in ("html", "body", "article", "main") or bool(_HIDDEN.search(tag[3])))
+                not FURNITURE_NAMES.isdisjoint(words) and name not in ("html", "body", "article", "main") or bool(_HIDDEN.search(tag[3])))
+            if is_furniture:
+                around.append(furniture)
+                aside.append(aside[furniture] or not ASIDES.isdisjoint({name} | words))
             if name in _UNCLOSED:
-                own = is_furniture
-            else:
-                open_elements.append((name, is_furniture, article, articles, len(blocks), plain))
-                if name in ("article", "main"):
-                    article = articles = articles + 1
+                own = len(around) - 1 if is_furniture else 0
+                continue
+            open_elements.append((name, furniture, article))
+            names_open[name] += 1
+            if is_furniture:
+                furniture = len(around) - 1
+            if name in ("article", "main"):
+                article = articles = articles + 1
+                if not holder and not aside[furniture]:
+                    holder = furniture
     end_block()
-    while open_elements:
-        end_element()
-    changes = [0] * (len(blocks) + 1)
-    for first, end, size, holds_article in suspects:
-        if size <= MOST_TEXT * plain or size < LEAST_CHARS and articles and not holds_article:
-            changes[first] += 1
-            changes[end] -= 1
-    return [(text, linked, depth > 0, article) for (text, linked, article), depth in zip(blocks, accumulate(changes[:-1]), strict=True)]
-
-
-def _first_pass(text: str, linked: int, furniture: bool, article: int) -> bool | None:
-    if furniture or linked > MOST_LINK_TEXT * len(text):
+    return blocks, around, holder
+
+
+def _first_pass(text: str, linked: int, article: int) -> bool | None:
+    if linked > MOST_LINK_TEXT * len(text):
         return False
     if len(text) < SHORT_CHARS:
         return None
@@ -151,6 +189,39 @@ def _first_pass(text: str, linked: int, furniture: bool, article: int) -> bool |
     return True if sum(word in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * len(words) else None
 
 
+def _opened(blocks: list[tuple[str, int, int, int]], labels: list[bool | None], around: list[int], holder: int) -> set[int]:
+    """Numbers of the furniture whose own blocks are content after all, and 0 for the page.
+
+    Furniture is opened from the outside in, that around the article first, then the one
+    with most text, until something reads like an article. Furniture around the article
+    is opened in any case if it holds more than all that stands outside.
+    """
+    size, good = [0] * len(around), [0] * len(around)
+    for (text, linked, furniture, article), label in zip(blocks, labels, strict=True):
+        size[furniture] += max(len(text) - linked, 0)
+        if label or label is None and article:
+            good[furniture] += len(text)
+    inner: list[list[int]] = [[] for _ in around]
+    for i in range(len(around) - 1, 0, -1):
+        size[around[i]] += size[i]
+        inner[around[i]].append(i)
+    path = set()
+    while holder:
+        path.add(holder)
+        holder = around[holder]
+    opened, found = {0}, good[0]
+    closed = [(i not in path, -size[i], i) for i in inner[0]]
+    heapify(closed)
+    while closed and (not found or not closed[0][0] and -closed[0][1] > found):
+        *_, i = heappop(closed)
+        found += good[i]
+        if good[i]:
+            opened.add(i)
+        for j in inner[i]:
+            heappush(closed, (j not in path, -size[j], j))
+    return opened
+
+
 def _second_pass(labels: list[bool | None]) -> list[bool]:
     """Open labels become that of the nearest decided one; of two at the same distance, the good one counts."""
     decided = [i for i, label in enumerate(labels) if label is not None]
@@ -167,11 +238,14 @@ def _second_pass(labels: list[bool | None]) -> list[bool]:
 
 def main_text(page: str) -> str:
     """The blocks of the main text, joined by line feeds."""
-    blocks = _blocks(page)
-    labels = [_first_pass(*block) for block in blocks]
+    blocks, around, holder = _blocks(page)
+    labels = [_first_pass(text, linked, article) for text, linked, _, article in blocks]
+    opened = _opened(blocks, labels, around, holder)
     members: dict[int, list[int]] = {}
     for i, (_, _, furniture, article) in enumerate(blocks):
-        if article and not furniture:
+        if furniture not in opened:
+            labels[i] = False
+        elif article:
             members.setdefault(article, []).append(i)
     for own in members.values():
         for i, label in zip(own, _second_pass([labels[i] for i in own]), strict=True):

@@ -29,7 +29,8 @@ _ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/@:]+(?::[^\s/@]*)?)@")
-_SECRET = re.compile(r"\w*\"?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"',;]{8,})")
+_WORD_REST = re.compile(r"\w*")
+_SECRET = re.compile(r"\"?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"',;]{8,})")
 _KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 _CUES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 
@@ -54,7 +55,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
     already read, whether or not that passed its checks.
     """
     spans = []
-    email = address = number = phone = secret = 0
+    email = address = number = phone = secret = word = 0
     for last, anchor in anchors.iter(text):
         at = last + 1 - len(anchor)
         if anchor == "@":
@@ -90,8 +91,11 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, int
         elif at >= secret:
             if anchor == "AKIA":
                 m, group = _KEY.match(text, at), 0
+            elif last < word:  # the same word as at the cue before, which no secret follows
+                continue
             else:
-                m, group = _SECRET.match(text, last + 1), 1
+                word = _WORD_REST.match(text, last + 1).end()
+                m, group = _SECRET.match(text, word), 1
             if m:
                 secret = m.end()
                 spans.append((5, *m.span(group)))

@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for these tests.
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,38 @@ def test_personal_data(spark):
         ("email", "jo.doe+x@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111-1111 1111"), ("phone", "+1 (555) 010-9999"), ("secret", "hunter2hunter2")]}
     clean = {r.doc_id: r.text for r in personal_data.redact(frame).collect()}
     assert clean[1].startswith("é mail [email] or a@b, [ip] not 10.0.0.256") and clean[2] is None
+    assert personal_data.find_personal_data(frame.limit(0)).count() == 0
+
+
+def _plain_spans(text):
+    """Email addresses, internet addresses, cards and telephone numbers by plain regular expressions."""
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    luhn = lambda x: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(x))) % 10 == 0
+    rules = (
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        (r"[0-9]([ -]?[0-9])+", lambda x: 16 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda x: 8 <= len(digits(x)) <= 15),
+    )
+    return [(kind, *m.span()) for kind, (rule, holds) in enumerate(rules) for m in re.finditer(rule, text) if holds(m[0])]
+
+
+def test_personal_data_equals_plain_expressions():
+    draw, anchors = random.Random(5), personal_data._automaton()
+    parts = ["a", "b.c", "@", "@x.org", ".", "-", " ", "+", "(", ")", "1", "10.0.0.1", "256", "4111111111111111", "4111 1111-1111 1111", "+1 555 0109999", "é", "token", "="]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert [span for span in personal_data.find_spans(text, anchors) if span[0] < 4] == _plain_spans(text), text
+
+
+def test_time_grows_with_the_length_of_a_text():
+    anchors, started = personal_data._automaton(), time.monotonic()
+    assert personal_data.find_spans("token" * 200_000, anchors) == []
+    assert personal_data.find_spans("token" * 200_000 + "=hunter2hunter2", anchors) == [(5, 1_000_001, 1_000_015)]
+    assert pages.main_text("<a " * 350_000).startswith("<a <a")
+    assert pages.main_text("<div>" * 100_000 + "</span></p>" * 50_000 + "Some words") == "Some words"
+    assert pages.main_text("<a '\">\"'" * 120_000).count("<a") == 0
+    assert time.monotonic() - started < 30
 
 
 def _shared_out(sizes):
@@ -163,6 +196,26 @@ def test_main_text_inside_elements_named_like_furniture():
     assert pages.main_text(f"<article><p>Few words.</p></article><div class=ad>{prose}</div>") == "Few words."
 
 
+def test_comments_and_footers_longer_than_the_article():
+    prose = "It was the end of the day and there was not a word from the people who had left for the coast."
+    long = "<p>I was there and it is not what they said, but all of it was as good as this one.</p>" * 30
+    for rest in (f"<section class=comments>{long}</section>", f"<footer>{long}</footer>", f"<div id=comments><article>{long}</article></div>"):
+        for start, end in (("", ""), ("<form id=page>", "</form>"), ("<div class='page with-sidebar'>", "</div>")):
+            assert pages.main_text(f"{start}<article><p>{prose}</p></article>{rest}{end}") == prose
+            assert pages.main_text(f"{start}<article><p>{prose}</p>{rest}</article>{end}") == prose
+            assert pages.main_text(f"{start}<div><p>{prose}</p></div>{rest}{end}") == prose
+    assert pages.main_text(f"<form id=page><article>{long}</article></form><p>{prose}</p>").count("I was there") == 30
+    assert pages.main_text("<p>a<svg><svg><text>b</text></svg><text>c</text></svg>d</p>") == "ad"
+    assert pages.main_text(f"<p>&#{'1' * 6000};&#{'0' * 6000}65;</p>") == "\ufffdA"
+    assert pages.main_text("<nav>Menu</nav>") == ""
+
+
+def test_page_texts_of_odd_rows(spark):
+    rows = spark.createDataFrame([(1, "u", "<p>One  two", 5), (1, "u", "<p>One  two", 5), (None, None, None, None)], "page_id long, url string, html string, text int")
+    assert sorted(map(tuple, pages.extract(rows).collect()), key=str) == [(1, "u", "One two"), (1, "u", "One two"), (None, None, "")]
+    assert pages.extract(rows.limit(0)).count() == 0
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
