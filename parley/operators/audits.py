@@ -132,6 +132,27 @@ def wrongful_ban_report(messages: DataFrame, terms: list[str]) -> DataFrame:
         "user_name", "banned_at_seq", "terms", "fair_ban_seq", "n_freed")
 
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def term_candidate_report(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Words of offending messages that are not on the term list, as candidates for it.
+
+    word, n_messages with it, n_hits (those that hold a term), n_authors of the hits (null
+    is one author) and hit_share. A word is a run of letters, marks and digits; it counts
+    once a message. Words that hold a term, or belong to one, are left out.
+    """
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word")
+    rows = messages.select("user_name", contains_any("text", terms).alias("hit"), words)
+    # by author first, so that a frequent word or a busy author is a few rows
+    authors = rows.groupBy("word", "user_name").agg(F.count("*").alias("n"), F.count(F.when(F.col("hit"), 1)).alias("hits"))
+    found = authors.groupBy("word").agg(
+        F.sum("n").alias("n_messages"), F.sum("hits").alias("n_hits"), F.count(F.when(F.col("hits") > 0, 1)).alias("n_authors")).where("n_hits > 0")
+    listed = F.array(*[F.lit(term) for term in dict.fromkeys(terms) if term is not None]).cast("array<string>")
+    known = F.flatten(F.transform(listed, lambda term: F.regexp_extract_all(term, F.lit(WORD), F.lit(0))))
+    return found.where(~contains_any("word", terms) & ~F.array_contains(known, F.col("word"))).withColumn("hit_share", F.col("n_hits") / F.col("n_messages"))
+
+
 #: Percentiles of the latency report, in thousandths.
 LATENCY_RANKS = {"p50_ms": 500, "p95_ms": 950, "p99_ms": 990, "p999_ms": 999}
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from parley.functions.terms import contains_any
-from parley.operators.ordering import global_positions
+from parley.operators.ordering import global_positions, running_max_before
 from parley.functions.text import (
     csv_fields,
     decode_line,
@@ -95,6 +95,39 @@ def scan_chat_csv(lines: DataFrame) -> DataFrame:
     return parse_csv_messages(quarantine_lines(lines))
 
 
+#: A line that begins with a quoted number and a comma is the first of a message.
+FIRST_LINE = r'\A"[0-9]+",'
+
+
+def split_message_lines(lines: DataFrame) -> DataFrame:
+    """seq, last_line_id, line_id, line: the lines of each message whose quoted text spans several.
+
+    A message goes on while a quote is open, up to the next line of its file that begins
+    one. ``seq`` and ``last_line_id`` are its first and last line. A first line leaves one
+    quote open, so the message ends with the next line that holds an odd number of
+    them; only a minimum is needed for each message, and no task holds a file.
+    """
+    text = lines.select("line_id", F.coalesce("file_name", F.lit("")).alias("file_name"), F.coalesce(decode_line("line"), F.lit("")).alias("line"))
+    place = F.struct("file_name", "line_id")
+    rows = text.select(
+        place.alias("at"), F.col("line").rlike(FIRST_LINE).alias("begins"), (~quotes_balanced("line")).alias("odd"),
+        # lines that are whole messages only mark where the ones before them end
+        F.when(~(F.col("line").rlike(FIRST_LINE) & quotes_balanced("line")), F.col("line")).alias("line"),
+    ).withColumn("first", F.when(F.col("begins"), F.struct("at.*", "odd")))
+    placed = running_max_before(rows, "at", "first", "before").where("line is not null")
+    placed = placed.withColumn("first", F.coalesce("first", "before")).where("first.odd and first.file_name = at.file_name")
+    parts = placed.select(F.col("first.line_id").alias("seq"), "at.line_id", "line", "begins", "odd")
+    ends = parts.where("odd and not begins").groupBy("seq").agg(F.min("line_id").alias("last_line_id"))
+    return parts.join(ends, "seq").where("line_id <= last_line_id").select("seq", "last_line_id", "line_id", "line")
+
+
+def join_split_messages(parts: DataFrame) -> DataFrame:
+    """One checked line (line_id, last_line_id, line) for each message of at least six fields in ``split_message_lines``."""
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line")))
+    joined = parts.groupBy("seq", "last_line_id").agg(F.array_join(F.transform(pieces, lambda piece: piece["line"]), "\n").alias("line"))
+    return joined.where(F.size(csv_fields("line")) >= MIN_FIELDS).withColumnRenamed("seq", "line_id")
+
+
 def naive_messages(lines: DataFrame) -> DataFrame:
     """Kept lines of the file job: line_id, line, date_text, user_name, text."""
     text = lines.select("line_id", decode_line("line").alias("line"))

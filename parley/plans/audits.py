@@ -61,6 +61,24 @@ def wrongful_ban_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.wrongful_ban_report(read_chat(spark, tables_dir), load_terms(spark, tables_dir))
 
 
+def term_candidate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that turn up in offending messages though they are not on the term list."""
+    return audits.term_candidate_report(read_chat(spark, tables_dir), load_terms(spark, tables_dir))
+
+
+TERM_CANDIDATE_REPORT_SQL = with_ctes(
+    NORMALIZED_TERMS_CTE, FLAGGED_CTE,
+    body=r"""SELECT w.word, count(*) AS n_messages, count(*) FILTER (w.hit) AS n_hits,
+       count(DISTINCT w.user_name) FILTER (w.hit) + max(CASE WHEN w.hit AND w.user_name IS NULL THEN 1 ELSE 0 END) AS n_authors,
+       count(*) FILTER (w.hit) / count(*) AS hit_share
+FROM (SELECT m.user_name, f.hit, unnest(list_distinct(regexp_extract_all(m.text, '[\p{L}\p{M}\p{N}]+'))) AS word
+      FROM chat_messages m JOIN flagged f ON f.seq = m.seq) w
+WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE contains(w.word, t.term) OR list_contains(regexp_extract_all(t.term, '[\p{L}\p{M}\p{N}]+'), w.word))
+GROUP BY w.word
+HAVING count(*) FILTER (w.hit) > 0""",
+)
+
+
 def topic_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of arrival, how long messages took from sending to the topic."""
     return audits.topic_latency_report(read_topic(spark, tables_dir))

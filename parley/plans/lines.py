@@ -14,7 +14,8 @@ from parley.functions.terms import contains_any
 from parley.functions.text import decode_line, naive_fields
 from parley.operators import bans, lines as line_ops
 from parley.operators.matching import route_of
-from parley.session import new_run_dir
+from parley.schema import MESSAGE_COLUMNS
+from parley.session import cut_lineage, new_run_dir
 from parley.sinks.files import guard_not_input, read_written, write_ordered_text, write_routes
 from parley.sources.files import read_lines_numbered
 from parley.sources.tables import load_terms, load_terms_file, read_lines
@@ -45,11 +46,14 @@ def split_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.split_mismatch_report(read_lines(spark, tables_dir), load_terms(spark, tables_dir))
 
 
+def _with_status(checked: DataFrame) -> DataFrame:
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+    return checked.select("line_id", "file_name", "line", "reason", *line_ops.message_columns()).withColumn("status", status)
+
+
 def write_checked(checked: DataFrame, out: str) -> DataFrame:
     """One pass writes loaded messages and rejected lines, as ``status=loaded`` and ``status=rejected``; returns both."""
-    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
-    rows = checked.select("line_id", "file_name", "line", "reason", *line_ops.message_columns())
-    rows = rows.withColumn("status", status)
+    rows = _with_status(checked)
     rows.write.mode("overwrite").partitionBy("status").parquet(out)
     return read_written(checked.sparkSession, out, rows)
 
@@ -76,6 +80,32 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     return write_checked(checked, f"{out}/checked").select("line_id", "file_name", "reason")
 
 
+def recover_split_messages(spark: SparkSession, lines: DataFrame, checked_path: str, out_path: str) -> DataFrame:
+    """Put messages that span several lines back together in a loaded chat table.
+
+    ``checked_path`` is a table that ``load_chat_table`` or this function wrote; the mended
+    one is written to ``out_path``. A message takes the place of all rows of its lines, loaded
+    or rejected, so that mending a table again changes nothing. Returns the messages.
+    """
+    guard_not_input(spark, [out_path], checked_path)
+    parts = cut_lineage(line_ops.split_message_lines(lines))
+    whole = cut_lineage(line_ops.join_split_messages(parts))
+    mended = whole.join(lines.select("line_id", "file_name"), "line_id").withColumn("reason", F.lit(None).cast("string"))
+    used = parts.join(whole.select(F.col("line_id").alias("seq")), "seq", "left_semi").select("line_id")
+    checked = spark.read.parquet(checked_path)
+    table = checked.join(used, "line_id", "left_anti").unionByName(_with_status(mended))
+    table.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    return whole.select("last_line_id", *line_ops.message_columns()).select("seq", "last_line_id", *MESSAGE_COLUMNS)
+
+
+def recover_split_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw lines, then mend the messages that span several of them: ``checked`` and ``mended`` under ``out_dir``."""
+    out = out_dir or new_run_dir(spark, "recover_split_messages_job")
+    lines = read_lines(spark, tables_dir)
+    write_checked(line_ops.quarantine_lines(lines), f"{out}/checked")
+    return recover_split_messages(spark, lines, f"{out}/checked", f"{out}/mended")
+
+
 def flag_lines(lines: DataFrame, terms: list[str]) -> DataFrame:
     """Kept lines of the file job with their naive fields and ``hit``."""
     return line_ops.naive_messages(lines).withColumn("hit", contains_any("text", terms))

@@ -234,3 +234,17 @@ def test_archived_bans_hold_from_the_first_record(spark, records, scratch):
             rows.append((partition, payload["user"], payload["text"], offset))
     want = [(part, offset, user, user == "u1", "user_banned" if user == "u1" else verdict) for (part, user, _, offset), verdict in zip(rows, verdicts(rows, TERMS), strict=True)]
     same(spark.read.parquet(f"{scratch}/out").select("partition", "offset", "user_name", "banned_in_archive", "verdict"), want)
+
+
+def test_term_candidates(messages, rows):
+    word = lambda text: set(re.findall(r"[^\W_]+", text or ""))
+    listed = set().union(*map(word, TERMS))
+    want = []
+    for found in set().union(*(word(text) for _, _, text in rows)):
+        having = [(user, model.hit(text, TERMS)) for _, user, text in rows if found in word(text)]
+        hits = [user for user, hit in having if hit]
+        if hits and found not in listed and not model.hit(found, TERMS):
+            want.append((found, len(having), len(hits), len(set(hits)), len(hits) / len(having)))
+    assert want
+    same(audits.term_candidate_report(messages, TERMS), want)
+    same(audits.term_candidate_report(messages, []), [])

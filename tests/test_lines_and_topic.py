@@ -1,12 +1,16 @@
 """Raw-line and topic-record operators against the sequential model, on the
 dirty tables (odd) and on sf0.01."""
 
+import random
+import re
+
 import pytest
 
 import model
 from parley.functions.terms import collect_terms
 from parley.operators import lines as line_ops
 from parley.plans import lines as line_plans, topic as topic_plans
+from parley.schema import LINES_SCHEMA
 from parley.sources.tables import scan_terms
 
 
@@ -204,3 +208,38 @@ def test_accepted_and_banned_line_filters(spark, tables, raw_lines, terms):
     assert accepted | banned == set(kept)
     assert all(model.hit(model.naive_fields(line)[5], norm) for line in banned)
     assert not any(model.hit(model.naive_fields(line)[5], norm) for line in accepted)
+
+
+def test_messages_that_span_lines(spark, scratch):
+    """Against a reader that goes through each file line by line; all lines are made up."""
+    draw = random.Random(6)
+    kinds = [b'"4","%d","Mon","f","u","one line"', b'"4","%d","Mon","f","u","open', b'"4","%d","short', b'more, text\r', b"", b'end ""quoted"" "', b'end"', b'a "b" c', b'4,x']
+    raw = [(k, f"chat-{k // 40}.csv", (line % k if b"%d" in line else line)) for k, line in enumerate(draw.choices(kinds, k=1000))]
+    want, used = [], set()
+    for name in {row[1] for row in raw}:
+        own, at = [(k, model.decode_line(line)) for k, file, line in raw if file == name], 0
+        begins = lambda line: re.match('"[0-9]+",', line)
+        while at < len(own):
+            end = at + 1
+            if begins(own[at][1]):
+                text = own[at][1]
+                while text.count('"') % 2 and end < len(own) and not begins(own[end][1]):
+                    text += "\n" + own[end][1]
+                    end += 1
+                fields = model.csv_fields(text)
+                if end > at + 1 and fields and len(fields) >= 6:
+                    values = [model.unquote(x) for x in fields[:6]]
+                    want.append((own[at][0], own[end - 1][0], int(values[0]), int(values[1]), *values[2:]))
+                    used |= {k for k, _ in own[at:end]}
+            at = end
+    assert len(want) > 20
+    lines = spark.createDataFrame(raw, LINES_SCHEMA).repartition(4)
+    line_plans.write_checked(line_ops.quarantine_lines(lines), f"{scratch}/0")
+    tables = []
+    for run in (1, 2):
+        assert sorted(map(tuple, line_plans.recover_split_messages(spark, lines, f"{scratch}/{run - 1}", f"{scratch}/{run}").collect())) == sorted(want)
+        tables.append(sorted(map(tuple, spark.read.parquet(f"{scratch}/{run}").select("status", "line_id", "text", "reason").collect()), key=str))
+    assert tables[0] == tables[1]
+    assert {row[1] for row in tables[0]} == set(range(1000)) - used | {row[0] for row in want}
+    assert {row[1] for row in tables[0] if row[0] == "rejected"}.isdisjoint(used)
+    assert line_plans.recover_split_messages(spark, lines.limit(0), f"{scratch}/0", f"{scratch}/3").count() == 0

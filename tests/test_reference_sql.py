@@ -18,6 +18,7 @@ CASES = [
     (runs, "parse_producer_perf_log"), (runs, "parse_consumer_perf_log"), (runs, "mean_runtime_by_size"),
     (runs, "job_throughput_by_size"), (runs, "mean_fetch_rate_by_size"), (runs, "mean_latency_by_percentile"),
     (runs, "ingest_profile"), (runs, "benchmark_session_report"), (audits, "disguised_term_report"), (audits, "ban_evasion_report"),
+    (audits, "term_candidate_report"),
 ]
 
 
