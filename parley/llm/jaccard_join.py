@@ -109,9 +109,12 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(tile, set_id, size, usual): the rarest quarter of each set's shingles, where two different sets share one.
+    """(tile, set_id, size, most, usual): the rarest quarter of each set's shingles, where two different sets share one.
 
-    ``usual`` is the mean frequency of all shingles of the set.
+    ``most`` is the greatest size of a similar set for which the tile is among the first
+    ``COMMON_TILES`` that both share: the later a shingle stands in the order of a set, the
+    fewer can follow that are shared too. ``usual`` is the mean frequency of all shingles
+    of the set, to about one in a hundred.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -122,16 +125,21 @@ def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 sizes, ids = _set_ids(rows, hashes, len(offsets) - 1)
                 frequency = shared.value[_counter(hashes)]
                 usual = (np.bincount(rows, frequency, len(sizes)) / np.maximum(sizes, 1)).astype(np.float32)
+                usual = (usual.view(np.uint32) & np.uint32(0xFFFF0000)).view(np.float32)  # shorter once compressed
                 order = np.lexsort((hashes, frequency, rows))
                 place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
                 first = place < sizes[rows] // 4 + COMMON_TILES
                 at = rows[first]
-                yield pa.RecordBatch.from_pydict({"tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": sizes[at].astype(np.int32), "usual": usual[at]})
+                size = sizes[at]
+                # an overlap of 3/7 of both sizes must fit into the shingles from here on and the shared ones before
+                most = np.minimum(4 * size, 4 * size + 7 * (COMMON_TILES - 1 - place[first])) // 3
+                yield pa.RecordBatch.from_pydict({
+                    "tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": size.astype(np.int32), "most": most.astype(np.int32), "usual": usual[at]})
 
-    rows = documents.select("text").mapInArrow(rarest, "tile long, set_id long, size int, usual float")
+    rows = documents.select("text").mapInArrow(rarest, "tile long, set_id long, size int, most int, usual float")
     tile = Window.partitionBy("tile")
-    rows = rows.withColumn("least", F.min("set_id").over(tile)).withColumn("most", F.max("set_id").over(tile))
-    return rows.where("least < most").select("tile", "set_id", "size", "usual").distinct()
+    rows = rows.withColumn("least", F.min("set_id").over(tile)).withColumn("greatest", F.max("set_id").over(tile))
+    return rows.where("least < greatest").select("tile", "set_id", "size", "most", "usual").distinct()
 
 
 def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -207,18 +215,18 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _open_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows (tile, set_id, size, usual, component) of tiles in which sets of different components meet."""
+    """The rows (tile, set_id, size, most, usual, component) of tiles in which sets of different components meet."""
     tile = Window.partitionBy("tile")
     rows = tiles.drop("component").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    rows = rows.withColumn("least", F.min("component").over(tile)).withColumn("most", F.max("component").over(tile))
-    return rows.where("least < most").select("tile", "set_id", "size", "usual", "component")
+    rows = rows.withColumn("least", F.min("component").over(tile)).withColumn("greatest", F.max("component").over(tile))
+    return rows.where("least < greatest").select("tile", "set_id", "size", "most", "usual", "component")
 
 
 def _meeting_components(tiles: DataFrame) -> DataFrame:
     """(component_x, component_y) of components that share enough tiles, at sizes near enough, to hold similar sets."""
-    groups = tiles.groupBy("tile", "component").agg(F.min("size").alias("small"), F.max("size").alias("large"))
-    x, y = (groups.withColumnsRenamed({c: f"{c}_{n}" for c in ("component", "small", "large")}) for n in "xy")
-    meet = x.join(y, "tile").where("component_x < component_y and 4 * large_x >= 3 * small_y and 4 * large_y >= 3 * small_x")
+    groups = tiles.groupBy("tile", "component").agg(F.min("size").alias("small"), F.max("most").alias("most"))
+    x, y = (groups.withColumnsRenamed({c: f"{c}_{n}" for c in ("component", "small", "most")}) for n in "xy")
+    meet = x.join(y, "tile").where("component_x < component_y and most_x >= small_y and most_y >= small_x")
     meet = meet.groupBy("component_x", "component_y").agg(F.count("*").alias("tiles"), F.min(F.col("small_x") + F.col("small_y")).alias("both"))
     return meet.where(F.col("tiles") >= F.least(F.lit(COMMON_TILES), F.ceil(3 * F.col("both") / 7))).select("component_x", "component_y")
 
