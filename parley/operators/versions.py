@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, functions as F
 
 from parley.operators.bans import judge
 from parley.operators.ordering import global_positions
+from parley.session import cut_lineage
+
+# Term lists are sent to every task up to this size in all; beyond that, messages are shuffled to them.
+BROADCAST_BYTES = 64 << 20
 
 
 def version_spans(versions: DataFrame) -> DataFrame:
     """Each version with the start of the next one and the terms of the one before.
 
     Neighbours are joined by their position in the order of ``from_seq``, so no task
-    holds all lists.
+    holds all lists. The result is stored, since each micro-batch of a stream reads it.
     """
     placed = global_positions(versions.where("from_seq is not null").select("version", "from_seq", "terms"), ["from_seq", "version"], "_at")
     following = placed.select((F.col("_at") - 1).alias("_at"), F.col("from_seq").alias("_to"))
     older = placed.select((F.col("_at") + 1).alias("_at"), F.col("terms").alias("_old_terms"))
     spans = placed.join(following, "_at", "left").join(older, "_at", "left")
-    return spans.select(F.col("version").alias("_v"), F.col("from_seq").alias("_from"), "_to", F.col("terms").alias("_terms"), "_old_terms")
+    return cut_lineage(spans.select(F.col("version").alias("_v"), F.col("from_seq").alias("_from"), "_to", F.col("terms").alias("_terms"), "_old_terms"))
 
 
 def tag_versions(messages: DataFrame, spans: DataFrame) -> DataFrame:
@@ -36,9 +40,12 @@ def tag_versions(messages: DataFrame, spans: DataFrame) -> DataFrame:
     buckets as there are versions, and each span is listed once per bucket it overlaps
     (spans are disjoint, so there are at most twice as many rows as versions). Messages
     join those rows on their bucket before the span test keeps the one version that holds
-    them. Messages may be a stream.
+    them. Few versions make few buckets, which as shuffle keys would leave all messages to
+    a few tasks, so the lists go to the messages unless they are very large. Messages may
+    be a stream.
     """
-    stats = spans.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    size = F.octet_length(F.concat_ws("", "_terms", "_old_terms"))
+    stats = spans.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi"), F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
     if not stats["n"]:
         return messages.select("*", F.lit(None).cast("int").alias("version"), F.lit(False).alias("hit"), F.lit(False).alias("hit_before"))
     lo, hi = stats["lo"], stats["hi"]
@@ -49,6 +56,8 @@ def tag_versions(messages: DataFrame, spans: DataFrame) -> DataFrame:
 
     held = spans.where("_to is null or _to > _from")
     listed = held.withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from")), bucket(F.coalesce(F.col("_to") - 1, F.lit(hi))))))
+    if stats["bytes"] <= BROADCAST_BYTES:
+        listed = F.broadcast(listed)
     inside = (F.col("seq") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("seq") < F.col("_to")))
     joined = messages.join(listed, (bucket(F.col("seq")) == F.col("_bucket")) & inside, "left")
 

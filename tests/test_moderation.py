@@ -236,3 +236,21 @@ def test_versions_match_a_sequential_search(spark, golden, many):
     table = spark.createDataFrame(rows, "version int, from_seq bigint, terms array<string>")
     got = sorted((r.seq, r.version, r.hit) for r in versions.replace_term_list(golden, table).collect())
     assert got == _tagged([(r.seq, r.text) for r in golden.collect()], rows)
+
+
+def test_few_versions_do_not_gather_messages_in_few_tasks(spark, golden, monkeypatch):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if Spark took the table of lists for a large one
+    try:
+        spans = versions.version_spans(spark.createDataFrame(
+            [(1, 0, TERMS), (2, 2, ["bye"])], "version int, from_seq bigint, terms array<string>"))
+        found = {}
+        for limit, join in ((versions.BROADCAST_BYTES, "BroadcastHashJoin"), (-1, "SortMergeJoin")):
+            monkeypatch.setattr(versions, "BROADCAST_BYTES", limit)
+            tagged = versions.tag_versions(golden.select("seq", "text"), spans)
+            assert join in tagged._jdf.queryExecution().sparkPlan().toString()
+            found[join] = sorted(tagged.collect(), key=lambda r: r.seq)
+    finally:
+        spark.conf.set(threshold, before)
+    assert found["BroadcastHashJoin"] == found["SortMergeJoin"]
