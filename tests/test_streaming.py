@@ -102,6 +102,15 @@ def test_ban_table_upsert_stream(spark, scratch):
     assert got == {"bo": 1, "cy": 5, "di": 6, None: 8, "ana": 10}
 
 
+def test_ban_table_stream_remembers_offenders_only(spark, scratch):
+    chat_df(spark).write.parquet(f"{scratch}/landing")
+    q = jobs.run_ban_table_upsert(jobs.read_chat_stream(spark, f"{scratch}/landing"), ["LOL"], f"{scratch}/out", f"{scratch}/ck", ONCE)
+    q.awaitTermination(600)
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"])
+    authors = {r.user_name for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert authors == {"bo", "ana"} and kept == 2
+
+
 def test_term_list_updates_stream(spark, scratch):
     versions = spark.createDataFrame([(1, 0, TERMS), (2, 2, ["bye"])], "version int, from_seq bigint, terms array<string>")
     drain(spark, scratch, lambda s: jobs.run_term_list_updates(s, versions, f"{scratch}/out", f"{scratch}/ck", ONCE))
