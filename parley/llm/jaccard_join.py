@@ -109,7 +109,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(tile, set_id, size, most, usual): the rarest quarter of each set's shingles, where two different sets share one.
+    """(tile, set_id, size, most, usual): the rarest quarter of each set's shingles, where sets share one that may be similar.
 
     ``most`` is the greatest size of a similar set for which the tile is among the first
     ``COMMON_TILES`` that both share: the later a shingle stands in the order of a set, the
@@ -133,13 +133,43 @@ def _tiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 size = sizes[at]
                 # an overlap of 3/7 of both sizes must fit into the shingles from here on and the shared ones before
                 most = np.minimum(4 * size, 4 * size + 7 * (COMMON_TILES - 1 - place[first])) // 3
+                # what differs between the rows of one set stands first, so that the rest compresses to almost nothing
                 yield pa.RecordBatch.from_pydict({
-                    "tile": hashes[order][first].view(np.int64), "set_id": ids[at], "size": size.astype(np.int32), "most": most.astype(np.int32), "usual": usual[at]})
+                    "tile": hashes[order][first].view(np.int64), "most": most.astype(np.int32), "set_id": ids[at], "size": size.astype(np.int32), "usual": usual[at]})
 
-    rows = documents.select("text").mapInArrow(rarest, "tile long, set_id long, size int, most int, usual float")
+    rows = documents.select("text").mapInArrow(rarest, "tile long, most int, set_id long, size int, usual float")
+    return _differing(_with_partners(_differing(rows, "set_id").distinct()), "set_id")
+
+
+def _differing(tiles: DataFrame, column: str) -> DataFrame:
+    """The rows of tiles in which the column has more than one value."""
     tile = Window.partitionBy("tile")
-    rows = rows.withColumn("least", F.min("set_id").over(tile)).withColumn("greatest", F.max("set_id").over(tile))
-    return rows.where("least < greatest").select("tile", "set_id", "size", "most", "usual").distinct()
+    rows = tiles.withColumn("least", F.min(column).over(tile)).withColumn("greatest", F.max(column).over(tile))
+    return rows.where("least < greatest").drop("least", "greatest")
+
+
+def _with_partners(tiles: DataFrame) -> DataFrame:
+    """The rows without those of sets that are similar to no other set of the tile, by size and ``most``.
+
+    Two sets count in a tile only if neither is larger than the other's ``most``. A larger
+    partner is at least as large as the next set in order of size; a smaller one is among
+    the sets before.
+    """
+    by_size = Window.partitionBy("tile").orderBy("size", "set_id")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    rows = tiles.withColumns({"next": F.lead("size").over(by_size), "least": F.min("size").over(before), "reach": F.max("most").over(before)})
+    return rows.where("most >= next or (most >= least and reach >= size)").drop("next", "least", "reach")
+
+
+def _with_pivots(tiles: DataFrame, number: int) -> DataFrame:
+    """The rows with (pivot, pivot_size), the set that each meets in this round; null where that is in its own component."""
+    band = F.floor(F.log("size") / math.log(4 / 3))
+    chance = F.pmod(F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)), F.lit(number)), F.lit(1000)) / 1000
+    turn = -F.col("usual") * (1 - CHANCE * chance)
+    first = F.min(F.struct(turn.alias("turn"), "set_id", "size", "component")).over(Window.partitionBy("tile", band))
+    other = F.col("component") != F.col("first.component")
+    rows = tiles.withColumn("first", first)
+    return rows.withColumns({"pivot": F.when(other, F.col("first.set_id")), "pivot_size": F.when(other, F.col("first.size"))}).drop("first")
 
 
 def _shingles_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,10 +246,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def _open_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows (tile, set_id, size, most, usual, component) of tiles in which sets of different components meet."""
-    tile = Window.partitionBy("tile")
-    rows = tiles.drop("component").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    rows = rows.withColumn("least", F.min("component").over(tile)).withColumn("greatest", F.max("component").over(tile))
-    return rows.where("least < greatest").select("tile", "set_id", "size", "most", "usual", "component")
+    rows = tiles.select("tile", "most", "set_id", "size", "usual").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rows = rows.select("tile", "most", "set_id", "size", "usual", F.coalesce("component", "set_id").alias("component"))
+    return _differing(rows, "component")
 
 
 def _meeting_components(tiles: DataFrame) -> DataFrame:
@@ -276,23 +305,20 @@ def link_documents(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     sets = cut_lineage(shingle_sets(documents))
-    tiles = cut_lineage(_tiles(documents, shingle_frequencies(documents)))
+    # pivots are found where the rows of a tile already are, before they are written
+    tiles = _tiles(documents, shingle_frequencies(documents)).withColumn("component", F.col("set_id"))
+    open_tiles, links = cut_lineage(_with_pivots(tiles, 0)), None
     one = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "size", "bitmap")).alias("one")).select("set_id", "one.*")
-    one = one.join(tiles.select("set_id").distinct(), "set_id", "left_semi")
+    one = one.join(open_tiles.select("set_id").distinct(), "set_id", "left_semi")
     # every round joins pairs to these bitmaps, so they are dealt once
     one = one.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id").persist(StorageLevel.DISK_ONLY)
-    band = F.floor(F.log("size") / math.log(4 / 3))
-    open_tiles, links = tiles.withColumn("component", F.col("set_id")), None
-    for number in range(ROUNDS):
-        chance = F.pmod(F.xxhash64("set_id", F.pmod("tile", F.lit(PIVOTS)), F.lit(number)), F.lit(1000)) / 1000
-        turn = -F.col("usual") * (1 - CHANCE * chance)
-        pivot = F.min(F.struct(turn.alias("turn"), "set_id", "size", "component")).over(Window.partitionBy("tile", band))
-        pairs = open_tiles.select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), "component", pivot.alias("pivot"))
-        pairs = pairs.where("component != pivot.component").select("x", "size_x", F.col("pivot.set_id").alias("y"), F.col("pivot.size").alias("size_y"))
+    for number in range(1, ROUNDS + 1):
+        pairs = open_tiles.where("pivot is not null").select(F.col("set_id").alias("x"), F.col("size").alias("size_x"), F.col("pivot").alias("y"), F.col("pivot_size").alias("size_y"))
         found = _links(_meeting(pairs), one, documents)
         links = found if links is None else links.union(found)
         labels = components(links)
-        open_tiles = cut_lineage(_open_tiles(open_tiles, labels))
+        open_tiles = _open_tiles(open_tiles, labels)
+        open_tiles = cut_lineage(_with_pivots(open_tiles, number) if number < ROUNDS else open_tiles)
         if found.isEmpty():
             break
 

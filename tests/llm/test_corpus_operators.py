@@ -298,3 +298,38 @@ def test_blocks_of_bitmaps_keep_all_similar_sets():
     alike = lambda x, y: 4 * len(np.intersect1d(x, y)) >= 3 * len(np.union1d(x, y))
     similar = {(min(i, j), max(i, j)) for i in range(0, 40, 2) for j in range(1, 40, 2) if alike(sets[i], sets[j])}
     assert similar and similar <= set(found) and len(found) == len(set(found)) < 400
+
+
+def test_near_copies_with_words_added(spark):
+    """A text is linked with a longer one that holds it whole up to the greatest difference in length, 38 words here."""
+    added = range(30, 46)
+    pair = lambda k: (" ".join(f"w{k}x{i}" for i in range(n)) for n in (120, 120 + k))
+    documents = spark.createDataFrame([(2 * k + i, text) for k in added for i, text in enumerate(pair(k))], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(documents).collect()}
+    assert got == {2 * k + i: 2 * k if k <= 38 else 2 * k + i for k in added for i in (0, 1)}
+
+
+def test_tiles_leave_out_sets_too_different_in_size(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [(" ".join(words),), (" ".join(words[:100]),)]
+    other = [(" ".join(["v"] * k + [f"v{i}" for i in range(100)]),) for k in (0, 1)]
+    count = lambda rows: jaccard_join._tiles(df := spark.createDataFrame(rows, "text string"), jaccard_join.shingle_frequencies(df)).count()
+    assert count(texts) == 0
+    assert count(texts + other) >= 2 * jaccard_join.COMMON_TILES
+
+
+def test_partners_in_a_tile_are_kept(spark):
+    draw = random.Random(8)
+    rows = [(tile, i, size := draw.randint(60, 100), size * draw.randint(75, 133) // 100) for tile in range(300) for i in range(draw.randint(2, 6))]
+    tiles = jaccard_join._with_partners(spark.createDataFrame(rows, "tile long, set_id long, size int, most int"))
+    kept = {(r.tile, r.set_id) for r in jaccard_join._differing(tiles, "set_id").collect()}
+    wanted = {(t, i) for t, i, size, most in rows for u, j, other, reach in rows if t == u and i != j and other <= most and size <= reach}
+    assert wanted <= kept < {row[:2] for row in rows}
+    pairs = {t for t in range(300) if sum(row[0] == t for row in rows) == 2}
+    assert {x for x in wanted if x[0] in pairs} == {x for x in kept if x[0] in pairs}
+
+
+def test_tiles_and_pivots_take_one_shuffle(spark, documents):
+    tiles = jaccard_join._tiles(documents, jaccard_join.shingle_frequencies(documents)).withColumn("component", F.col("set_id"))
+    plan = jaccard_join._with_pivots(tiles, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
