@@ -248,3 +248,23 @@ def test_term_candidates(messages, rows):
     assert want
     same(audits.term_candidate_report(messages, TERMS), want)
     same(audits.term_candidate_report(messages, []), [])
+
+
+def shuffled_rows(plan):
+    """Rows that the shuffles of a finished query wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_term_candidates_shuffle_authors_of_hits_only(spark):
+    # made-up messages: 500 authors write the same harmless words, three messages hold a term
+    rows = [(k, 4, k, "d", "f", f"user{k}", "good day") for k in range(500)]
+    rows += [(500, 4, 500, "d", "f", None, "spam day"), (501, 4, 501, "d", "f", None, "spam day"), (502, 4, 502, "d", "f", "ann", "day spam"), (503, 4, 503, "d", "f", None, None)]
+    report = audits.term_candidate_report(spark.createDataFrame(rows, CHAT_SCHEMA).coalesce(2), TERMS)
+    same(report, [("day", 503, 3, 2, 3 / 503)])
+    assert 0 < shuffled_rows(report._jdf.queryExecution().executedPlan()) < 20
