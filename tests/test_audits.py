@@ -268,3 +268,9 @@ def test_term_candidates_shuffle_authors_of_hits_only(spark):
     report = audits.term_candidate_report(spark.createDataFrame(rows, CHAT_SCHEMA).coalesce(2), TERMS)
     same(report, [("day", 503, 3, 2, 3 / 503)])
     assert 0 < shuffled_rows(report._jdf.queryExecution().executedPlan()) < 20
+
+
+def test_term_candidates_read_words_of_texts_only(messages):
+    # the words of the terms are settled while planning, not anew for each word of each message
+    report = audits.term_candidate_report(messages, TERMS)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
