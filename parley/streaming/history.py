@@ -34,11 +34,13 @@ def run_with_history(
     write: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
+    write_plain: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch of ``rows`` to ``write`` with aggregates over all rows of its key so far.
 
     ``history`` names the aggregates; a null key is one key. ``write`` gets the rows and
-    the id of the batch and must overwrite what it wrote under the same id.
+    the id of the batch and must overwrite what it wrote under the same id. ``write_plain``
+    gets the same rows without history, for output that does not need the join.
     """
     totals = rows.groupBy(key).agg(F.struct(*[total.alias(name) for name, total in history.items()]).alias("_history"))
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(totals.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
@@ -48,6 +50,8 @@ def run_with_history(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             given = batch.where("_is_row").select(*rows.columns)
+            if write_plain:
+                write_plain(given, batch_id)
             known = batch.where("not _is_row").select(F.col(key).alias("_key"), "_history.*")
             write(given.join(known, given[key].eqNullSafe(known["_key"]), "left").drop("_key"), batch_id)
         finally:

@@ -351,10 +351,12 @@ def run_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
         kept = batch.where(F.col("p.reason").isNull() & (F.col("_arrival") == F.col("first")))
         kept = kept.select("partition", "offset", *messages, send_day("p.date").alias("day"))
         kept.write.mode("overwrite").partitionBy("day").parquet(f"{out}/messages/batch_id={batch_id}")
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(F.col("p.reason").isNotNull())
         batch_folder(f"{out}/rejects", "partition", "offset", "value", F.col("p.reason").alias("reason"))(rejected, batch_id)
 
-    return run_with_history(rows, "digest", {"first": F.min("_arrival")}, land, checkpoint, trigger)
+    return run_with_history(rows, "digest", {"first": F.min("_arrival")}, land, checkpoint, trigger, write_plain=reject)
 
 
 def read_archive(spark, out: str) -> DataFrame:

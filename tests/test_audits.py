@@ -164,6 +164,24 @@ def test_archive_keeps_each_payload_once(spark, records, scratch):
     assert spark.read.parquet(f"{scratch}/out/rejects").count() == rejected
 
 
+def test_archive_rejects_need_no_history(spark, records, scratch, monkeypatch):
+    from parley.sources.topic import read_topic_files_stream
+
+    store, plans = jobs.batch_folder, []
+
+    def watched(out, *columns):
+        def write(batch, batch_id):
+            plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+            store(out, *columns)(batch, batch_id)
+        return write
+
+    monkeypatch.setattr(jobs, "batch_folder", watched)
+    spark.createDataFrame(records, TOPIC_SCHEMA).write.parquet(f"{scratch}/topic")
+    jobs.run_archive(read_topic_files_stream(spark, f"{scratch}/topic"), f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    assert plans and not any("Join" in plan for plan in plans)
+    assert spark.read.parquet(f"{scratch}/out/rejects").count() > 0
+
+
 def test_repeated_texts(spark):
     texts = ["Buy  NOW http://a.example/1", "buy now https://b.example", " buy now http://", "buy now", None, " \t", "http://x", "HTTPS://y z", "spam", "spam "]
     rows = [(k, 4, k // 2 % 5, "d", "f", USERS[k // 2 % 4] if k % 8 else None, texts[k // 2 * 7 % 10]) for k in range(60)]
