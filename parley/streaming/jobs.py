@@ -334,6 +334,10 @@ def run_seeded_topic_moderation(
     return run_judged(_valid_topic_rows(records, terms), write, checkpoint, trigger, order="_arrival")
 
 
+# So many offsets of each partition are written together, if of one day, when a topic is archived.
+ARCHIVE_BLOCK = 10_000
+
+
 def run_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land a topic in a typed message table without retries, split by the day of sending.
 
@@ -350,6 +354,8 @@ def run_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
     def land(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(F.col("p.reason").isNull() & (F.col("_arrival") == F.col("first")))
         kept = kept.select("partition", "offset", *messages, send_day("p.date").alias("day"))
+        # few files a day, while a busy day is still written by several tasks
+        kept = kept.repartition("day", F.floor(F.col("offset") / ARCHIVE_BLOCK))
         kept.write.mode("overwrite").partitionBy("day").parquet(f"{out}/messages/batch_id={batch_id}")
 
     def reject(batch: DataFrame, batch_id: int) -> None:

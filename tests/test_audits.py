@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime
+from pathlib import Path
 
 import model
 import pytest
@@ -237,6 +238,19 @@ def test_latencies(spark, records):
     assert [tuple(row) for row in got] == [(datetime(2025, 3, 4).date(), len(late), pytest.approx(sum(late) / len(late)), late[-1], *ranks)]
 
 
+def test_archive_keeps_days_in_few_files(spark, records, scratch, monkeypatch):
+    from parley.sources.topic import read_topic_files_stream
+
+    def files(name):
+        jobs.run_archive(read_topic_files_stream(spark, f"{scratch}/topic"), f"{scratch}/{name}", f"{scratch}/{name}-ck", {"availableNow": True}).awaitTermination()
+        return [len(list(day.glob("*.parquet"))) for day in Path(scratch, name, "messages").glob("batch_id=*/day=*")]
+
+    spark.createDataFrame(records, TOPIC_SCHEMA).write.parquet(f"{scratch}/topic")
+    assert files("together") == [1, 1]
+    monkeypatch.setattr(jobs, "ARCHIVE_BLOCK", 3)
+    assert max(files("busy")) > 1
+
+
 def test_archived_bans_hold_from_the_first_record(spark, records, scratch):
     from parley.sources.topic import read_topic_files_stream
 
