@@ -35,12 +35,14 @@ def run_with_history(
     checkpoint: str,
     trigger: dict | None = None,
     write_plain: Callable[[DataFrame, int], None] | None = None,
+    needed: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch of ``rows`` to ``write`` with aggregates over all rows of its key so far.
 
     ``history`` names the aggregates; a null key is one key. ``write`` gets the rows and
     the id of the batch and must overwrite what it wrote under the same id. ``write_plain``
-    gets the same rows without history, for output that does not need the join.
+    gets the same rows without history, for output that does not need the join. With the
+    condition ``needed``, keys whose aggregates do not meet it count as keys without history.
     """
     totals = rows.groupBy(key).agg(F.struct(*[total.alias(name) for name, total in history.items()]).alias("_history"))
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(totals.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
@@ -48,13 +50,19 @@ def run_with_history(
     def each(batch: DataFrame, batch_id: int) -> None:
         # kept once: reading the batch again would run the stateful steps again
         batch.persist(StorageLevel.MEMORY_AND_DISK)
+        known = batch.where("not _is_row").select(F.col(key).alias("_key"), "_history.*")
+        if needed:
+            known = known.where(needed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             given = batch.where("_is_row").select(*rows.columns)
             if write_plain:
                 write_plain(given, batch_id)
-            known = batch.where("not _is_row").select(F.col(key).alias("_key"), "_history.*")
+            if needed:
+                # plans are not adaptive here, so Spark sends a small table to the rows only if its size is known
+                known.count()
             write(given.join(known, given[key].eqNullSafe(known["_key"]), "left").drop("_key"), batch_id)
         finally:
+            known.unpersist()
             batch.unpersist()
 
     writer = both.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -80,7 +88,9 @@ def run_judged(
         write(judged, batch_id)
 
     first_hit = F.min(F.when(F.col("hit"), F.col(order)))
-    return run_with_history(flagged, key, {"first_hit": first_hit, **history}, judge, checkpoint, trigger)
+    # an author without an offence is judged like an unknown one, so only offenders are joined
+    needed = None if history else "first_hit is not null"
+    return run_with_history(flagged, key, {"first_hit": first_hit, **history}, judge, checkpoint, trigger, needed=needed)
 
 
 def flagged_chat(chat: DataFrame, terms: list[str], *extra: str) -> DataFrame:
